@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -50,6 +50,19 @@ def stable_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/lanewise/{name}"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core for iterative work over few input files.
+
+    Model training passes over its input many times; a table stored in a few
+    large row groups would otherwise keep most cores idle.  Inputs that
+    already have enough partitions are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def is_local_path(path: str) -> bool:
     return path.startswith("file:") or "://" not in path
 
