@@ -1,0 +1,52 @@
+"""Which records a closed-window monitor drops as too late.
+
+Each broker partition is read in offset order.  Before a record arrives,
+the monitor's watermark is the latest timestamp read so far from that
+partition minus the lateness allowance; a window whose end is at or before
+the watermark has already been emitted, so a record that falls in it is
+dropped.
+
+The running maximum is a scan along each partition.  A plain window
+function over a whole partition would put all its records into one task,
+so the scan is split into offset blocks: one aggregation gives each block's
+latest timestamp, a window over the (small) table of blocks gives the
+latest timestamp before each block, and a window inside each block, of
+bounded size, finishes the scan.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+BLOCK_OFFSETS = 1 << 20
+
+
+def late_records(
+    records: DataFrame,
+    lateness_seconds: int = 20,
+    window: str = "2 minutes",
+    block: int = BLOCK_OFFSETS,
+) -> DataFrame:
+    """Records (``topic``, ``partition``, ``offset``, ``timestamp``) dropped as late.
+
+    Adds ``window_end`` (the end of the record's window) and ``watermark``
+    (the watermark when it arrived).
+    """
+    part = ["topic", "partition"]
+    rows = records.select(*part, "offset", "timestamp", (F.col("offset") / F.lit(block)).cast("bigint").alias("block"))
+    blocks = rows.groupBy(*part, "block").agg(F.max("timestamp").alias("block_latest"))
+    before_block = Window.partitionBy(*part).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(*part, "block", F.max("block_latest").over(before_block).alias("before"))
+    inside = Window.partitionBy(*part, "block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    seen = rows.join(blocks, [*part, "block"]).withColumn(
+        "seen", F.greatest(F.col("before"), F.max("timestamp").over(inside))
+    )
+    marked = seen.select(
+        *part,
+        "offset",
+        "timestamp",
+        F.window("timestamp", window).end.alias("window_end"),
+        (F.col("seen") - F.make_interval(secs=F.lit(lateness_seconds))).alias("watermark"),
+    )
+    return marked.filter(F.col("window_end") <= F.col("watermark"))

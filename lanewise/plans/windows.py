@@ -141,34 +141,34 @@ def replay_laps_window_means(
 # Window ends are computed arithmetically from epoch seconds.
 
 
-def _label(end_epoch: str) -> str:
+def sql_label(end_epoch: str) -> str:
     return f"strftime(make_timestamp(CAST(({end_epoch}) * 1000000 AS BIGINT)), '%Y-%m-%d %H:%M:%S')"
 
 
-def _tumbling(size: int, source: str) -> str:
+def sql_tumbling(size: int, source: str) -> str:
     e = f"({SIMULATION_ORIGIN_EPOCH} + timestep_time)"
     return (
-        f"SELECT *, {_label(f'(floor({e} / {size}) + 1) * {size}')} AS Date "
+        f"SELECT *, {sql_label(f'(floor({e} / {size}) + 1) * {size}')} AS Date "
         f"FROM ({source}) s WHERE timestep_time IS NOT NULL"
     )
 
 
-def _sliding(size: int, slide: int, source: str) -> str:
+def sql_sliding(size: int, slide: int, source: str) -> str:
     e = f"({SIMULATION_ORIGIN_EPOCH} + timestep_time)"
     n = size // slide
     return (
-        f"SELECT * EXCLUDE (k), {_label(f'(floor({e} / {slide}) + 1 + k) * {slide}')} AS Date "
+        f"SELECT * EXCLUDE (k), {sql_label(f'(floor({e} / {slide}) + 1 + k) * {slide}')} AS Date "
         f"FROM (SELECT *, unnest(range({n})) AS k FROM ({source}) s0) s "
         f"WHERE timestep_time IS NOT NULL"
     )
 
 
-def _means(windowed: str) -> str:
+def sql_means(windowed: str) -> str:
     cols = ", ".join(f"avg({s}) AS {d}" for s, d in WINDOW_POLLUTANTS)
     return f"SELECT Date, vehicle_lane AS LaneId, {cols} FROM ({windowed}) w GROUP BY Date, vehicle_lane"
 
 
-def _sums(windowed: str) -> str:
+def sql_sums(windowed: str) -> str:
     cols = ", ".join(f"sum({s}) AS {d}" for s, d in WINDOW_POLLUTANTS)
     return (
         f"SELECT Date, vehicle_lane AS LaneId, {cols} FROM ({windowed}) w "
@@ -176,33 +176,33 @@ def _sums(windowed: str) -> str:
     )
 
 
-def _record_counts(windowed: str) -> str:
+def sql_record_counts(windowed: str) -> str:
     return (
         f"SELECT Date, vehicle_lane AS LaneId, CAST(count(*) AS BIGINT) AS VehicleCount FROM ({windowed}) w "
         f"WHERE vehicle_lane IS NOT NULL AND vehicle_id IS NOT NULL GROUP BY Date, vehicle_lane"
     )
 
 
-LANE_POLLUTION_MEAN_WINDOWS_SQL = _means(_tumbling(50, "SELECT * FROM emission_trace"))
-LANE_POLLUTION_MEAN_SLIDING_SQL = _means(_sliding(120, 30, "SELECT * FROM emission_trace"))
-LANE_POLLUTION_SUM_WINDOWS_SQL = _sums(_tumbling(120, "SELECT * FROM emission_trace"))
-LANE_POLLUTION_SUM_SLIDING_SQL = _sums(_sliding(120, 30, "SELECT * FROM emission_trace"))
-LANE_RECORD_COUNT_WINDOWS_SQL = _record_counts(_tumbling(120, "SELECT * FROM fcd_trace"))
-LANE_RECORD_COUNT_SLIDING_SQL = _record_counts(_sliding(120, 30, "SELECT * FROM fcd_trace"))
+LANE_POLLUTION_MEAN_WINDOWS_SQL = sql_means(sql_tumbling(50, "SELECT * FROM emission_trace"))
+LANE_POLLUTION_MEAN_SLIDING_SQL = sql_means(sql_sliding(120, 30, "SELECT * FROM emission_trace"))
+LANE_POLLUTION_SUM_WINDOWS_SQL = sql_sums(sql_tumbling(120, "SELECT * FROM emission_trace"))
+LANE_POLLUTION_SUM_SLIDING_SQL = sql_sums(sql_sliding(120, 30, "SELECT * FROM emission_trace"))
+LANE_RECORD_COUNT_WINDOWS_SQL = sql_record_counts(sql_tumbling(120, "SELECT * FROM fcd_trace"))
+LANE_RECORD_COUNT_SLIDING_SQL = sql_record_counts(sql_sliding(120, 30, "SELECT * FROM fcd_trace"))
 
 LANE_ENERGY_WINDOWS_SQL = (
     "SELECT Date, vehicle_lane AS LaneId, sum(vehicle_fuel) AS LaneFuel, "
     "sum(vehicle_electricity) AS LaneElectricity, CAST(count(*) AS BIGINT) AS records "
-    f"FROM ({_tumbling(120, 'SELECT * FROM emission_trace')}) w GROUP BY Date, vehicle_lane"
+    f"FROM ({sql_tumbling(120, 'SELECT * FROM emission_trace')}) w GROUP BY Date, vehicle_lane"
 )
 
 LANE_DISTINCT_VEHICLES_WINDOWS_SQL = (
     "SELECT Date, vehicle_lane AS LaneId, CAST(count(DISTINCT vehicle_id) AS BIGINT) AS VehicleCount "
-    f"FROM ({_tumbling(50, 'SELECT * FROM fcd_trace')}) w GROUP BY Date, vehicle_lane"
+    f"FROM ({sql_tumbling(50, 'SELECT * FROM fcd_trace')}) w GROUP BY Date, vehicle_lane"
 )
 
-REPLAY_LAPS_WINDOW_MEANS_SQL = _means(
-    _tumbling(
+REPLAY_LAPS_WINDOW_MEANS_SQL = sql_means(
+    sql_tumbling(
         50,
         f"SELECT * EXCLUDE (lap) REPLACE (timestep_time + lap * {REPLAY_PERIOD} AS timestep_time) "
         "FROM (SELECT *, unnest(range(3)) AS lap FROM emission_trace) t",

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.schemas import MESSAGE_SCHEMA
+from lanewise.session import path_exists
 
 
 @dataclass(frozen=True)
@@ -69,6 +70,7 @@ def read_topic(
     topic: str,
     starting: str = "latest",
     max_files_per_trigger: int | None = None,
+    offsets_path: str | None = None,
 ) -> DataFrame:
     """Subscribe to a topic as a stream of broker records.
 
@@ -76,7 +78,9 @@ def read_topic(
     a new Kafka consumer does by default; ``"earliest"`` replays the retained
     history first.  For a file-backed topic, "latest" starts past the last
     offset of every partition at subscription time (a small per-partition
-    lookup, broadcast into the stream's filter).
+    lookup, broadcast into the stream's filter).  Pass ``offsets_path`` (a
+    file under the query's checkpoint) so that a restarted query keeps its
+    first subscription point instead of skipping what arrived meanwhile.
     """
     if broker.is_kafka:
         return spark.readStream.format("kafka").options(**kafka_source_options(broker, topic, starting)).load()
@@ -87,7 +91,7 @@ def read_topic(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(broker.topic_path(topic)).filter(F.col("topic") == topic)
     if starting == "latest":
-        ends = {r["partition"]: r["end"] for r in _end_offsets(spark, broker, topic).collect()}
+        ends = subscription_offsets(spark, broker, topic, offsets_path)
         cond = F.lit(True)
         for p, end in ends.items():
             cond = F.when(F.col("partition") == p, F.col("offset") > F.lit(end)).otherwise(cond)
@@ -95,6 +99,18 @@ def read_topic(
     return stream
 
 
+def subscription_offsets(spark: SparkSession, broker: Broker, topic: str, offsets_path: str | None) -> dict:
+    """Last offset per partition at first subscription, kept at ``offsets_path``."""
+    if offsets_path and path_exists(spark, offsets_path):
+        saved = spark.read.parquet(offsets_path)
+    else:
+        saved = _end_offsets(spark, broker, topic)
+        if offsets_path:
+            saved.write.mode("overwrite").parquet(offsets_path)
+            saved = spark.read.parquet(offsets_path)
+    return {r["partition"]: r["end"] for r in saved.collect()}
+
+
 def read_topic_history(spark: SparkSession, broker: Broker, topic: str, **kw) -> DataFrame:
     """Subscribe to a topic from its earliest retained message."""
     return read_topic(spark, broker, topic, starting="earliest", **kw)
@@ -113,6 +129,16 @@ def read_recorded(spark: SparkSession, broker: Broker, topic: str) -> DataFrame:
     return data.filter(F.col("topic") == topic)
 
 
+# Offsets of published messages: the batch number above this bit, the row's
+# position in its writing task below it.
+BATCH_SHIFT = 34
+
+
+def batch_of_offset(offset: str = "offset"):
+    """The publishing batch number encoded in a published message's offset."""
+    return F.shiftright(F.col(offset), BATCH_SHIFT)
+
+
 def as_broker_records(df: DataFrame, batch_id: int = 0) -> DataFrame:
     """Messages (``topic``, ``key``, ``value``) in the full broker record layout.
 
@@ -125,7 +151,7 @@ def as_broker_records(df: DataFrame, batch_id: int = 0) -> DataFrame:
         F.col("value").cast("binary").alias("value"),
         F.col("topic").cast("string").alias("topic"),
         F.spark_partition_id().alias("partition"),
-        (F.lit(batch_id).cast("bigint") * F.lit(1 << 30) + pos).alias("offset"),
+        (F.lit(batch_id).cast("bigint") * F.lit(1 << BATCH_SHIFT) + pos).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
