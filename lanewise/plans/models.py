@@ -68,9 +68,20 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_split(emission_trace(spark, data_dir), SPLIT_KEY, TRAIN_SHARE, SPLIT_SEED)
 
 
-def training_row_cap(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
-    """A small training set: any ``n`` emission rows (all of them when fewer)."""
-    return emission_trace(spark, data_dir).limit(n)
+def training_row_cap(spark: SparkSession, data_dir: str, n: int = 1000, order_by=None) -> DataFrame:
+    """A small training set: ``n`` emission rows (all of them when fewer).
+
+    Without ``order_by`` any ``n`` rows are taken, which needs no sort.  With
+    it, the first ``n`` in that order, ties broken by every column; Spark
+    plans this as a per-partition top-n followed by a final top-n, so only
+    ``n`` rows per partition move.
+    """
+    rows = emission_trace(spark, data_dir)
+    if order_by is None:
+        return rows.limit(n)
+    keys = [order_by] if isinstance(order_by, str) else list(order_by)
+    ties = [c for c in rows.columns if c not in keys]
+    return rows.orderBy(*[F.col(c).asc_nulls_first() for c in keys + ties]).limit(n)
 
 
 # ---------------------------------------------------------------- clusters

@@ -355,6 +355,30 @@ def archive_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ scoring
 
 
+EXPORT_FILE_BYTES = 128 * 1024 * 1024
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under a folder, from file-system metadata."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def export_csv(spark: SparkSession, src: str, dst: str, schema: str, file_bytes: int = EXPORT_FILE_BYTES) -> str:
+    """Merge the part files of a streamed CSV folder into an export of few large files.
+
+    Reads only the files the stream committed and writes about one file per
+    ``file_bytes`` of input: a single file for a small folder, and for a
+    large one as many files as keep each writing task bounded.
+    """
+    files = max(1, -(-folder_bytes(spark, src) // file_bytes))
+    data = spark.read.schema(schema).csv(src)
+    data.repartition(files).write.mode("overwrite").option("header", False).csv(dst)
+    return dst
+
+
 def _read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
@@ -371,7 +395,10 @@ def score_position_feed(spark: SparkSession, data_dir: str, out: str | None = No
     scored = assign_clusters(decode_positions(raw), cents, ["vehicle_x", "vehicle_y"])
     writer = scored.writeStream.format("csv").option("header", False).option("path", out).outputMode("append")
     run_to_end(start(writer, run.checkpoint))
-    return _read_csv(spark, out, "vehicle_x double, vehicle_y double, congestion_cluster int")
+    schema = "vehicle_x double, vehicle_y double, congestion_cluster int"
+    if path_exists(spark, out):
+        export_csv(spark, out, out + "-export", schema)
+    return _read_csv(spark, out, schema)
 
 
 SCORED_EMISSION_SCHEMA = "vehicle_fuel double, vehicle_speed double, vehicle_noise double, vehicle_NOx double, prediction double"
@@ -387,6 +414,8 @@ def score_emission_feed(spark: SparkSession, data_dir: str, out: str | None = No
     scored = predict(forest, decode_emissions(raw))
     writer = scored.writeStream.format("csv").option("header", False).option("path", out).outputMode("append")
     run_to_end(start(writer, run.checkpoint))
+    if path_exists(spark, out):
+        export_csv(spark, out, out + "-export", SCORED_EMISSION_SCHEMA)
     return _read_csv(spark, out, SCORED_EMISSION_SCHEMA)
 
 

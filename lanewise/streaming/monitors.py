@@ -131,14 +131,17 @@ def start_publishing(
     return start(writer, checkpoint, trigger)
 
 
-def start_running_pollution(raw, out: Broker, checkpoint: str, trigger=None, lateness=None, console=False):
-    """Running mean pollution per lane and 50-second window, published to the pollution topic."""
-    return start_publishing(pollution_means(raw, lateness=lateness), out, POLLUTION_TOPIC, checkpoint, "update", trigger, console=console)
+def start_running_pollution(
+    raw, out: Broker, checkpoint: str, trigger=None, lateness=None, console=False, spec: WindowSpec = TUMBLING_50S
+):
+    """Running mean pollution per lane and window (50 s by default), published to the pollution topic."""
+    results = pollution_means(raw, spec, lateness=lateness)
+    return start_publishing(results, out, POLLUTION_TOPIC, checkpoint, "update", trigger, console=console)
 
 
-def start_running_traffic(raw, out: Broker, checkpoint: str, trigger=None, lateness=None):
-    """Running distinct-vehicle estimate per lane and 50-second window, to the traffic topic."""
-    return start_publishing(traffic_estimates(raw, lateness=lateness), out, TRAFFIC_TOPIC, checkpoint, "update", trigger)
+def start_running_traffic(raw, out: Broker, checkpoint: str, trigger=None, lateness=None, spec: WindowSpec = TUMBLING_50S):
+    """Running distinct-vehicle estimate per lane and window (50 s by default), to the traffic topic."""
+    return start_publishing(traffic_estimates(raw, spec, lateness=lateness), out, TRAFFIC_TOPIC, checkpoint, "update", trigger)
 
 
 def start_closed_pollution(raw, out: Broker, checkpoint: str, trigger=None, label_fired: bool = False):
