@@ -50,6 +50,18 @@ def typed_field(obj: Column, name: str, dtype: str) -> Column:
     return F.when(ok, value)
 
 
+def decode_frame(df, keep, text: Column, fields):
+    """``keep`` columns plus typed ``fields`` decoded from JSON ``text``, parsing each value once.
+
+    The parse is its own projection; the optimizer does not merge it into
+    the field projection, because that would repeat the parse per field.
+    """
+    keep = list(keep)
+    parsed = df.select(*keep, parse_object(text).alias("__object"))
+    obj = F.col("__object")
+    return parsed.select(*keep, *[typed_field(obj, n, t).alias(n) for n, t in fields])
+
+
 def decode_fields(text: Column, fields) -> list[Column]:
     """Typed columns, one per (name, type) field, decoded from JSON text."""
     obj = parse_object(text)

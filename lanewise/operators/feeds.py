@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.clock import parse_label
 from lanewise.functions.ids import keyed_uuid, random_uuid
-from lanewise.functions.json import decode_fields, encode_row, field_type, parse_object
+from lanewise.functions.json import decode_frame, encode_row, field_type, parse_object
 from lanewise.schemas import (
     EMISSION_FIELDS,
     EMISSION_TOPIC,
@@ -34,7 +34,7 @@ def value_text(column: str = "value") -> Column:
 
 def decode_emissions(df: DataFrame, keep=BROKER_COLUMNS) -> DataFrame:
     """Typed 20-field emission records from emission-feed messages, one per message."""
-    return df.select(*keep, *decode_fields(value_text(), EMISSION_FIELDS))
+    return decode_frame(df, keep, value_text(), EMISSION_FIELDS)
 
 
 def decode_positions(df: DataFrame, keep=BROKER_COLUMNS) -> DataFrame:
@@ -42,11 +42,8 @@ def decode_positions(df: DataFrame, keep=BROKER_COLUMNS) -> DataFrame:
 
     The feed never sends a slope, so ``vehicle_slope`` is always null.
     """
-    return df.select(
-        *keep,
-        *decode_fields(value_text(), POSITION_FEED_FIELDS),
-        F.lit(None).cast("double").alias("vehicle_slope"),
-    )
+    decoded = decode_frame(df, keep, value_text(), POSITION_FEED_FIELDS)
+    return decoded.withColumn("vehicle_slope", F.lit(None).cast("double"))
 
 
 RESULT_FIELDS = list(dict.fromkeys(POLLUTION_RESULT_FIELDS + TRAFFIC_RESULT_FIELDS))
@@ -54,7 +51,7 @@ RESULT_FIELDS = list(dict.fromkeys(POLLUTION_RESULT_FIELDS + TRAFFIC_RESULT_FIEL
 
 def decode_results(df: DataFrame, keep=("topic", *BROKER_COLUMNS)) -> DataFrame:
     """Typed pollution and traffic result rows, one per message."""
-    return df.select(*keep, *decode_fields(value_text(), RESULT_FIELDS))
+    return decode_frame(df, keep, value_text(), RESULT_FIELDS)
 
 
 def feed_rejects(df: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import parse_label, window_end_label
-from lanewise.functions.json import decode_fields, parse_object
+from lanewise.functions.json import decode_frame, parse_object
 from lanewise.ml.clusters import assign_clusters
 from lanewise.ml.forest import NOX_FEATURES, NOX_LABEL, PREDICTION_COL, predict
 from lanewise.operators.dedup import first_per_key, newest_per_key
@@ -81,7 +81,7 @@ def published(spark: SparkSession, out: Broker, topic: str, fields, keys=_KEY) -
     if not path_exists(spark, out.topic_path(topic)):
         return spark.createDataFrame([], ddl(fields))
     msgs = read_recorded(spark, out, topic)
-    decoded = msgs.select("offset", *decode_fields(value_text(), fields))
+    decoded = decode_frame(msgs, ["offset"], value_text(), fields)
     return newest_per_key(decoded, keys, ["offset"]).select(*names)
 
 
@@ -250,8 +250,8 @@ def running_snapshot_messages(spark: SparkSession, data_dir: str, parts: int = 3
         run_to_end(monitors.start_publishing(means, run.out, POLLUTION_TOPIC, run.checkpoint, "complete", keyed=False))
     if not path_exists(spark, run.out.topic_path(POLLUTION_TOPIC)):
         return spark.createDataFrame([], ddl(SNAPSHOT_FIELDS))
-    msgs = read_recorded(spark, run.out, POLLUTION_TOPIC)
-    return msgs.select(batch_of_offset().alias("snapshot"), *decode_fields(value_text(), POLLUTION_RESULT_FIELDS))
+    msgs = read_recorded(spark, run.out, POLLUTION_TOPIC).withColumn("snapshot", batch_of_offset())
+    return decode_frame(msgs, ["snapshot"], value_text(), POLLUTION_RESULT_FIELDS)
 
 
 def late_record_drop(spark: SparkSession, data_dir: str, lateness_seconds: int = 20) -> DataFrame:
@@ -310,11 +310,10 @@ def storable_results(df: DataFrame, fields, table: str) -> DataFrame:
 
     Keeps the broker position and time, which decide the newest message.
     """
-    text = value_text()
-    decoded = df.select(
-        "timestamp", "partition", "offset", parse_object(text).isNotNull().alias("_object"), *decode_fields(text, fields)
-    )
-    kept = decoded.filter(F.col("_object") & parse_label(F.col("Date")).isNotNull()).drop("_object")
+    keep = ["timestamp", "partition", "offset"]
+    marked = df.select(*keep, "value", parse_object(value_text()).isNotNull().alias("_object"))
+    decoded = decode_frame(marked.filter(F.col("_object")), keep, value_text(), fields)
+    kept = decoded.filter(parse_label(F.col("Date")).isNotNull())
     stored = with_row_id(to_storage_types(to_storage_names(kept)), table)
     return newest_per_key(stored, ["id"], ["timestamp", "partition", "offset"])
 
