@@ -58,8 +58,11 @@ def _headers(lines: DataFrame, fields) -> DataFrame:
 
 
 def _body(lines: DataFrame, fields) -> DataFrame:
-    """Data lines that are neither empty nor a repeated header, with their header bound."""
-    body = lines.filter(F.col("line_no") > 1).select(
+    """Data lines that are neither empty nor a repeated header, with their header bound.
+
+    A null ``line_no`` marks a data line whose number the reader did not know.
+    """
+    body = lines.filter((F.col("line_no") > 1) | F.col("line_no").isNull()).select(
         "file_name", "line_no", "line", clean_line(F.col("line")).alias("text")
     )
     body = body.filter(F.col("text") != "")
@@ -123,3 +126,37 @@ def load_emission_csv(lines: DataFrame, records_path: str, quarantine_path: str)
     records.write.mode("overwrite").parquet(records_path)
     quarantined.write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(records_path)
+
+
+def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of raw CSV files as (``file_name``, ``line_no``, ``line``).
+
+    Files are read split by Spark's text reader, so a large file is spread
+    over many tasks.  Only the header is numbered (``line_no`` 1): it is the
+    first line of the split that starts at byte 0 of its file, found with a
+    per-file minimum over those splits.  Data lines carry a null number,
+    because a split does not know how many lines precede it.
+    """
+    text = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("pos"),
+        F.col("value").alias("line"),
+    )
+    firsts = (
+        text.filter(F.col("block_start") == 0)
+        .groupBy("file_name")
+        .agg(F.min("pos").alias("header_pos"))
+    )
+    marked = text.join(firsts, "file_name", "left")
+    is_header = (F.col("block_start") == 0) & (F.col("pos") == F.col("header_pos"))
+    return marked.select(
+        "file_name",
+        F.when(is_header, F.lit(1)).cast("bigint").alias("line_no"),
+        "line",
+    )
+
+
+def read_emission_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Typed emission records and quarantined lines of raw ';'-separated CSV files."""
+    return parse_lines(read_csv_files(spark, path))
