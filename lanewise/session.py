@@ -3,8 +3,9 @@
 Every label and timestamp in the result feeds is UTC, so jobs pin the session
 time zone.  Jobs that write intermediate tables, models, stream checkpoints or
 sink folders put them under the cluster's shared checkpoint folder, read from
-``spark.checkpoint.dir``; a private folder is made only when that is unset
-(a local session).
+``spark.checkpoint.dir``.  A private folder is made only when that is unset
+and the session runs in local mode; a cluster session without it is refused,
+since a folder on one machine is invisible to the executors and lost with it.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, made locally only when unset."""
+    """The cluster's shared checkpoint folder; made locally only for a local session."""
     configured = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(
         _CHECKPOINT_KEY, None
     )
@@ -35,6 +36,13 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir appends a per-application folder; share its parent.
         return current.rstrip("/").rsplit("/", 1)[0]
+    master = spark.sparkContext.master or ""
+    if not master.startswith("local"):
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder every executor can reach "
+            "(HDFS, S3, a shared mount); jobs keep models, stream state and "
+            "intermediate tables there"
+        )
     local = tempfile.mkdtemp(prefix="lanewise-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
