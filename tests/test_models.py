@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanewise.ml.clusters import assign_clusters, centres, silhouette
+from lanewise.ml.forest import label_range, mean_abs_deviation, with_label
 from lanewise.ml.split import with_split
 from lanewise.plans import models
 
@@ -134,3 +135,21 @@ def test_cluster_traffic_laws(spark, small_dir):
         "timestep_time is not null and vehicle_x is not null and vehicle_y is not null"
     )
     assert out.agg(F.sum("records")).first()[0] == fcd.count()
+
+
+def test_cluster_count_sweep(spark, small_dir):
+    got = {r["k"]: r["silhouette"] for r in models.sweep_cluster_count(spark, small_dir).collect()}
+    assert sorted(got) == list(range(2, 10))
+    assert all(-1.0 <= s <= 1.0 for s in got.values())
+    assert got[4] == pytest.approx(models.test_silhouette(spark, small_dir), rel=1e-9, abs=1e-12)
+
+
+def test_forest_depth_sweep(spark, small_dir):
+    rows = models.sweep_forest_depth(spark, small_dir).collect()
+    assert [r["max_depth"] for r in sorted(rows, key=lambda r: r["max_depth"])] == [10, 15, 20, 30]
+    train, test = models.emission_sides(spark, small_dir)
+    mean, _, _ = label_range(train)
+    mad = mean_abs_deviation(with_label(test), mean).first()["mad"]
+    for r in rows:
+        assert 0.0 <= r["mae"] <= r["rmse"]
+        assert r["mae"] < 0.8 * mad

@@ -115,3 +115,44 @@ def test_nox_error_windows_laws(spark, small_dir):
     assert out["Date"].is_unique
     decoded = spark.read.parquet(f"{small_dir}/feed_messages.parquet").filter("topic = 'trace-emission'")
     assert out["records"].sum() <= decoded.count()
+
+
+def _wall_clock_seconds():
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+
+
+def _label_time(text):
+    return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+
+
+def test_emit_time_labels_are_firing_seconds_of_the_closed_windows(spark, small_dir):
+    before = _wall_clock_seconds()
+    got = streams.emit_time_labels(spark, small_dir).collect()
+    after = _wall_clock_seconds()
+    assert got, "the recorded feed closes at least one window"
+    for r in got:
+        assert before <= _label_time(r["Date"]) <= after
+    # Apart from the label, the fired windows are the closed-window sums.
+    relabelled = [(r["WindowEnd"], *list(r)[2:]) for r in got]
+    assert_same_rows(relabelled, streams.final_lane_pollution(spark, small_dir).collect())
+
+
+def test_processing_time_windows_cover_every_lane_once_per_window(spark, small_dir, duck_small):
+    before = _wall_clock_seconds()
+    got = streams.processing_time_windows(spark, small_dir).collect()
+    after = _wall_clock_seconds()
+    keys = [(r["Date"], r["LaneId"]) for r in got]
+    assert len(keys) == len(set(keys))
+    for r in got:
+        end = _label_time(r["Date"])
+        # A 50-second window ends after the batch that filled it started.
+        assert before < end <= after + dt.timedelta(seconds=50)
+        # A lane seen only in records without a vehicle id counts no vehicle.
+        assert r["VehicleCount"] is None or r["VehicleCount"] >= 0
+    lanes = {lane for (lane,) in duck_small.sql(
+        f"SELECT DISTINCT vehicle_lane FROM ({streams.DECODE_EMISSION_FEED_SQL}) e WHERE vehicle_lane IS NOT NULL"
+    ).fetchall()}
+    lanes |= {lane for (lane,) in duck_small.sql(
+        f"SELECT DISTINCT vehicle_lane FROM ({streams.DECODE_POSITION_FEED_SQL}) p WHERE vehicle_lane IS NOT NULL"
+    ).fetchall()}
+    assert {lane for _, lane in keys if lane is not None} == lanes
