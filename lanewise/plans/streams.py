@@ -30,7 +30,7 @@ from lanewise.operators.feeds import (
     with_row_id,
 )
 from lanewise.operators.lateness import late_records
-from lanewise.operators.windows import TUMBLING_50S
+from lanewise.operators.windows import SLIDING_2M_30S, TUMBLING_50S
 from lanewise.plans import models
 from lanewise.plans.feeds import DECODE_EMISSION_FEED_SQL, DECODE_POSITION_FEED_SQL, DECODE_RESULT_FEED_SQL
 from lanewise.plans.search import (
@@ -118,6 +118,19 @@ def running_lane_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(spark, run.out, TRAFFIC_TOPIC, TRAFFIC_RESULT_FIELDS)
 
 
+def running_lane_traffic_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running distinct-vehicle estimate per lane over two-minute windows sliding every 30 s.
+
+    Each position record falls in four overlapping windows; the sketch state
+    is kept per window and lane, as with tumbling windows.
+    """
+    use_utc(spark)
+    run = _Run(spark, "running-lane-traffic-sliding")
+    raw = read_topic(spark, recorded_feed(data_dir), POSITION_TOPIC, "earliest")
+    run_to_end(monitors.start_running_traffic(raw, run.out, run.checkpoint, spec=SLIDING_2M_30S))
+    return published(spark, run.out, TRAFFIC_TOPIC, TRAFFIC_RESULT_FIELDS)
+
+
 def final_lane_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summed pollution per lane of each closed two-minute message-time window."""
     use_utc(spark)

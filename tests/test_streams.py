@@ -32,6 +32,20 @@ def test_running_traffic_estimate_within_bounds(spark, medium_dir, duck_medium):
         assert abs(got[(date, lane)] - n) <= max(2, 0.04 * n)
 
 
+def test_sliding_traffic_estimate_within_bounds(spark, medium_dir, duck_medium):
+    got = {
+        (r["Date"], r["LaneId"]): r["VehicleCount"]
+        for r in streams.running_lane_traffic_sliding(spark, medium_dir).collect()
+    }
+    sql = windows.sql_sliding(120, 30, streams.DECODE_POSITION_FEED_SQL)
+    exact = duck_medium.sql(
+        f"SELECT Date, vehicle_lane, count(DISTINCT vehicle_id) FROM ({sql}) w GROUP BY ALL"
+    ).fetchall()
+    assert len(got) == len(exact)
+    for date, lane, n in exact:
+        assert abs(got[(date, lane)] - n) <= max(2, 0.04 * n)
+
+
 def test_closed_windows_match_reference(spark, medium_dir, duck_medium):
     assert_same_rows(streams.final_lane_pollution(spark, medium_dir).collect(), duck_medium.sql(streams.FINAL_LANE_POLLUTION_SQL).fetchall())
     assert_same_rows(streams.final_lane_traffic(spark, medium_dir).collect(), duck_medium.sql(streams.FINAL_LANE_TRAFFIC_SQL).fetchall())
