@@ -13,6 +13,7 @@ checkpoints, published topics and sink tables.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -282,7 +283,9 @@ def late_record_drop(spark: SparkSession, data_dir: str, lateness_seconds: int =
             "topic", "partition", "offset", "timestamp"
         )
     )
-    dropped = late_records(kept, lateness_seconds)
+    # Persisted so that the printed counts and the returned rows share one
+    # scan of the feed in offset order.
+    dropped = late_records(kept, lateness_seconds).persist(StorageLevel.MEMORY_AND_DISK)
     for row in dropped.groupBy("topic").count().collect():
         print(f"{row['topic']}: {row['count']} records dropped as later than {lateness_seconds} s")
     return dropped
