@@ -60,3 +60,17 @@ def duck_small(small_dir):
 @pytest.fixture(scope="session")
 def duck_medium(medium_dir):
     return duck_for(medium_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    folder = data_dir("odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables beside the scale-factor folders")
+    return folder
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    return duck_for(odd_dir)
