@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import statistics
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lanewise.functions.geo import EARTH_RADIUS_KM, distance_km
 from lanewise.operators.dedup import count_vehicles, first_per_key, newest_per_key
+from lanewise.operators.filters import within_radius
 from lanewise.operators.stats import lane_stats
 from tests.helpers import assert_same_rows
 
@@ -88,3 +91,32 @@ def test_lane_stats_match_python_statistics(spark, rows):
                 )
             )
     assert_same_rows(got, want, rel=1e-9)
+
+
+def _destination(lat, lon, km, bearing):
+    """The point ``km`` from (lat, lon) along ``bearing`` degrees, on the same sphere."""
+    ang = km / EARTH_RADIUS_KM
+    phi, lam, th = math.radians(lat), math.radians(lon), math.radians(bearing)
+    phi2 = math.asin(math.sin(phi) * math.cos(ang) + math.cos(phi) * math.sin(ang) * math.cos(th))
+    lam2 = lam + math.atan2(math.sin(th) * math.sin(ang) * math.cos(phi), math.cos(ang) - math.sin(phi) * math.sin(phi2))
+    return math.degrees(phi2), (math.degrees(lam2) + 540.0) % 360.0 - 180.0
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.floats(-88.0, 88.0),
+    st.floats(-180.0, 180.0),
+    st.floats(0.01, 800.0),
+    st.lists(st.tuples(st.floats(0.0, 2.0), st.floats(0.0, 360.0)), min_size=1, max_size=40),
+)
+def test_radius_filter_keeps_exactly_the_points_inside(spark, lat, lon, km, offsets):
+    # Points spread around the circle's edge, plus a null coordinate that never qualifies.
+    points = [(i, *_destination(lat, lon, km * f, b)) for i, (f, b) in enumerate(offsets)]
+    points.append((len(points), None, lon))
+    df = spark.createDataFrame(points, "id int, vehicle_y double, vehicle_x double")
+    got = {r["id"] for r in within_radius(df, lat, lon, km).collect()}
+    exact = {r["id"] for r in df.filter(distance_km(lat, lon) < km).collect()}
+    assert got == exact
+    clear = {i for i, (f, _) in enumerate(offsets) if f < 0.999}
+    far = {i for i, (f, _) in enumerate(offsets) if f > 1.001}
+    assert clear <= got and not (far & got)
