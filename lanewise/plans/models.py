@@ -32,7 +32,6 @@ from lanewise.ml.forest import (
     ForestParams,
     error_metrics,
     fit_forest,
-    label_range,
     mean_abs_deviation,
     predict,
     with_label,
@@ -179,14 +178,14 @@ def fit_nox_forest(spark: SparkSession, data_dir: str, save_to: str | None = Non
     """Rows used, held-out MAE and the MAE of predicting the training mean."""
     train, test = emission_sides(spark, data_dir)
     model = train_forest(spark, data_dir, save_to=save_to or forest_model_path(spark))
-    mean, _, _ = label_range(train)
+    # Row count and label mean of the training side in one pass.
+    seen = with_label(train).agg(F.count(F.lit(1)).alias("rows"), F.avg(NOX_LABEL).alias("mean")).first()
     test_rows = with_label(test)
     scored = predict(model, test_rows)
     err = error_metrics(scored).first()
-    baseline = mean_abs_deviation(test_rows, mean).first()["mad"]
-    train_rows = with_label(train).count()
+    baseline = mean_abs_deviation(test_rows, seen["mean"]).first()["mad"]
     return spark.createDataFrame(
-        [(int(train_rows), int(err["rows"]), err["mae"], baseline)],
+        [(int(seen["rows"]), int(err["rows"]), err["mae"], baseline)],
         "train_rows long, test_rows long, mae double, baseline_mae double",
     )
 
