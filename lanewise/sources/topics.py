@@ -78,7 +78,7 @@ def read_topic(
     a new Kafka consumer does by default; ``"earliest"`` replays the retained
     history first.  For a file-backed topic, "latest" starts past the last
     offset of every partition at subscription time (a small per-partition
-    lookup, broadcast into the stream's filter).  Pass ``offsets_path`` (a
+    lookup, inlined into the stream's filter as a map).  Pass ``offsets_path`` (a
     file under the query's checkpoint) so that a restarted query keeps its
     first subscription point instead of skipping what arrived meanwhile.
     """
@@ -92,10 +92,13 @@ def read_topic(
     stream = reader.load(broker.topic_path(topic)).filter(F.col("topic") == topic)
     if starting == "latest":
         ends = subscription_offsets(spark, broker, topic, offsets_path)
-        cond = F.lit(True)
-        for p, end in ends.items():
-            cond = F.when(F.col("partition") == p, F.col("offset") > F.lit(end)).otherwise(cond)
-        stream = stream.filter(cond)
+        if ends:
+            # One map lookup, however many partitions the topic has; a
+            # partition that appeared after subscribing is read from its start.
+            pairs = [(F.lit(int(p)).cast("int"), F.lit(int(end)).cast("bigint")) for p, end in ends.items()]
+            start_after = F.create_map(*[c for pair in pairs for c in pair])
+            end = F.try_element_at(start_after, F.col("partition"))
+            stream = stream.filter(end.isNull() | (F.col("offset") > end))
     return stream
 
 
