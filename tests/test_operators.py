@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import collections
+import datetime as dt
 import math
 import statistics
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lanewise.functions.geo import EARTH_RADIUS_KM, distance_km
 from lanewise.operators.dedup import count_vehicles, first_per_key, newest_per_key
 from lanewise.operators.filters import within_radius
 from lanewise.operators.stats import lane_stats
+from lanewise.operators.windows import EVENT_TIME, WindowSpec, lane_record_count
 from tests.helpers import assert_same_rows
 
 KEYS = st.sampled_from([None, "", "a", "b"])
@@ -120,3 +124,41 @@ def test_radius_filter_keeps_exactly_the_points_inside(spark, lat, lon, km, offs
     clear = {i for i, (f, _) in enumerate(offsets) if f < 0.999}
     far = {i for i, (f, _) in enumerate(offsets) if f > 1.001}
     assert clear <= got and not (far & got)
+
+
+# Epoch seconds of 2024-05-06 06:00:00 UTC; offsets land on and between window edges.
+BASE_SECS = 1714975200
+SECS = st.one_of(st.none(), st.integers(0, 400).map(lambda s: BASE_SECS + s), st.sampled_from([BASE_SECS + 30 * i for i in range(14)]))
+LANES = st.sampled_from([None, "", "l1", "l2"])
+IDS = st.sampled_from([None, "v1", "v2"])
+
+
+def _label(end_secs: int) -> str:
+    return dt.datetime.fromtimestamp(end_secs, tz=dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+
+
+def _window_ends(t: int, size: int, slide: int):
+    """Ends of every epoch-aligned half-open window [end - size, end) holding ``t``."""
+    first_start = (t - size) // slide * slide + slide
+    return [start + size for start in range(first_start, t + 1, slide) if start <= t < start + size]
+
+
+@FAST
+@given(
+    st.lists(st.tuples(SECS, LANES, IDS), min_size=1, max_size=30),
+    st.sampled_from([WindowSpec("tumbling", "50 seconds"), WindowSpec("sliding", "2 minutes", "30 seconds")]),
+)
+def test_lane_record_count_puts_each_record_in_its_windows(spark, rows, spec):
+    df = spark.createDataFrame(rows, "secs long, vehicle_lane string, vehicle_id string").select(
+        F.timestamp_seconds("secs").alias(EVENT_TIME), "vehicle_lane", "vehicle_id"
+    )
+    got = lane_record_count(df, spec).collect()
+    size = 50 if spec.kind == "tumbling" else 120
+    slide = 50 if spec.kind == "tumbling" else 30
+    counts = collections.Counter()
+    for secs, lane, vid in rows:
+        if secs is None or lane is None or vid is None:
+            continue
+        for end in _window_ends(secs, size, slide):
+            counts[(_label(end), lane)] += 1
+    assert_same_rows(got, [(d, lane, n) for (d, lane), n in counts.items()])
