@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.operators.filters import in_time_range
@@ -60,12 +61,17 @@ def flatten_trace_xml(
     lists them all.
     """
     docs = read_table(spark, data_dir, "trace_xml")
-    if report is not None:
-        rejected = trace_xml.rejected_documents(docs.select("file_name", "kind", "xml"))
-        n = rejected.count()
-        names = [r["file_name"] for r in rejected.select("file_name").limit(10).collect()]
-        report(f"XML trace documents not well-formed: {n} {names}")
-    return trace_xml.flatten(docs)
+    if report is None:
+        return trace_xml.flatten(docs)
+    # Parsing is the costly step: parse every document once and let the
+    # report (which reads only names and flags) and the records share it.
+    parsed = trace_xml.parse_documents(docs.select("file_name", "kind", "xml")).drop("xml")
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    rejected = trace_xml.rejected_parsed(parsed)
+    n = rejected.count()
+    names = [r["file_name"] for r in rejected.select("file_name").limit(10).collect()]
+    report(f"XML trace documents not well-formed: {n} {names}")
+    return trace_xml.flatten_parsed(parsed)
 
 
 def rejected_trace_xml(spark: SparkSession, data_dir: str) -> DataFrame:

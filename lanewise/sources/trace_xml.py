@@ -63,19 +63,20 @@ def _number(text: Column) -> Column:
 
 
 def parse_documents(docs: DataFrame, xml_col: str = "xml") -> DataFrame:
-    """The input with a ``doc`` struct parsed from ``xml_col`` (``doc._corrupt_record`` set when malformed)."""
-    parsed = F.from_xml(F.col(xml_col), DOCUMENT_SCHEMA, {"mode": "PERMISSIVE"})
-    return docs.withColumn("doc", parsed)
-
+    """The input with a ``doc`` struct parsed from ``xml_col`` and a ``well_formed`` flag.
 
-def _well_formed(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull())
+    ``doc._corrupt_record`` is set (or ``doc`` is null) when the text is not
+    well-formed; the flag says the same as its own column, so a check of
+    the flag need not read the parsed documents.
+    """
+    parsed = F.from_xml(F.col(xml_col), DOCUMENT_SCHEMA, {"mode": "PERMISSIVE"})
+    doc = docs.withColumn("doc", parsed)
+    return doc.withColumn("well_formed", F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull())
 
 
-def flatten(docs: DataFrame, keep=("file_name", "kind"), xml_col: str = "xml") -> DataFrame:
-    """One row per vehicle element of every well-formed document."""
-    parsed = _well_formed(parse_documents(docs, xml_col))
-    steps = parsed.select(*keep, F.explode("doc.timestep").alias("t"))
+def flatten_parsed(parsed: DataFrame, keep=("file_name", "kind")) -> DataFrame:
+    """One row per vehicle element of every well-formed document of :func:`parse_documents`."""
+    steps = parsed.filter(F.col("well_formed")).select(*keep, F.explode("doc.timestep").alias("t"))
     vehicles = steps.select(*keep, F.col("t._time").alias("time"), F.explode("t.vehicle").alias("v"))
     out = [F.col(k) for k in keep] + [_number(F.col("time")).alias("timestep_time")]
     for a, t in VEHICLE_ATTRIBUTES:
@@ -84,11 +85,19 @@ def flatten(docs: DataFrame, keep=("file_name", "kind"), xml_col: str = "xml") -
     return vehicles.select(*out)
 
 
+def rejected_parsed(parsed: DataFrame, keep=("file_name", "kind")) -> DataFrame:
+    """Documents of :func:`parse_documents` that are not well-formed, with reason ``not_well_formed``."""
+    return parsed.filter(~F.col("well_formed")).select(*keep, F.lit("not_well_formed").alias("reason"))
+
+
+def flatten(docs: DataFrame, keep=("file_name", "kind"), xml_col: str = "xml") -> DataFrame:
+    """One row per vehicle element of every well-formed document."""
+    return flatten_parsed(parse_documents(docs, xml_col), keep)
+
+
 def rejected_documents(docs: DataFrame, keep=("file_name", "kind"), xml_col: str = "xml") -> DataFrame:
     """Documents that are not well-formed XML, with reason ``not_well_formed``."""
-    parsed = parse_documents(docs, xml_col)
-    bad = parsed.filter(F.col("doc").isNull() | F.col("doc._corrupt_record").isNotNull())
-    return bad.select(*keep, F.lit("not_well_formed").alias("reason"))
+    return rejected_parsed(parse_documents(docs, xml_col), keep)
 
 
 def trace_xml_records(spark: SparkSession, data_dir: str, kind: str | None = None) -> DataFrame:
