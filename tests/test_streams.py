@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from lanewise.operators.lateness import late_records
 from lanewise.plans import models, streams, windows
-from lanewise.streaming.runs import KeyedLog
+from lanewise.schemas import MESSAGE_SCHEMA
+from lanewise.sources.topics import Broker, read_topic
+from lanewise.streaming.runs import KeyedLog, run_to_end, start
 from tests.helpers import assert_same_rows
 
 
@@ -170,3 +172,23 @@ def test_processing_time_windows_cover_every_lane_once_per_window(spark, small_d
         f"SELECT DISTINCT vehicle_lane FROM ({streams.DECODE_POSITION_FEED_SQL}) p WHERE vehicle_lane IS NOT NULL"
     ).fetchall()}
     assert {lane for _, lane in keys if lane is not None} == lanes
+
+
+def test_latest_subscription_reads_new_partitions_from_their_start(spark, tmp_path):
+    # Made-up broker records: partition 0 holds offsets 0-2 when the subscription starts.
+    broker = Broker.folder(str(tmp_path / "topics"))
+    stamp = dt.datetime(2024, 5, 6, 6, 0, 0)
+
+    def records(part, offsets):
+        rows = [(None, b"{}", "t", part, off, stamp, 0) for off in offsets]
+        return spark.createDataFrame(rows, MESSAGE_SCHEMA)
+
+    streams.deliver(records(0, [0, 1, 2]), broker, "t")
+    stream = read_topic(spark, broker, "t", "latest")
+    streams.deliver(records(0, [3, 4]), broker, "t")
+    streams.deliver(records(1, [0, 1]), broker, "t")
+    out = str(tmp_path / "out")
+    writer = stream.select("partition", "offset").writeStream.format("parquet").option("path", out)
+    run_to_end(start(writer, str(tmp_path / "checkpoint")))
+    got = sorted((r["partition"], r["offset"]) for r in spark.read.parquet(out).collect())
+    assert got == [(0, 3), (0, 4), (1, 0), (1, 1)]
