@@ -13,8 +13,8 @@ way in every text.
    classes outside the head's component are compared with all others that they
    are not yet joined with, in tiles of bounded size, so no link is missed
    and no group is listed pair by pair.
-4. Every pair whose estimated similarity comes near the threshold is confirmed on
-   the full sets before it links.
+4. Every pair whose estimated similarity comes near the threshold, by registers and
+   then by a sample of members, is confirmed on the full sets before it links.
 
 Texts are lower-cased (A-Z).  One with fewer than ``width`` words has its whole
 word sequence as single shingle; one that is null or without words has an empty set and
@@ -35,15 +35,16 @@ from pyspark.sql import functions as F
 
 from lanewise.llm.components import connected_components
 from lanewise.llm.tables import saved
-from lanewise.llm.words import chunks, free_name, text_bytes
+from lanewise.llm.words import Ragged, chunks, free_name, text_bytes
 
 REGISTERS = 128
 ROWS = 4
 MANTISSA = 10
 TILE = 2048
+SAMPLE = 256
 #: Published constant of the expected number of chance agreements between registers.
 COLLISION = 0.169919487159739
-_SIGNATURE = "n_shingles bigint, digest binary, registers binary"
+_SIGNATURE = "struct<n_shingles: bigint, digest: binary, registers: binary, sample: binary>"
 
 
 def shingles(text: bytes, width: int) -> np.ndarray:
@@ -85,6 +86,17 @@ def registers(hashes: np.ndarray) -> np.ndarray:
     return filled
 
 
+def level(n: np.ndarray) -> np.ndarray:
+    """How often a set of size n is halved to come to SAMPLE members or so."""
+    return np.ceil(np.log2(np.maximum(n, 1) / SAMPLE)).clip(0).astype(np.int64)
+
+
+def sample(hashes: np.ndarray) -> np.ndarray:
+    """Members whose low bits are zero, as sorted 32-bit hashes: all of a small set, the same share of any like set."""
+    short = (hashes >> np.uint64(16)).astype("<u4")
+    return np.unique(short[short & ((1 << int(level(len(hashes)))) - 1) == 0])
+
+
 def _signed(width: int):
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
@@ -92,15 +104,16 @@ def _signed(width: int):
             for texts in chunks(column.to_pylist()):
                 for text in texts:
                     s = shingles(text, width)
-                    rows.append((len(s), xxhash.xxh3_128_digest(s.tobytes()), registers(s).tobytes()) if len(s) else (0, None, None))
-            sizes, digests, marks = zip(*rows) if rows else ((), (), ())
+                    digest = xxhash.xxh3_128_digest(s.tobytes())
+                    rows.append((len(s), digest, registers(s).tobytes(), sample(s).tobytes()) if len(s) else (0, None, None, None))
+            sizes, *parts = zip(*rows) if rows else ((), (), (), ())
             yield pa.StructArray.from_arrays(
-                [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(marks, pa.binary())],
-                ["n_shingles", "digest", "registers"],
+                [pa.array(sizes, pa.int64()), *(pa.array(p, pa.binary()) for p in parts)],
+                ["n_shingles", "digest", "registers", "sample"],
             )
 
     run.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(run, f"struct<{_SIGNATURE.replace(' ', ':')}>".replace(",:", ", "))
+    return F.arrow_udf(run, _SIGNATURE)
 
 
 def _sets(width: int):
@@ -153,20 +166,37 @@ def _across(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left, right = [], []
         for (_, _, _, band), group in groupby(rows(batches), itemgetter(0, 1, 2, 3)):
-            _, _, _, _, outside, digest, component, size, marks = zip(*group)
+            _, _, _, _, outside, digest, component, size, marks, samples = zip(*group)
             outside, size = np.array(outside), np.array(size)
             marks = np.frombuffer(b"".join(marks), np.uint16).reshape(-1, REGISTERS)
             names = {c: i for i, c in enumerate(dict.fromkeys(component))}
             component = np.array([names[c] for c in component])
             members = np.flatnonzero(~outside)
+            drawn = Ragged("<u4")
+            drawn.extend(np.frombuffer(b"".join(samples), "<u4"), np.fromiter(map(len, samples), np.int64) // 4)
+            levels = level(size)
             for i in np.flatnonzero(outside):
                 others = members[component[members] != component[i]]
                 same = marks[others] == marks[i]
                 good = promising(same.sum(1), np.full(len(others), size[i]), size[others], percent)
-                # A pair that meets in several bands is named in the first.
+                # A pair that meets in several bands is looked at in the first.
                 good &= same.reshape(len(others), -1, ROWS).all(2).argmax(1) == band
-                left += [digest[i]] * int(good.sum())
-                right += [digest[j] for j in others[good]]
+                others = others[good]
+                if not len(others):
+                    continue
+                own, theirs = drawn.take(np.array([i])), drawn.take(others)
+                row = np.repeat(np.arange(len(others)), drawn.lengths[others])
+                shared = np.bincount(row, own[np.searchsorted(own, theirs).clip(max=len(own) - 1)] == theirs, len(others))
+                deeper = np.maximum(levels[others], levels[i])
+                low = (1 << deeper) - 1
+                n = np.array([(own & m == 0).sum() for m in low]) if (levels[others] != levels[i]).any() else len(own)
+                m = np.bincount(row, theirs & low[row] == 0, len(others))
+                union = np.maximum(n + m - shared, 1)
+                # Small sets are drawn whole; others may fall short by four standard deviations.
+                slack = np.where(deeper > 0, 4 * np.sqrt(percent / 100 * (1 - percent / 100) / union), 1e-3)
+                others = others[shared / union >= percent / 100 - slack]
+                left += [digest[i]] * len(others)
+                right += [digest[j] for j in others]
             if len(left) >= 50_000:
                 yield pa.record_batch([pa.array(left), pa.array(right)], schema=schema)
                 left, right = [], []
@@ -188,7 +218,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     signed = saved(source.select("doc_id", "text_key", _signed(width)("text").alias("s")).select("doc_id", "text_key", "s.*"), "signatures")
     classes = saved(
         signed.where("n_shingles > 0").groupBy("digest").agg(
-            F.min("n_shingles").alias("size"), F.min("registers").alias("registers"),
+            F.min("n_shingles").alias("size"), F.min("registers").alias("registers"), F.min("sample").alias("sample"),
             F.min(F.struct("doc_id", "text_key")).alias("row"), F.min("doc_id").alias("lowest"),
         ), "classes",
     )
@@ -213,23 +243,22 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
             f"100 * shared >= {percent} * (sizes - shared)").select("a", "b")
 
     marks = classes.select("digest", "size", "registers")
-    heads = met.where("digest != head").select(F.col("digest").alias("a"), F.col("head").alias("b")).distinct()
     same = F.arrow_udf(_agreement, "int")("registers", "r")
-    best = (
-        heads.join(marks, heads["a"] == marks["digest"]).drop("digest")
+    nearest = (
+        met.where("digest != head").select(F.col("digest").alias("a"), F.col("head").alias("b")).distinct()
+        .join(marks, F.col("a") == marks["digest"]).drop("digest")
         .join(marks.toDF("b", "m", "r"), "b").where(f"100 * least(size, m) >= {percent} * greatest(size, m)")
         .select("a", "b", same.alias("same")).where(F.col("same") >= REGISTERS * (percent / 100 - 0.2))
         .groupBy("a").agg(F.max_by("b", F.struct("same", "b")).alias("b"))
     )
-    links = saved(confirmed(best), "confirmed")
-    parts = saved(connected_components(links), "components")
+    links = saved(confirmed(nearest), "links")
+    parts = saved(connected_components(links).toDF("digest", "component"), "components")
 
-    of = parts.toDF("digest", "component")
-    placed = met.join(of, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
-    main = of.toDF("head", "main")
-    placed = saved(placed.join(main, "head", "left").withColumn("outside", F.col("component") != F.coalesce("main", "head")), "placed")
+    placed = met.join(parts, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
+    placed = placed.join(parts.toDF("head", "main"), "head", "left")
+    placed = saved(placed.withColumn("outside", F.col("component") != F.coalesce("main", "head")), "placed")
     open_ = placed.groupBy("bucket").agg(F.sum(F.col("outside").cast("long")).alias("outsiders")).where("outsiders > 0")
-    rows = placed.join(open_, "bucket").join(marks, "digest")
+    rows = placed.join(open_, "bucket").join(classes.select("digest", "size", "registers", "sample"), "digest")
 
     def blocks(count: str) -> Column:
         return F.ceil(F.col(count) / TILE).cast("int")
@@ -242,8 +271,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         kept = rows.where("outside") if outside else rows
         kept = kept.withColumn("side", side).withColumn("copy", copies)
         order = ("side", "copy") if outside else ("copy", "side")
-        return kept.select("bucket", *order, "band", F.lit(outside).alias("outside"), "digest", "component", "size", "registers").toDF(
-            "bucket", "i", "j", "band", "outside", "digest", "component", "size", "registers")
+        return kept.select("bucket", *order, "band", F.lit(outside).alias("outside"), "digest", "component", "size", "registers", "sample").toDF(
+            "bucket", "i", "j", "band", "outside", "digest", "component", "size", "registers", "sample")
 
     across = (
         tiles(True).union(tiles(False)).repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j", "band")
@@ -256,7 +285,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     alone = classes.select("digest", "lowest")
     labels = alone.join(labels, "digest", "left").select(
         "digest", F.coalesce("component", "digest").alias("component"), F.coalesce("component_id", "lowest").alias("component_id"))
-    return signed.drop("registers").join(labels, "digest", "left").select(
+    return signed.join(labels, "digest", "left").select(
         "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "component")
 
 

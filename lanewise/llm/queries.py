@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.llm import language_id, near_dedup, packing, quality_rules
+from lanewise.llm import (
+    embedding_dedup,
+    language_id,
+    near_dedup,
+    packing,
+    piece_counts,
+    piece_encoding,
+    quality_rules,
+    toxicity,
+)
 from lanewise.llm.pieces import model_path, read_file
 from lanewise.llm.words import id_bucket
 
@@ -39,3 +48,32 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens, placed in training sequences of 2048 tokens."""
     return packing.packed(_table(spark, data_dir, "documents"), read_file(spark, packing.tokenizer_path()))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from four fifths of the labels."""
+    docs = _table(spark, data_dir, "documents")
+    bucket = id_bucket("doc_id", 5)
+    labels = _table(spark, data_dir, "labels").where(bucket != 0).select("doc_id", "toxic")
+    scored = toxicity.toxicity(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
+    return scored.select("doc_id", F.coalesce(bucket == 0, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as subword ids, with a check that they decode to its text."""
+    ids = piece_encoding.encoded(read_file(spark, model_path()))
+    found = _table(spark, data_dir, "documents").select("doc_id", ids.alias("found"))
+    return found.select("doc_id", "found.ids", "found.intact")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens every document takes."""
+    return _table(spark, data_dir, "documents").select(
+        "doc_id", piece_counts.token_count(read_file(spark, model_path())).alias("n_tokens"))
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.9 or more."""
+    found = embedding_dedup.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
