@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.llm import (
+    attention_lm,
     embedding_dedup,
     language_id,
     near_dedup,
@@ -77,3 +78,11 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of vectors with a cosine of 0.9 or more."""
     found = embedding_dedup.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model score of every document, learned from six sevenths of them."""
+    docs = _table(spark, data_dir, "documents")
+    bucket = id_bucket("doc_id", 7)
+    scored = attention_lm.text_scores(docs, docs.where(F.coalesce(bucket != 2, F.lit(True))), read_file(spark, model_path()))
+    return scored.withColumn("held_out", F.coalesce(bucket == 2, F.lit(False)))
