@@ -38,6 +38,8 @@ VOTERS = LEXICONS + len(STEMS) + 1
 LEAST_TEXTS = 3
 LEAST_RATIO = 20.0
 SAMPLE = 20_000
+#: Nats of mutual information within a class from which two voters count as dependent.
+DEPENDENT = 0.02
 _EDGE = re.compile(rb"^[!-/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+$")
 
 
@@ -112,9 +114,9 @@ def label_model(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray, round
     ``votes[p, v]`` is 0 or 1, ``labels[p]`` is 0, 1 or -1 for unknown, ``counts[p]`` weighs the pattern.
     """
     n, v = votes.shape
-    truth = np.where(labels >= 0, labels, np.where(votes.any(1), 0.9, 0.01)).astype(float)
+    truth = np.where(labels >= 0, labels, np.array([0.01, 0.5, 0.95])[votes.sum(1).clip(max=2)])
     both = np.stack([1 - votes, votes], axis=2).reshape(n, 2 * v).astype(float)
-    for _ in range(rounds):
+    for turn in range(rounds):
         fit = np.zeros((n, 2))
         accuracy, parents = np.zeros((2, v)), np.zeros((2, v), int)
         for c, weight in enumerate((counts * (1 - truth), counts * truth)):
@@ -123,6 +125,8 @@ def label_model(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray, round
             single = joint[0].sum(1) if v else joint
             outer = single[:, None, :, None] * single[None, :, None, :]
             strength = (joint * np.log(joint / outer)).sum((2, 3))
+            # Voters count as independent until the classes have formed, and where they nearly are.
+            strength = np.where(strength > (DEPENDENT if 2 * turn > rounds else np.inf), strength, 0.0)
             # Prim's tree of the strongest dependences, from the first voter.
             parent, reach, open_ = np.zeros(v, int), strength[0].copy(), set(range(1, v))
             while open_:
@@ -133,7 +137,7 @@ def label_model(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray, round
                 parent[closer], reach[closer] = k, strength[k][closer]
             fit[:, c] = np.log(weight.sum() + 1) + np.log(single[0][votes[:, 0]])
             for k in range(1, v):
-                pair = joint[parent[k], k]
+                pair = joint[parent[k], k] if strength[parent[k], k] else outer[parent[k], k]
                 fit[:, c] += np.log((pair / pair.sum(1, keepdims=True))[votes[:, parent[k]], votes[:, k]])
             accuracy[c], parents[c] = single[:, c], parent
         posterior = 1 / (1 + np.exp(np.clip(fit[:, 0] - fit[:, 1], -50, 50)))
