@@ -42,6 +42,20 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def encode_words(encoder: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The words' ids in one array, and how many each word has.
+
+    One call encodes all words, joined by a special token that then parts their ids.
+    """
+    for mark, token in encoder.get_added_tokens_decoder().items():
+        found = np.array(encoder.encode(token.content.join(words), add_special_tokens=False).ids, np.int64)
+        ends = np.flatnonzero(found == mark)
+        if len(ends) == len(words) - 1:  # else a word holds that very token
+            return found[found != mark], np.diff(ends, prepend=-1, append=len(found)) - 1
+    each = [encoder.encode(w, add_special_tokens=False).ids for w in words]
+    return np.array([i for x in each for i in x], np.int64), np.array([len(x) for x in each])
+
+
 def token_pieces(tokenizer: bytes, length: int = LENGTH, text: str | Column = "text") -> Column:
     """Each text's pieces of at most ``length`` ids: place, first id, count, and CRC-32 of the ids.
 
@@ -59,9 +73,7 @@ def token_pieces(tokenizer: bytes, length: int = LENGTH, text: str | Column = "t
                 numbers = [table.numbers(t.split()) for t in texts]
                 new = [w.decode("utf-8", "replace") for w in table.take_new()]
                 for a in range(0, len(new), 10_000):
-                    found = [e.ids for e in encoder.encode_batch_fast(new[a : a + 10_000], add_special_tokens=False)]
-                    counts = np.fromiter(map(len, found), np.int64, len(found))
-                    ids.extend(np.fromiter((i for x in found for i in x), np.uint32, counts.sum()), counts)
+                    ids.extend(*encode_words(encoder, new[a : a + 10_000]))
                 for row in numbers:
                     own = np.append(ids.take(row), np.uint32(END)).astype("<u4", copy=False)
                     starts = range(0, len(own), length)

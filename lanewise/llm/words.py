@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TABLE_WORDS = 300_000
+TABLE_WORDS = 700_000
 CHUNK_BYTES = 4_000_000
 
 _kept: dict[str, tuple[str, object]] = {}
