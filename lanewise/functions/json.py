@@ -22,9 +22,10 @@ _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 def parse_object(text: Column) -> Column:
     """The parsed JSON value when ``text`` holds a JSON object, else null."""
-    v = F.try_parse_json(text)
-    # A JSON text that parses and opens with a brace is an object.
-    return F.when(text.rlike(r"^\s*\{") & v.isNotNull(), v)
+    # Text after the object is an error only inside an array, or makes a second element.
+    v = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    only = F.try_variant_get(v, "$[1]", "variant").isNull()
+    return F.when(text.rlike(r"^\s*\{") & only, F.try_variant_get(v, "$[0]", "variant"))
 
 
 def _path(name: str) -> str:
@@ -53,21 +54,15 @@ def typed_field(obj: Column, name: str, dtype: str) -> Column:
 def decode_frame(df, keep, text: Column, fields):
     """``keep`` columns plus typed ``fields`` decoded from JSON ``text``, parsing each value once.
 
-    The parse is its own projection; the optimizer does not merge it into
-    the field projection, because that would repeat the parse per field.
+    The parsed value passes through ``explode``, which filters on the fields
+    can't be pushed below; otherwise each would repeat the parse.
     """
     keep = list(keep)
-    parsed = df.select(*keep, parse_object(text).alias("__object"))
+    parsed = df.select(*keep, F.explode(F.array(parse_object(text))).alias("__object"))
     obj = F.col("__object")
     return parsed.select(*keep, *[typed_field(obj, n, t).alias(n) for n, t in fields])
 
 
-def decode_fields(text: Column, fields) -> list[Column]:
-    """Typed columns, one per (name, type) field, decoded from JSON text."""
-    obj = parse_object(text)
-    return [typed_field(obj, n, t).alias(n) for n, t in fields]
-
-
 def encode_row(columns) -> Column:
     """One JSON object per row, keyed by column name, null fields left out.
 

@@ -56,9 +56,8 @@ def flatten_trace_xml(
 ) -> DataFrame:
     """One record per timestep and vehicle of every well-formed XML trace document.
 
-    Documents that are not well-formed are reported through ``report``
-    (their number and the first few names); :func:`rejected_trace_xml`
-    lists them all.
+    Documents that are not well-formed are written to a table of their own, and
+    ``report`` gets their number and its folder.
     """
     docs = read_table(spark, data_dir, "trace_xml")
     if report is None:
@@ -68,9 +67,9 @@ def flatten_trace_xml(
     parsed = trace_xml.parse_documents(docs.select("file_name", "kind", "xml")).drop("xml")
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     rejected = trace_xml.rejected_parsed(parsed)
-    n = rejected.count()
-    names = [r["file_name"] for r in rejected.select("file_name").limit(10).collect()]
-    report(f"XML trace documents not well-formed: {n} {names}")
+    folder = work_dir(spark, "rejected-xml")
+    rejected.write.parquet(folder)
+    report(f"XML trace documents not well-formed: {spark.read.parquet(folder).count()}, listed in {folder}")
     return trace_xml.flatten_parsed(parsed)
 
 

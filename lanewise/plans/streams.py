@@ -370,27 +370,9 @@ def archive_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ scoring
 
 
-EXPORT_FILE_BYTES = 128 * 1024 * 1024
-
-
-def folder_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under a folder, from file-system metadata."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
-
-
-def export_csv(spark: SparkSession, src: str, dst: str, schema: str, file_bytes: int = EXPORT_FILE_BYTES) -> str:
-    """Merge the part files of a streamed CSV folder into an export of few large files.
-
-    Reads only the files the stream committed and writes about one file per
-    ``file_bytes`` of input: a single file for a small folder, and for a
-    large one as many files as keep each writing task bounded.
-    """
-    files = max(1, -(-folder_bytes(spark, src) // file_bytes))
-    data = spark.read.schema(schema).csv(src)
-    data.repartition(files).write.mode("overwrite").option("header", False).csv(dst)
+def export_csv(spark: SparkSession, src: str, dst: str, schema: str) -> str:
+    """Copy what a streamed CSV folder has committed into one export folder, written by parallel tasks."""
+    spark.read.schema(schema).csv(src).write.mode("overwrite").option("header", False).csv(dst)
     return dst
 
 

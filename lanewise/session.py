@@ -58,17 +58,14 @@ def stable_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/lanewise/{name}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """At least one partition per core for iterative work over few input files.
+def spread(df: DataFrame, rows_per_task: int = 1_000_000, least: int = 16) -> DataFrame:
+    """Deal rows out by their values for iterative work, in an order of their own.
 
-    Model training passes over its input many times; a table stored in a few
-    large row groups would otherwise keep most cores idle.  Inputs that
-    already have enough partitions are left as they are.
+    Neither the number of cores nor the layout of the files has a say, so a
+    model fitted with a seed comes out the same on any cluster.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    parts = max(least, -(-df.count() // rows_per_task))
+    return df.repartition(parts, *df.columns).sortWithinPartitions(*df.columns)
 
 
 def is_local_path(path: str) -> bool:

@@ -69,7 +69,7 @@ def parse_documents(docs: DataFrame, xml_col: str = "xml") -> DataFrame:
     well-formed; the flag says the same as its own column, so a check of
     the flag need not read the parsed documents.
     """
-    parsed = F.from_xml(F.col(xml_col), DOCUMENT_SCHEMA, {"mode": "PERMISSIVE"})
+    parsed = F.from_xml(F.col(xml_col), DOCUMENT_SCHEMA, {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false"})
     doc = docs.withColumn("doc", parsed)
     return doc.withColumn("well_formed", F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull())
 
