@@ -16,19 +16,28 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TABLE_WORDS = 700_000
 CHUNK_BYTES = 4_000_000
 
-_kept: dict[str, tuple[str, object]] = {}
+_kept: dict[str, list] = {}
 
 
 def per_worker(name: str, key: str, make: Callable[[], object]) -> object:
-    """What ``make`` returns, made once per Python worker and ``key``; only the latest key of a name is kept."""
+    """What ``make`` returns, made once per Python worker and ``key``; only the latest key of a name is kept.
+
+    Workers outlive their tasks, so whatever the present task has not used makes room for a new entry.
+    """
+    context = TaskContext.get()
+    task = context.taskAttemptId() if context else None
     if name not in _kept or _kept[name][0] != key:
-        _kept[name] = (key, make())
+        for unused in [n for n, (_, _, last) in _kept.items() if last != task or n == name]:
+            del _kept[unused]
+        _kept[name] = [key, make(), task]
+    _kept[name][2] = task
     return _kept[name][1]
 
 
