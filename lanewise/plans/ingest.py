@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.operators.filters import in_time_range
@@ -60,17 +59,11 @@ def flatten_trace_xml(
     ``report`` gets their number and its folder.
     """
     docs = read_table(spark, data_dir, "trace_xml")
-    if report is None:
-        return trace_xml.flatten(docs)
-    # Parsing is the costly step: parse every document once and let the
-    # report (which reads only names and flags) and the records share it.
-    parsed = trace_xml.parse_documents(docs.select("file_name", "kind", "xml")).drop("xml")
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    rejected = trace_xml.rejected_parsed(parsed)
-    folder = work_dir(spark, "rejected-xml")
-    rejected.write.parquet(folder)
-    report(f"XML trace documents not well-formed: {spark.read.parquet(folder).count()}, listed in {folder}")
-    return trace_xml.flatten_parsed(parsed)
+    if report is not None:
+        folder = work_dir(spark, "rejected-xml")
+        trace_xml.rejected_documents(docs).write.parquet(folder)
+        report(f"XML trace documents not well-formed: {spark.read.parquet(folder).count()}, listed in {folder}")
+    return trace_xml.flatten(docs)
 
 
 def rejected_trace_xml(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ Both models train on one split of the emission rows, keyed by vehicle so a
 vehicle's rows never sit on both sides: k-means position clusters on the
 unscaled (vehicle_x, vehicle_y), and a random forest that predicts NOx from
 fuel use, speed and noise.  Every job reads the whole table.  Trained models
-are saved under the shared folder, replacing earlier ones, so that the
-stream scorers can load them.
+are saved under the shared folder, taking the place of earlier ones of the same
+data, and every job that scores loads them instead of training again.
 """
 
 from __future__ import annotations
@@ -38,23 +38,45 @@ from lanewise.ml.forest import (
 )
 from lanewise.ml.split import sides, with_split
 from lanewise.operators.windows import TUMBLING_2M
-from lanewise.session import stable_dir, use_utc
+from lanewise.session import path_exists, stable_dir, use_utc, work_dir
 from lanewise.sources.tables import emission_trace, fcd_trace
 
-CLUSTER_MODEL = "models/position-clusters"
-FOREST_MODEL = "models/nox-forest"
+CLUSTER_MODEL = "position-clusters"
+FOREST_MODEL = "nox-forest"
+SAVED = "models"
+SAVED_SCHEMA = "kind string, data string, folder string, saved_at timestamp"
 
 SPLIT_KEY = "vehicle_id"
 TRAIN_SHARE = 0.7
 SPLIT_SEED = 42
 
 
-def cluster_model_path(spark: SparkSession) -> str:
-    return stable_dir(spark, CLUSTER_MODEL)
+def save_model(spark: SparkSession, data_dir: str, kind: str, model: PipelineModel) -> None:
+    """Save a model in a new folder and make it the current one of its kind for this data."""
+    folder = work_dir(spark, f"model-{kind}")
+    model.save(folder)
+    row = spark.createDataFrame([(kind, data_dir.rstrip("/"), folder)], "kind string, data string, folder string")
+    row.withColumn("saved_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(stable_dir(spark, SAVED))
 
 
-def forest_model_path(spark: SparkSession) -> str:
-    return stable_dir(spark, FOREST_MODEL)
+def saved_model(spark: SparkSession, data_dir: str, kind: str) -> PipelineModel | None:
+    """The current model of a kind for this data, if any was saved."""
+    if not path_exists(spark, stable_dir(spark, SAVED)):
+        return None
+    rows = spark.read.schema(SAVED_SCHEMA).parquet(stable_dir(spark, SAVED))
+    rows = rows.filter((F.col("kind") == kind) & (F.col("data") == data_dir.rstrip("/")))
+    folder = rows.agg(F.max_by("folder", "saved_at")).first()[0]
+    return PipelineModel.load(folder) if folder else None
+
+
+def cluster_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The saved clustering model of this data; trained and saved first if there is none."""
+    return saved_model(spark, data_dir, CLUSTER_MODEL) or train_clusters(spark, data_dir, save=True)
+
+
+def nox_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The saved NOx forest of this data; trained and saved first if there is none."""
+    return saved_model(spark, data_dir, FOREST_MODEL) or train_forest(spark, data_dir, save=True)
 
 
 def emission_sides(spark: SparkSession, data_dir: str):
@@ -87,22 +109,22 @@ def training_row_cap(spark: SparkSession, data_dir: str, n: int = 1000, order_by
 
 
 def train_clusters(
-    spark: SparkSession, data_dir: str, params: KMeansParams = KMeansParams(), save_to: str | None = None
+    spark: SparkSession, data_dir: str, params: KMeansParams = KMeansParams(), save: bool = False
 ) -> PipelineModel:
-    """Fit k-means on the training positions; save it when ``save_to`` is given."""
+    """Fit k-means on the training positions; with ``save`` it becomes the current model of this data."""
     train, _ = emission_sides(spark, data_dir)
     model = fit_kmeans(train, params)
-    if save_to:
-        model.write().overwrite().save(save_to)
+    if save:
+        save_model(spark, data_dir, CLUSTER_MODEL, model)
     return model
 
 
-def fit_position_clusters(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
+def fit_position_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centres of four position clusters and the training rows nearest to each.
 
-    The fitted model is saved (by default under the shared folder).
+    The fitted model is saved under the shared folder.
     """
-    model = train_clusters(spark, data_dir, save_to=save_to or cluster_model_path(spark))
+    model = train_clusters(spark, data_dir, save=True)
     cents = centres(model)
     train, _ = emission_sides(spark, data_dir)
     labelled = assign_clusters(train, cents, POSITION_FEATURES)
@@ -111,7 +133,7 @@ def fit_position_clusters(spark: SparkSession, data_dir: str, save_to: str | Non
 
 def assign_position_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every position record with coordinates, labelled with its nearest centre."""
-    cents = centres(train_clusters(spark, data_dir))
+    cents = centres(cluster_model(spark, data_dir))
     cols = ["vehicle_id", "timestep_time", "vehicle_x", "vehicle_y"]
     return assign_clusters(fcd_trace(spark, data_dir), cents, cols)
 
@@ -147,7 +169,7 @@ def sweep_cluster_count(spark: SparkSession, data_dir: str, counts=range(2, 10))
 def cluster_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position records and distinct vehicles per cluster and 2-minute simulation-time window."""
     use_utc(spark)
-    cents = centres(train_clusters(spark, data_dir))
+    cents = centres(cluster_model(spark, data_dir))
     rows = assign_clusters(
         fcd_trace(spark, data_dir).filter(F.col("timestep_time").isNotNull()),
         cents,
@@ -164,20 +186,20 @@ def cluster_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_forest(
-    spark: SparkSession, data_dir: str, params: ForestParams = ForestParams(), save_to: str | None = None
+    spark: SparkSession, data_dir: str, params: ForestParams = ForestParams(), save: bool = False
 ) -> PipelineModel:
-    """Fit the NOx forest on the training rows; save it when ``save_to`` is given."""
+    """Fit the NOx forest on the training rows; with ``save`` it becomes the current model of this data."""
     train, _ = emission_sides(spark, data_dir)
     model = fit_forest(train, params)
-    if save_to:
-        model.write().overwrite().save(save_to)
+    if save:
+        save_model(spark, data_dir, FOREST_MODEL, model)
     return model
 
 
-def fit_nox_forest(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
+def fit_nox_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows used, held-out MAE and the MAE of predicting the training mean."""
     train, test = emission_sides(spark, data_dir)
-    model = train_forest(spark, data_dir, save_to=save_to or forest_model_path(spark))
+    model = train_forest(spark, data_dir, save=True)
     # Row count and label mean of the training side in one pass.
     seen = with_label(train).agg(F.count(F.lit(1)).alias("rows"), F.avg(NOX_LABEL).alias("mean")).first()
     test_rows = with_label(test)
@@ -193,7 +215,7 @@ def fit_nox_forest(spark: SparkSession, data_dir: str, save_to: str | None = Non
 def predict_nox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows with features, their observed NOx and the forest's prediction."""
     _, test = emission_sides(spark, data_dir)
-    return predict(train_forest(spark, data_dir), test)
+    return predict(nox_model(spark, data_dir), test)
 
 
 def nox_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,13 +243,11 @@ def sweep_forest_depth(spark: SparkSession, data_dir: str, depths=(10, 15, 20, 3
 # ---------------------------------------------------------------- both
 
 
-def train_models(
-    spark: SparkSession, data_dir: str, clusters_to: str | None = None, forest_to: str | None = None
-) -> DataFrame:
+def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, evaluate and save both models; print and return their held-out metrics."""
-    clusters = train_clusters(spark, data_dir, save_to=clusters_to or cluster_model_path(spark))
+    clusters = train_clusters(spark, data_dir, save=True)
     sil = test_silhouette(spark, data_dir, model=clusters)
-    forest = train_forest(spark, data_dir, save_to=forest_to or forest_model_path(spark))
+    forest = train_forest(spark, data_dir, save=True)
     _, test = emission_sides(spark, data_dir)
     mae = error_metrics(predict(forest, with_label(test))).first()["mae"]
     print(f"clusters silhouette: {sil}")
@@ -235,13 +255,3 @@ def train_models(
     return spark.createDataFrame(
         [("clusters", "silhouette", sil), ("nox", "mae", mae)], "model string, metric string, value double"
     )
-
-
-def load_cluster_centres(spark: SparkSession, path: str | None = None):
-    """Centres of the saved clustering model."""
-    return centres(PipelineModel.load(path or cluster_model_path(spark)))
-
-
-def load_forest(spark: SparkSession, path: str | None = None) -> PipelineModel:
-    """The saved NOx forest."""
-    return PipelineModel.load(path or forest_model_path(spark))

@@ -7,19 +7,22 @@ window and lane, a keyed archive table, or the scored rows.  The same start
 functions take a live broker, a processing-time trigger and a lasting
 checkpoint to run indefinitely.
 
-Every run works in a fresh folder under the shared checkpoint folder:
-checkpoints, published topics and sink tables.
+Checkpoints, published topics and sink tables lie under the shared checkpoint
+folder.  Running monitors, the radius search and scoring keep theirs, so a later
+run over the same feed reads only what has arrived since.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.clock import parse_label, window_end_label
 from lanewise.functions.json import decode_frame, parse_object
-from lanewise.ml.clusters import assign_clusters
+from lanewise.ml.clusters import assign_clusters, centres
 from lanewise.ml.forest import NOX_FEATURES, NOX_LABEL, PREDICTION_COL, predict
 from lanewise.operators.dedup import first_per_key, newest_per_key
 from lanewise.operators.feeds import (
@@ -56,7 +59,7 @@ from lanewise.schemas import (
     WINDOW_POLLUTANTS,
     ddl,
 )
-from lanewise.session import path_exists, use_utc, work_dir
+from lanewise.session import path_exists, stable_dir, use_utc, work_dir
 from lanewise.sources.tables import read_table, table_glob
 from lanewise.sources.topics import Broker, batch_of_offset, read_recorded, read_topic
 from lanewise.streaming import monitors
@@ -87,10 +90,16 @@ def published(spark: SparkSession, out: Broker, topic: str, fields, keys=_KEY) -
 
 
 class _Run:
-    """Folders of one job run: checkpoint, published results, sink tables."""
+    """Folders of a job: checkpoint, published results, sink tables.
+
+    With ``data_dir`` they are the same for every run over that data, or those in
+    ``folder``: a later run goes on where the last one stopped.  Otherwise they are new.
+    """
 
-    def __init__(self, spark: SparkSession, name: str):
-        self.dir = work_dir(spark, name)
+    def __init__(self, spark: SparkSession, name: str, data_dir: str | None = None, folder: str | None = None):
+        if data_dir and not folder:
+            folder = stable_dir(spark, f"{name}-{hashlib.md5(data_dir.rstrip('/').encode()).hexdigest()[:12]}")
+        self.dir = folder or work_dir(spark, name)
         self.checkpoint = f"{self.dir}/checkpoint"
         self.out = Broker.folder(f"{self.dir}/results")
 
@@ -101,10 +110,15 @@ class _Run:
 # ------------------------------------------------------------ running monitors
 
 
-def running_lane_pollution(spark: SparkSession, data_dir: str, console: bool = False) -> DataFrame:
-    """Running mean pollution per lane and 50-second window; the final published snapshot."""
+def running_lane_pollution(
+    spark: SparkSession, data_dir: str, console: bool = False, folder: str | None = None
+) -> DataFrame:
+    """Running mean pollution per lane and 50-second window; the final published snapshot.
+
+    ``folder`` keeps the checkpoint and the published results between runs.
+    """
     use_utc(spark)
-    run = _Run(spark, "running-lane-pollution")
+    run = _Run(spark, "running-lane-pollution", data_dir, folder)
     raw = read_topic(spark, recorded_feed(data_dir), EMISSION_TOPIC, "earliest")
     run_to_end(monitors.start_running_pollution(raw, run.out, run.checkpoint, console=console))
     return published(spark, run.out, POLLUTION_TOPIC, POLLUTION_RESULT_FIELDS)
@@ -113,7 +127,7 @@ def running_lane_pollution(spark: SparkSession, data_dir: str, console: bool = F
 def running_lane_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running distinct-vehicle estimate per lane and 50-second window; the final snapshot."""
     use_utc(spark)
-    run = _Run(spark, "running-lane-traffic")
+    run = _Run(spark, "running-lane-traffic", data_dir)
     raw = read_topic(spark, recorded_feed(data_dir), POSITION_TOPIC, "earliest")
     run_to_end(monitors.start_running_traffic(raw, run.out, run.checkpoint))
     return published(spark, run.out, TRAFFIC_TOPIC, TRAFFIC_RESULT_FIELDS)
@@ -126,7 +140,7 @@ def running_lane_traffic_sliding(spark: SparkSession, data_dir: str) -> DataFram
     is kept per window and lane, as with tumbling windows.
     """
     use_utc(spark)
-    run = _Run(spark, "running-lane-traffic-sliding")
+    run = _Run(spark, "running-lane-traffic-sliding", data_dir)
     raw = read_topic(spark, recorded_feed(data_dir), POSITION_TOPIC, "earliest")
     run_to_end(monitors.start_running_traffic(raw, run.out, run.checkpoint, spec=SLIDING_2M_30S))
     return published(spark, run.out, TRAFFIC_TOPIC, TRAFFIC_RESULT_FIELDS)
@@ -173,8 +187,13 @@ def processing_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = recorded_feed(data_dir)
     means = monitors.pollution_means(read_topic(spark, feed, EMISSION_TOPIC, "earliest"), clock="processing")
     counts = monitors.traffic_estimates(read_topic(spark, feed, POSITION_TOPIC, "earliest"), clock="processing")
-    run_to_end(monitors.start_publishing(means, run.out, POLLUTION_TOPIC, run.checkpoint + "-pollution"))
-    run_to_end(monitors.start_publishing(counts, run.out, TRAFFIC_TOPIC, run.checkpoint + "-traffic"))
+    # Both run at once, so that their wall-clock windows line up.
+    started = [
+        monitors.start_publishing(means, run.out, POLLUTION_TOPIC, run.checkpoint + "-pollution"),
+        monitors.start_publishing(counts, run.out, TRAFFIC_TOPIC, run.checkpoint + "-traffic"),
+    ]
+    for query in started:
+        run_to_end(query)
     p = published(spark, run.out, POLLUTION_TOPIC, POLLUTION_RESULT_FIELDS)
     t = published(spark, run.out, TRAFFIC_TOPIC, TRAFFIC_RESULT_FIELDS)
     return p.join(t, [p["Date"].eqNullSafe(t["Date"]), p["LaneId"].eqNullSafe(t["LaneId"])], "full").select(
@@ -309,7 +328,8 @@ def vehicles_near_stream(
     vehicle_type: str = VEHICLE_TYPE,
 ) -> DataFrame:
     """The radius search over the live position feed: each vehicle's earliest qualifying record."""
-    run = _Run(spark, "vehicles-near-stream")
+    search = hashlib.md5(repr((lat, lon, km, start_time, end_time, vehicle_type)).encode()).hexdigest()[:12]
+    run = _Run(spark, f"vehicles-near-stream-{search}", data_dir)
     raw = read_topic(spark, recorded_feed(data_dir), POSITION_TOPIC, "earliest")
     rows = qualifying_positions(decode_positions(raw), lat, lon, km, start_time, end_time, vehicle_type)
     best = first_per_key(rows.select(*_NEAR_COLS), "vehicle_id", ["timestep_time", "partition", "offset"])
@@ -371,8 +391,9 @@ def archive_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_csv(spark: SparkSession, src: str, dst: str, schema: str) -> str:
-    """Copy what a streamed CSV folder has committed into one export folder, written by parallel tasks."""
-    spark.read.schema(schema).csv(src).write.mode("overwrite").option("header", False).csv(dst)
+    """Copy what a streamed CSV folder has committed into one new export folder, written by parallel tasks."""
+    _read_csv(spark, src, schema).write.option("header", False).csv(dst)
+    print(f"merged export of {src}: {dst}")
     return dst
 
 
@@ -382,46 +403,44 @@ def _read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).csv(path)
 
 
-def score_position_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Cluster every position message with the saved clustering model, appended as CSV."""
-    run = _Run(spark, "score-position-feed")
-    models.train_clusters(spark, data_dir, save_to=models.cluster_model_path(spark))
-    cents = models.load_cluster_centres(spark)
-    out = out or run.path("clusters-csv")
-    raw = read_topic(spark, recorded_feed(data_dir), POSITION_TOPIC, "earliest")
-    scored = assign_clusters(decode_positions(raw), cents, ["vehicle_x", "vehicle_y"])
+def _scored(spark: SparkSession, scored: DataFrame, out: str, schema: str) -> DataFrame:
+    """Append scored rows to a CSV folder that also holds the checkpoint, export it, and return all of it."""
     writer = scored.writeStream.format("csv").option("header", False).option("path", out).outputMode("append")
-    run_to_end(start(writer, run.checkpoint))
-    schema = "vehicle_x double, vehicle_y double, congestion_cluster int"
-    if path_exists(spark, out):
-        export_csv(spark, out, out + "-export", schema)
+    run_to_end(start(writer, f"{out}/_checkpoint"))
+    export_csv(spark, out, work_dir(spark, "scored-export"), schema)
     return _read_csv(spark, out, schema)
 
 
+def score_position_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Cluster every position message with the saved clustering model, appended as CSV.
+
+    A later run into the same folder adds the messages that came since.
+    """
+    out = out or _Run(spark, "score-position-feed", data_dir).path("clusters-csv")
+    raw = read_topic(spark, recorded_feed(data_dir), POSITION_TOPIC, "earliest")
+    scored = assign_clusters(decode_positions(raw), centres(models.cluster_model(spark, data_dir)), ["vehicle_x", "vehicle_y"])
+    return _scored(spark, scored, out, "vehicle_x double, vehicle_y double, congestion_cluster int")
+
+
 SCORED_EMISSION_SCHEMA = "vehicle_fuel double, vehicle_speed double, vehicle_noise double, vehicle_NOx double, prediction double"
 
 
 def score_emission_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Predict NOx for every emission message with the saved forest, appended as CSV."""
-    run = _Run(spark, "score-emission-feed")
-    models.train_forest(spark, data_dir, save_to=models.forest_model_path(spark))
-    forest = models.load_forest(spark)
-    out = out or run.path("nox-csv")
+    """Predict NOx for every emission message with the saved forest, appended as CSV.
+
+    A later run into the same folder adds the messages that came since.
+    """
+    out = out or _Run(spark, "score-emission-feed", data_dir).path("nox-csv")
     raw = read_topic(spark, recorded_feed(data_dir), EMISSION_TOPIC, "earliest")
-    scored = predict(forest, decode_emissions(raw))
-    writer = scored.writeStream.format("csv").option("header", False).option("path", out).outputMode("append")
-    run_to_end(start(writer, run.checkpoint))
-    if path_exists(spark, out):
-        export_csv(spark, out, out + "-export", SCORED_EMISSION_SCHEMA)
-    return _read_csv(spark, out, SCORED_EMISSION_SCHEMA)
+    scored = predict(models.nox_model(spark, data_dir), decode_emissions(raw))
+    return _scored(spark, scored, out, SCORED_EMISSION_SCHEMA)
 
 
 def nox_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute NOx error of the saved forest per 50-second window of the live feed."""
     use_utc(spark)
     run = _Run(spark, "nox-error-windows")
-    models.train_forest(spark, data_dir, save_to=models.forest_model_path(spark))
-    forest = models.load_forest(spark)
+    forest = models.nox_model(spark, data_dir)
     raw = read_topic(spark, recorded_feed(data_dir), EMISSION_TOPIC, "earliest")
     decoded = decode_emissions(raw).filter(F.col(NOX_LABEL).isNotNull() & F.col("timestep_time").isNotNull())
     scored = forest.transform(decoded.select("timestep_time", *NOX_FEATURES, NOX_LABEL).dropna(subset=NOX_FEATURES))

@@ -9,15 +9,17 @@ number and null otherwise; text attributes are kept as they are.  Empty
 timesteps give no row.  A document that is not well-formed XML gives no row
 at all and is listed by :func:`rejected_documents`.
 
-Parsing is Spark's built-in ``from_xml`` with a declared schema, run per
-document inside the executors; documents are independent, so the work
-spreads over however many documents there are.  Attribute names match as
-Spark's ``spark.sql.caseSensitive`` setting says; enable it to tell ``CO``
-from ``co``.
+A strict XML parser reads each document inside the executors: first to see that it
+is well-formed to its end, then for its vehicles, which leave in blocks, so memory
+holds one document and one block.  Names and text are taken exactly as written.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from xml.parsers import expat
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,10 +52,7 @@ VEHICLE_ATTRIBUTES = [
 # A decimal number: optional sign, digits with an optional point, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-_VEHICLE = ", ".join(f"`_{a}` string" for a, _ in VEHICLE_ATTRIBUTES)
-DOCUMENT_SCHEMA = (
-    f"timestep array<struct<`_time` string, vehicle array<struct<{_VEHICLE}>>>>, `_corrupt_record` string"
-)
+BLOCK_CHARS = 1_000_000
 
 FLAT_COLUMNS = ["file_name", "kind", "timestep_time"] + [f"vehicle_{a}" for a, _ in VEHICLE_ATTRIBUTES]
 
@@ -62,42 +61,72 @@ def _number(text: Column) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), text.cast("double"))
 
 
-def parse_documents(docs: DataFrame, xml_col: str = "xml") -> DataFrame:
-    """The input with a ``doc`` struct parsed from ``xml_col`` and a ``well_formed`` flag.
+def _is_well_formed(documents: pa.Array) -> pa.Array:
+    def check(xml: str | None) -> bool:
+        try:
+            expat.ParserCreate().Parse(xml or "", True)
+        except expat.ExpatError:
+            return False
+        return True
 
-    ``doc._corrupt_record`` is set (or ``doc`` is null) when the text is not
-    well-formed; the flag says the same as its own column, so a check of
-    the flag need not read the parsed documents.
-    """
-    parsed = F.from_xml(F.col(xml_col), DOCUMENT_SCHEMA, {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false"})
-    doc = docs.withColumn("doc", parsed)
-    return doc.withColumn("well_formed", F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull())
+    return pa.array([check(xml) for xml in documents.to_pylist()], pa.bool_())
 
 
-def flatten_parsed(parsed: DataFrame, keep=("file_name", "kind")) -> DataFrame:
-    """One row per vehicle element of every well-formed document of :func:`parse_documents`."""
-    steps = parsed.filter(F.col("well_formed")).select(*keep, F.explode("doc.timestep").alias("t"))
-    vehicles = steps.select(*keep, F.col("t._time").alias("time"), F.explode("t.vehicle").alias("v"))
-    out = [F.col(k) for k in keep] + [_number(F.col("time")).alias("timestep_time")]
-    for a, t in VEHICLE_ATTRIBUTES:
-        raw = F.col(f"v._{a}")
-        out.append((raw if t == "string" else _number(raw)).alias(f"vehicle_{a}"))
-    return vehicles.select(*out)
+_is_well_formed.__annotations__ = {"documents": pa.Array, "return": pa.Array}
+
+
+def well_formed(xml_col: str = "xml") -> Column:
+    """Whether a document is well-formed XML from its first character to its last; false for null."""
+    return F.arrow_udf(_is_well_formed, "boolean")(xml_col)
 
 
-def rejected_parsed(parsed: DataFrame, keep=("file_name", "kind")) -> DataFrame:
-    """Documents of :func:`parse_documents` that are not well-formed, with reason ``not_well_formed``."""
-    return parsed.filter(~F.col("well_formed")).select(*keep, F.lit("not_well_formed").alias("reason"))
+def vehicles(xml: str) -> Iterator[list[tuple]]:
+    """The time and attributes of every vehicle element inside a timestep, in blocks."""
+    times, found = [], []
+
+    def opened(name: str, attributes: dict) -> None:
+        if name == "timestep":
+            times.append(attributes.get("time"))
+        elif name == "vehicle" and times:
+            found.append((times[-1], *(attributes.get(a) for a, _ in VEHICLE_ATTRIBUTES)))
+
+    def closed(name: str) -> None:
+        if name == "timestep":
+            times.pop()
+
+    parser = expat.ParserCreate()
+    parser.StartElementHandler, parser.EndElementHandler = opened, closed
+    for at in range(0, len(xml), BLOCK_CHARS):
+        parser.Parse(xml[at : at + BLOCK_CHARS], False)
+        if found:
+            yield found.copy()
+            found.clear()
 
 
 def flatten(docs: DataFrame, keep=("file_name", "kind"), xml_col: str = "xml") -> DataFrame:
     """One row per vehicle element of every well-formed document."""
-    return flatten_parsed(parse_documents(docs, xml_col), keep)
+    texts = ["time", *(a for a, _ in VEHICLE_ATTRIBUTES)]
+    fields = [f"k{i} {docs.schema[k].dataType.simpleString()}" for i, k in enumerate(keep)] + [f"v{i} string" for i in range(len(texts))]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                *kept, xml = (column[row] for column in batch.columns)
+                for block in vehicles(xml.as_py()):
+                    columns = [pa.repeat(k, len(block)) for k in kept] + [pa.array(c, pa.string()) for c in zip(*block)]
+                    yield pa.record_batch(columns, [f.split()[0] for f in fields])
+
+    rows = docs.filter(well_formed(xml_col)).select(*keep, xml_col).mapInArrow(run, ", ".join(fields))
+    out = [F.col(f"k{i}").alias(k) for i, k in enumerate(keep)] + [_number(F.col("v0")).alias("timestep_time")]
+    for i, (a, t) in enumerate(VEHICLE_ATTRIBUTES, 1):
+        raw = F.col(f"v{i}")
+        out.append((raw if t == "string" else _number(raw)).alias(f"vehicle_{a}"))
+    return rows.select(*out)
 
 
 def rejected_documents(docs: DataFrame, keep=("file_name", "kind"), xml_col: str = "xml") -> DataFrame:
     """Documents that are not well-formed XML, with reason ``not_well_formed``."""
-    return rejected_parsed(parse_documents(docs, xml_col), keep)
+    return docs.filter(~well_formed(xml_col)).select(*keep, F.lit("not_well_formed").alias("reason"))
 
 
 def trace_xml_records(spark: SparkSession, data_dir: str, kind: str | None = None) -> DataFrame:

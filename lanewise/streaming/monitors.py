@@ -90,16 +90,23 @@ def closed_traffic_counts(raw: DataFrame, lateness: str = LATENESS, spec: Window
 
 def as_messages(df: DataFrame, topic: str, keyed: bool = True) -> DataFrame:
     """Result rows as JSON messages; the key is the window label and lane when ``keyed``."""
-    key = F.concat_ws("|", F.col("Date"), F.coalesce(F.col("LaneId"), F.lit(""))) if keyed else F.lit(None)
+    # A null lane has a key of its own, apart from that of an empty name.
+    lane = F.coalesce(F.concat(F.lit("v:"), F.col("LaneId")), F.lit("n"))
+    key = F.concat_ws("|", F.col("Date"), lane) if keyed else F.lit(None)
     return df.select(F.lit(topic).alias("topic"), key.cast("string").alias("key"), encode_row(df.columns).alias("value"))
 
 
-def publisher(out: Broker, topic: str, keyed: bool = True, extra: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function publishing each batch's rows to ``topic``."""
+def publisher(out: Broker, topic: str, keyed: bool = True, extra: Callable[[DataFrame], DataFrame] | None = None, console: bool = False):
+    """A ``foreachBatch`` function publishing each batch's rows to ``topic``, and printing them with ``console``."""
 
     def _publish(df: DataFrame, batch_id: int) -> None:
         rows = extra(df) if extra else df
+        if console:
+            rows = rows.persist()  # printed and published from one run of the batch
+            rows.show(truncate=False)
         publish(as_messages(rows, topic, keyed), out, batch_id)
+        if console:
+            rows.unpersist()
 
     return _publish
 
@@ -123,11 +130,7 @@ def start_publishing(
     console: bool = False,
 ) -> StreamingQuery:
     """Publish a monitor's result rows on every trigger (``update``: revised rows only)."""
-    if console:
-        results.writeStream.outputMode(mode).format("console").option("truncate", False).option(
-            "checkpointLocation", checkpoint + "-console"
-        ).trigger(**(trigger or {"availableNow": True})).start()
-    writer = results.writeStream.outputMode(mode).foreachBatch(publisher(out, topic, keyed, extra))
+    writer = results.writeStream.outputMode(mode).foreachBatch(publisher(out, topic, keyed, extra, console))
     return start(writer, checkpoint, trigger)
 
 

@@ -117,9 +117,8 @@ def test_train_models_meets_acceptance(spark, small_dir):
     out = {(r["model"], r["metric"]): r["value"] for r in models.train_models(spark, small_dir).collect()}
     assert 0.3 <= out[("clusters", "silhouette")] <= 1.0
     assert out[("nox", "mae")] >= 0
-    loaded = models.load_cluster_centres(spark)
-    assert len(loaded) == 4
-    assert models.load_forest(spark) is not None
+    assert len(centres(models.saved_model(spark, small_dir, models.CLUSTER_MODEL))) == 4
+    assert models.saved_model(spark, small_dir, models.FOREST_MODEL) is not None
 
 
 def test_training_row_cap(spark, small_dir):

@@ -111,10 +111,10 @@ def test_late_records_match_a_sequential_scan(spark):
 
 def test_stream_scoring_equals_batch_scoring(spark, small_dir):
     scored = streams.score_position_feed(spark, small_dir)
-    cents = models.load_cluster_centres(spark)
-    from lanewise.ml.clusters import assign_clusters
+    from lanewise.ml.clusters import assign_clusters, centres
     from lanewise.plans.feeds import decode_position_feed
 
+    cents = centres(models.cluster_model(spark, small_dir))
     batch = assign_clusters(decode_position_feed(spark, small_dir), cents, ["vehicle_x", "vehicle_y"])
     assert_same_rows(scored.collect(), batch.collect())
 
@@ -192,3 +192,32 @@ def test_latest_subscription_reads_new_partitions_from_their_start(spark, tmp_pa
     run_to_end(start(writer, str(tmp_path / "checkpoint")))
     got = sorted((r["partition"], r["offset"]) for r in spark.read.parquet(out).collect())
     assert got == [(0, 3), (0, 4), (1, 0), (1, 1)]
+
+
+def test_later_runs_take_only_new_records_and_lose_none(spark, small_dir, medium_dir, tmp_path):
+    out = str(tmp_path / "scored")
+    models.cluster_model(spark, small_dir)
+    saved = spark.read.parquet(streams.stable_dir(spark, models.SAVED)).filter(F.col("data") == small_dir)
+    before = saved.count()
+    first = streams.score_position_feed(spark, small_dir, out).count()
+    assert first and streams.score_position_feed(spark, small_dir, out).count() == first
+    more = streams.score_position_feed(spark, medium_dir, out).count() - first
+    assert more == streams.score_position_feed(spark, medium_dir).count() > 0
+    assert saved.count() == before
+
+    # The feed arrives in two parts; the second run goes on from the first.
+    parts = spark.read.parquet(f"{medium_dir}/feed_messages.parquet")
+    feed, job = str(tmp_path / "feed"), str(tmp_path / "job")
+    for piece in streams.in_parts(parts, 2):
+        piece.write.mode("append").parquet(f"{feed}/feed_messages.parquet")
+        got = streams.running_lane_pollution(spark, feed, folder=job).collect()
+    assert_same_rows(got, streams.running_lane_pollution(spark, medium_dir).collect())
+
+
+def test_radius_search_over_the_feed_finds_vehicles(spark):
+    from tests.conftest import data_dir, duck_for
+
+    folder = data_dir("sf0.1")
+    want = duck_for(folder).sql(streams.VEHICLES_NEAR_STREAM_SQL).fetchall()
+    assert want
+    assert_same_rows(streams.vehicles_near_stream(spark, folder).collect(), want)

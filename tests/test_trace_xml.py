@@ -95,3 +95,22 @@ def test_report_from_xml_matches_element_tree(spark, medium_dir):
             assert abs(got[lane].mean - statistics.fmean(vals)) < 1e-9
         if len(vals) > 1:
             assert abs(got[lane].stddev - statistics.stdev(vals)) < 1e-9
+
+
+@pytest.mark.parametrize("sensitive", ["true", "false"])
+def test_names_and_text_are_exact_and_junk_is_rejected(spark, sensitive):
+    # Made-up documents for the test: attributes in other case, outer spaces, and text after the root.
+    step = '<fcd-export><timestep time="1"><vehicle id="a" co="9.0" CO="1.0" type="truck "/><vehicle co="9.0" lane=" l "/></timestep></fcd-export>'
+    docs = spark.createDataFrame(
+        [("good", "fcd", step + "\n<!-- end -->"), ("open", "fcd", step + "<junk"), ("twice", "fcd", step + step)],
+        "file_name string, kind string, xml string",
+    )
+    from lanewise.sources.trace_xml import flatten, rejected_documents
+
+    spark.conf.set("spark.sql.caseSensitive", sensitive)
+    try:
+        rows = [(r.file_name, r.vehicle_CO, r.vehicle_type, r.vehicle_lane) for r in flatten(docs).collect()]
+        assert rows == [("good", 1.0, "truck ", None), ("good", None, None, " l ")]
+        assert {r.file_name for r in rejected_documents(docs).collect()} == {"open", "twice"}
+    finally:
+        spark.conf.unset("spark.sql.caseSensitive")
