@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +32,6 @@ from lanewise.operators.feeds import (
     value_text,
     with_row_id,
 )
-from lanewise.operators.lateness import late_records
 from lanewise.operators.windows import SLIDING_2M_30S, TUMBLING_50S
 from lanewise.plans import models
 from lanewise.plans.feeds import DECODE_EMISSION_FEED_SQL, DECODE_POSITION_FEED_SQL, DECODE_RESULT_FEED_SQL
@@ -287,27 +285,24 @@ def running_snapshot_messages(spark: SparkSession, data_dir: str, parts: int = 3
     return decode_frame(msgs, ["snapshot"], value_text(), POLLUTION_RESULT_FIELDS)
 
 
-def late_record_drop(spark: SparkSession, data_dir: str, lateness_seconds: int = 20) -> DataFrame:
-    """Feed records the closed-window monitors drop as late, with a printed count per topic.
+def late_record_drop(spark: SparkSession, data_dir: str, parts: int = 3) -> DataFrame:
+    """How many rows the closed-window monitors drop as late, by topic and part of the feed.
 
-    Kept records are those the monitors aggregate (a lane, and for positions
-    an id); each partition is read in offset order.
+    The feed arrives in ``parts`` consecutive pieces.  The counts are Spark's own, taken
+    after records of one lane and window are first summed within a task.
     """
     use_utc(spark)
-    msgs = read_table(spark, data_dir, "feed_messages")
-    em = decode_emissions(msgs.filter(F.col("topic") == EMISSION_TOPIC), keep=["topic", "partition", "offset", "timestamp"])
-    po = decode_positions(msgs.filter(F.col("topic") == POSITION_TOPIC), keep=["topic", "partition", "offset", "timestamp"])
-    kept = em.filter(F.col("vehicle_lane").isNotNull()).select("topic", "partition", "offset", "timestamp").unionByName(
-        po.filter(F.col("vehicle_lane").isNotNull() & F.col("vehicle_id").isNotNull()).select(
-            "topic", "partition", "offset", "timestamp"
-        )
-    )
-    # Persisted so that the printed counts and the returned rows share one
-    # scan of the feed in offset order.
-    dropped = late_records(kept, lateness_seconds).persist(StorageLevel.MEMORY_AND_DISK)
-    for row in dropped.groupBy("topic").count().collect():
-        print(f"{row['topic']}: {row['count']} records dropped as later than {lateness_seconds} s")
-    return dropped
+    counts = []
+    for topic, begin in ((EMISSION_TOPIC, monitors.start_closed_pollution), (POSITION_TOPIC, monitors.start_closed_traffic)):
+        run = _Run(spark, "late-records")
+        feed = Broker.folder(run.path("feed"))
+        for part, piece in enumerate(in_parts(topic_records(spark, data_dir, topic), parts)):
+            deliver(piece, feed, topic)
+            query = run_to_end(begin(read_topic(spark, feed, topic, "earliest"), run.out, run.checkpoint))
+            dropped = sum(s.numRowsDroppedByWatermark for p in query.recentProgress for s in p.stateOperators)
+            print(f"{topic}, part {part}: {dropped} rows dropped as late")
+            counts.append((topic, part, dropped))
+    return spark.createDataFrame(counts, "topic string, part int, dropped bigint")
 
 
 # ------------------------------------------------------------ radius search

@@ -3,12 +3,10 @@ double nothing, replays leave tables unchanged, estimates stay in bounds."""
 
 from __future__ import annotations
 
-import collections
 import datetime as dt
 
 from pyspark.sql import functions as F
 
-from lanewise.operators.lateness import late_records
 from lanewise.plans import models, streams, windows
 from lanewise.schemas import MESSAGE_SCHEMA
 from lanewise.sources.topics import Broker, read_topic
@@ -89,24 +87,15 @@ def test_archive_matches_reference_and_replay_changes_nothing(spark, medium_dir,
     assert_same_rows(before, got.collect())
 
 
-def test_late_records_match_a_sequential_scan(spark):
-    # Made-up arrivals: two partitions, offsets in arrival order.
+def test_late_records_are_counted_once_their_window_has_closed(spark, tmp_path):
+    # Made-up feed: the last part holds two records of long closed windows.
     base = dt.datetime(2024, 5, 6, 6, 0, 0)
-    rows = []
-    for part, secs in [(0, [0, 130, 100, 260, 239, 245, 10]), (1, [50, 20, 300, 281, 279])]:
-        for off, s in enumerate(secs):
-            rows.append(("trace-fcd", part, off, base + dt.timedelta(seconds=s)))
-    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp")
-    got = {(r["partition"], r["offset"]) for r in late_records(df, 20, block=2).collect()}
-    want = set()
-    latest = collections.defaultdict(lambda: None)
-    for topic, part, off, ts in rows:
-        seen = latest[part]
-        end = base + dt.timedelta(seconds=((ts - base).seconds // 120 + 1) * 120)
-        if seen is not None and end <= seen - dt.timedelta(seconds=20):
-            want.add((part, off))
-        latest[part] = ts if seen is None else max(seen, ts)
-    assert got == want and want
+    value = b'{"vehicle_id": "a", "vehicle_lane": "l", "vehicle_CO": 1.0}'
+    rows = [(None, value, topic, 0, i, base + dt.timedelta(seconds=s), 0)
+            for topic in ("trace-emission", "trace-fcd") for i, s in enumerate([0, 1000, 2000, 2010, 5, 300])]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(str(tmp_path / "feed_messages.parquet"))
+    got = {(r["topic"], r["part"]): r["dropped"] for r in streams.late_record_drop(spark, str(tmp_path)).collect()}
+    assert got == {(t, p): 2 * (p == 2) for t in ("trace-emission", "trace-fcd") for p in range(3)}
 
 
 def test_stream_scoring_equals_batch_scoring(spark, small_dir):
