@@ -17,8 +17,10 @@ A null or empty text is one end id.  Rows may repeat; each row is packed.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -42,27 +44,42 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+#: Letters, then punctuation: the tokenizer changes neither and parts them here.
+_PLAIN = re.compile(r"([a-z]+)([.,:;!?]*)")
+
+
 def encode_words(encoder: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The words' ids in one array, and how many each word has.
 
-    One call encodes all words, joined by a special token that then parts their ids.
+    Plain words go straight to the tokenizer's model, which skips its costly normalising and splitting.
     """
-    for mark, token in encoder.get_added_tokens_decoder().items():
-        found = np.array(encoder.encode(token.content.join(words), add_special_tokens=False).ids, np.int64)
-        ends = np.flatnonzero(found == mark)
-        if len(ends) == len(words) - 1:  # else a word holds that very token
-            return found[found != mark], np.diff(ends, prepend=-1, append=len(found)) - 1
-    each = [encoder.encode(w, add_special_tokens=False).ids for w in words]
-    return np.array([i for x in each for i in x], np.int64), np.array([len(x) for x in each])
+    tokenize = encoder.model.tokenize
+    plain = [_PLAIN.fullmatch(w) for w in words]
+    rest = encoder.encode_batch_fast([w for w, m in zip(words, plain) if not m], add_special_tokens=False)
+    others = iter(rest)
+    ids = [[t.id for part in m.groups() if part for t in tokenize(part)] if m else next(others).ids for m in plain]
+    return np.fromiter(chain.from_iterable(ids), np.int64), np.fromiter(map(len, ids), np.int64, len(ids))
+
+
+def check_tokenizer(tokenizer: bytes) -> None:
+    """Refuse a tokenizer that does not take words one by one, in lower case, with letters and punctuation apart."""
+    encoder = Tokenizer.from_str(tokenizer.decode())
+    sample = "Packing WORDS, one; by one...\nsaves\ttime!? "
+    ids, _ = encode_words(encoder, sample.lower().split())
+    if encoder.encode(sample, add_special_tokens=False).ids != ids.tolist():
+        raise ValueError("the tokenizer must lower-case, drop white space, and part letters from punctuation")
 
 
 def token_pieces(tokenizer: bytes, length: int = LENGTH, text: str | Column = "text") -> Column:
     """Each text's pieces of at most ``length`` ids: place, first id, count, and CRC-32 of the ids.
 
-    The tokenizer drops white space and never joins across it, so each distinct word is encoded once.
+    The tokenizer lower-cases, drops white space and never joins across it, so each distinct lower-case word is
+    encoded once.
     """
+    check_tokenizer(tokenizer)
 
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         encoder = per_worker("tokenizer", str(zlib.crc32(tokenizer)), lambda: Tokenizer.from_str(tokenizer.decode()))
         table, ids = per_worker("token ids", str(zlib.crc32(tokenizer)), lambda: [WordTable(), Ragged("<u4")])
         for column in columns:
@@ -70,7 +87,7 @@ def token_pieces(tokenizer: bytes, length: int = LENGTH, text: str | Column = "t
             for texts in chunks(column.to_pylist()):
                 if table.full():
                     table, ids = WordTable(), Ragged("<u4")
-                numbers = [table.numbers(t.split()) for t in texts]
+                numbers = [table.numbers(t.lower().split()) for t in texts]
                 new = [w.decode("utf-8", "replace") for w in table.take_new()]
                 for a in range(0, len(new), 10_000):
                     ids.extend(*encode_words(encoder, new[a : a + 10_000]))

@@ -171,3 +171,16 @@ def test_capture_derivatives(spark):
     _, headers, rest = warc.headers(first)
     assert dict(headers)["WARC-Source-Payload-Digest"] == warc.digest(page) and rest == b"One two\ngo\r\n\r\n"
     assert warc.headers(second)[0] == b"WARC/1.1"
+
+
+def test_words_encode_as_the_tokenizer_encodes_the_whole_text():
+    with open(packing.tokenizer_path(), "rb") as file:
+        data = file.read()
+    packing.check_tokenizer(data)
+    encoder = packing.Tokenizer.from_str(data.decode())
+    text = "Plain words, then: it's 3.5% of A-B!? été ÉTÉ 東京 x y don't... <|endoftext|> ?! 'tis K"
+    words = [w.decode() for w in text.encode().lower().split()]
+    ids, sizes = packing.encode_words(encoder, words)
+    assert ids.tolist() == encoder.encode(text, add_special_tokens=False).ids
+    assert sizes.tolist() == [len(encoder.encode(w, add_special_tokens=False).ids) for w in words]
+    assert [x.tolist() for x in packing.encode_words(encoder, [])] == [[], []]
