@@ -102,18 +102,19 @@ def lane_energy_sum(df: DataFrame, spec: WindowSpec = TUMBLING_2M) -> DataFrame:
     return _labelled(agg, ["LaneFuel", "LaneElectricity", "records"])
 
 
-def distinct_vehicles(method: str = "sketch", column: str = "vehicle_id") -> Column:
+def distinct_vehicles(method: str = "sketch", column: str = "vehicle_id", streaming: bool = False) -> Column:
     """Distinct non-null ids of a group, exactly or estimated (0 when all are null).
 
     * ``exact``: exact count; in batch Spark de-duplicates (group, id) pairs
-      map-side first, so a busy lane is spread over its vehicles.
+      map-side first, so a busy lane is spread over its vehicles.  A stream
+      (``streaming``) keeps each group's ids as a set in its state.
     * ``hllpp``: HyperLogLog++ with relative standard deviation 0.008.
     * ``sketch``: a DataSketches HLL sketch of the same precision; its state
       grows with the group's distinct ids instead of starting at full size.
     """
     c = F.col(column)
     if method == "exact":
-        return F.count_distinct(c)
+        return F.size(F.collect_set(c)) if streaming else F.count_distinct(c)
     if method == "hllpp":
         return F.approx_count_distinct(c, APPROX_RSD)
     if method == "sketch":
@@ -123,7 +124,7 @@ def distinct_vehicles(method: str = "sketch", column: str = "vehicle_id") -> Col
 
 def lane_distinct_vehicles(df: DataFrame, spec: WindowSpec = TUMBLING_50S, method: str = "sketch") -> DataFrame:
     """Distinct vehicles per lane and window, named ``VehicleCount``."""
-    agg = by_lane_window(df, spec).agg(distinct_vehicles(method).cast("long").alias("VehicleCount"))
+    agg = by_lane_window(df, spec).agg(distinct_vehicles(method, streaming=df.isStreaming).cast("long").alias("VehicleCount"))
     return _labelled(agg, ["VehicleCount"])
 
 

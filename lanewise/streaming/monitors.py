@@ -70,10 +70,12 @@ def pollution_means(raw: DataFrame, spec: WindowSpec = TUMBLING_50S, clock: str
     return lane_pollution_avg(rows, spec)
 
 
-def traffic_estimates(raw: DataFrame, spec: WindowSpec = TUMBLING_50S, clock: str = "simulation", lateness=None):
-    """Estimated distinct vehicles per lane and window of raw position-feed records."""
+def traffic_estimates(
+    raw: DataFrame, spec: WindowSpec = TUMBLING_50S, clock: str = "simulation", lateness=None, method: str = "sketch"
+):
+    """Distinct vehicles per lane and window of raw position-feed records, estimated or ``exact``."""
     rows = on_clock(decode_positions(raw), ["vehicle_lane", "vehicle_id"], clock, lateness)
-    return lane_distinct_vehicles(rows, spec, method="sketch")
+    return lane_distinct_vehicles(rows, spec, method)
 
 
 def closed_pollution_sums(raw: DataFrame, lateness: str = LATENESS, spec: WindowSpec = TUMBLING_2M):

@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from lanewise.plans import models, streams, windows
 from lanewise.schemas import MESSAGE_SCHEMA
-from lanewise.sources.topics import Broker, read_topic
+from lanewise.sources.topics import Broker, kafka_source_options, read_topic
+from lanewise.streaming import monitors
 from lanewise.streaming.runs import KeyedLog, run_to_end, start
 from tests.helpers import assert_same_rows
 
@@ -32,6 +34,26 @@ def test_running_traffic_estimate_within_bounds(spark, medium_dir, duck_medium):
         assert abs(got[(date, lane)] - n) <= max(2, 0.04 * n)
 
 
+def test_exact_traffic_counts_on_a_stream(spark, small_dir, duck_small, tmp_path):
+    raw = read_topic(spark, streams.recorded_feed(small_dir), streams.POSITION_TOPIC, "earliest")
+    out = Broker.folder(str(tmp_path / "results"))
+    counts = monitors.traffic_estimates(raw, method="exact")
+    run_to_end(monitors.start_publishing(counts, out, streams.TRAFFIC_TOPIC, str(tmp_path / "checkpoint")))
+    got = streams.published(spark, out, streams.TRAFFIC_TOPIC, streams.TRAFFIC_RESULT_FIELDS).collect()
+    sql = windows.sql_tumbling(50, streams.DECODE_POSITION_FEED_SQL)
+    want = duck_small.sql(f"SELECT Date, vehicle_lane, count(DISTINCT vehicle_id) FROM ({sql}) w GROUP BY ALL").fetchall()
+    assert got
+    assert_same_rows(got, want)
+
+
+def test_kafka_source_options():
+    broker = Broker.kafka("host:9092", maxOffsetsPerTrigger=1000)
+    assert kafka_source_options(broker, "lanes", "latest") == {
+        "kafka.bootstrap.servers": "host:9092", "maxOffsetsPerTrigger": 1000, "subscribe": "lanes", "startingOffsets": "latest"}
+    with pytest.raises(ValueError):
+        kafka_source_options(broker, "lanes", "newest")
+
+
 def test_sliding_traffic_estimate_within_bounds(spark, medium_dir, duck_medium):
     got = {
         (r["Date"], r["LaneId"]): r["VehicleCount"]
