@@ -177,6 +177,8 @@ def _across(percent: int):
             levels = level(size)
             for i in np.flatnonzero(outside):
                 others = members[component[members] != component[i]]
+                if not len(others):
+                    continue
                 same = marks[others] == marks[i]
                 good = promising(same.sum(1), np.full(len(others), size[i]), size[others], percent)
                 # A pair that meets in several bands is looked at in the first.

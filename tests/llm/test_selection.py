@@ -10,6 +10,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 from lanewise.llm import embedding_dedup, near_dedup, packing, quality_rules, toxicity, warc
@@ -74,6 +75,22 @@ def test_near_duplicates_equal_all_pairs(spark, width, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), expected[i]) for i in sets}
 
 
+def test_near_copies_in_the_bucket_of_a_foreign_text(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TILE", 2)
+    base = [f"w{i}" for i in range(400)]
+    copies = [" ".join([*base[:k], "new", *base[k + 1 :]]) for k in range(0, 400, 20)]
+
+    def digest(text: str) -> bytes:
+        return xxhash.xxh3_128_digest(near_dedup.shingles(text.encode(), 5).tobytes())
+
+    # Half of the text shares some bands with the copies; the smallest digest makes it the head of their buckets.
+    halves = (" ".join([*base[:200], f"end{k}"]) for k in range(100_000))
+    foreign = next(t for t in halves if digest(t) < min(map(digest, copies)))
+    docs = spark.createDataFrame(list(enumerate([*copies, foreign])), "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert found == {i: 0 for i in range(20)} | {20: 20}
+
+
 def test_one_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(80))
     rows = [(None, text, "a"), (7, text, "b"), (7, text, "c"), (9, text + " more", "d"), (None, None, "e"), (3, "other", "f"), (None, "lone", "g")]
