@@ -2,8 +2,11 @@
 
 Two codebooks, one per half of the vectors, span a grid of cells.  Each vector
 lies in one cell and visits the cells nearest to it, found in order of distance
-by walking both sorted lists of centres at once.  How many it visits comes from
-a sample: as many as it takes to find ``RECALL`` of the sample's links.
+by walking both sorted lists of centres at once.  How many it visits does not depend
+on how many links a sample happens to hold: as many as it takes to find ``RECALL`` of
+made-up neighbours that lie just at the threshold.  Then ``QUERIES`` vectors
+are compared with all others, and the number grows until ``RECALL`` of their links are found.
+The grid grows with the table, and a small table is a single cell.
 
 Members and visitors of a cell meet in tiles of bounded size, where a matrix
 product gives their cosines in double precision.  A tile sends one count per vector
@@ -30,10 +33,10 @@ from pyspark.sql import functions as F
 from lanewise.llm.components import connected_components
 from lanewise.llm.tables import saved
 
-CENTRES = 64
+MOST_CENTRES = 128
 SAMPLE = 8_000
+QUERIES = 1_000
 RECALL = 0.999
-MOST_CELLS = 64
 TILE = 2048
 
 
@@ -43,7 +46,7 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def fit_codebook(half: np.ndarray, centres: int = CENTRES, rounds: int = 12) -> np.ndarray:
+def fit_codebook(half: np.ndarray, centres: int, rounds: int = 12) -> np.ndarray:
     """K-means centres of one half of the sampled vectors."""
     out = half[np.random.default_rng(0).permutation(len(half))[:centres]].copy()
     for _ in range(rounds):
@@ -79,21 +82,48 @@ def cells(vectors: np.ndarray, books: list[np.ndarray], count: int) -> list[list
 
 
 def cells_needed(vectors: np.ndarray, books: list[np.ndarray], least: float) -> int:
-    """How many cells to visit so that ``RECALL`` of the links within the sample are found from either end."""
-    visited = cells(vectors, books, MOST_CELLS)
-    place = np.full((len(vectors), len(books[0]) * len(books[1])), MOST_CELLS, np.int16)
-    place[np.arange(len(vectors))[:, None], visited] = np.arange(len(visited[0]))
-    home = np.array([v[0] for v in visited])
-    ranks = np.zeros(MOST_CELLS + 1, np.int64)
-    for a in range(0, len(vectors), 1000):
-        x, y = np.nonzero(vectors[a : a + 1000] @ vectors.T >= least)
-        x += a
-        x, y = x[x < y], y[x < y]
-        ranks += np.bincount(np.minimum(place[x, home[y]], place[y, home[x]]), minlength=MOST_CELLS + 1)
-    if not ranks.sum():
-        return MOST_CELLS // 4
-    enough = int(np.searchsorted(np.cumsum(ranks), RECALL * ranks.sum())) + 1
-    return min(MOST_CELLS, max(4, 2 * enough))
+    """How many cells to visit so that ``RECALL`` of neighbours with a cosine of just ``least`` are found from either end.
+
+    Each vector gets one such neighbour, turned the way in which two other vectors differ.
+    """
+    rng, middle = np.random.default_rng(0), vectors.shape[1] // 2
+    way = vectors[rng.permutation(len(vectors))] - vectors[rng.permutation(len(vectors))] + 1e-6 * rng.standard_normal(vectors.shape)
+    way -= (way * vectors).sum(1, keepdims=True) * vectors
+    neighbours = least * vectors + np.sqrt(1 - least**2) * way / np.linalg.norm(way, axis=1, keepdims=True)
+    ranks = []
+    for a in range(0, len(vectors), 500):
+        x, y = (
+            (distances(v[:, :middle], books[0])[:, :, None] + distances(v[:, middle:], books[1])[:, None]).reshape(len(v), -1)
+            for v in (vectors[a : a + 500], neighbours[a : a + 500])
+        )
+        row = np.arange(len(x))
+        there, back = x[row, y.argmin(1)], y[row, x.argmin(1)]
+        ranks.append(np.minimum((x < there[:, None]).sum(1), (y < back[:, None]).sum(1)))
+    return int(np.quantile(np.concatenate(ranks), RECALL, method="higher")) + 1
+
+
+def marked(visited: np.ndarray, n_cells: int) -> np.ndarray:
+    """Whether each vector visits each cell."""
+    out = np.zeros((len(visited), n_cells), bool)
+    out[np.arange(len(visited))[:, None], visited] = True
+    return out
+
+
+def _links_found(ids: np.ndarray, queries: np.ndarray, visited: np.ndarray, n_cells: int, least: float):
+    """How many links the queries have with a task's vectors, and how many of them meet in a cell."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, links, found = marked(visited, n_cells), 0, 0
+        for batch in batches:
+            for a in range(0, batch.num_rows, 1000):
+                other_ids, data, others_visited = (c.to_pylist() for c in batch.slice(a, 1000).columns)
+                others, theirs = unit(np.frombuffer(b"".join(data), np.float32).reshape(len(data), -1)), np.array(others_visited)
+                near = (queries @ others.T >= least) & (ids[:, None] != np.array(other_ids))
+                links += int(near.sum())
+                found += int((near & (own[:, theirs[:, 0]] | marked(theirs, n_cells)[:, visited[:, 0]].T)).sum())
+        yield pa.record_batch([pa.array([links]), pa.array([found])], ["links", "found"])
+
+    return run
 
 
 def _visits(books: list[np.ndarray], count: int):
@@ -118,7 +148,7 @@ def _as_bytes(vectors: pa.Array) -> pa.Array:
 _as_bytes.__annotations__ = {"vectors": pa.Array, "return": pa.Array}
 
 
-def _link(least: float):
+def _link(least: float, n_cells: int):
     """Counts and ties of each tile; rows are sorted by cell and tile."""
 
     def rows(batches):
@@ -138,7 +168,7 @@ def _link(least: float):
             near = (v @ m.T >= least) & (v_id[:, None] != m_id)
             # A member that visits the visitor's own cell counts the link there itself.
             home = np.array([x[0] for x in v_visited])
-            unseen = near & ~(np.array(m_visited)[:, :, None] == home).any(1).T
+            unseen = near & ~marked(np.array(m_visited), n_cells)[:, home].T
             low_v, low_m = v_id.copy(), m_id.copy()
             while True:
                 new_v = np.minimum(low_v, np.where(near, low_m, np.iinfo(np.int64).max).min(1))
@@ -171,12 +201,23 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, vector: str =
     # Equal vectors form one class with a number of its own, since ids may repeat or be null.
     classes = good.groupBy("data").agg(F.count("*").alias("copies"), F.min("vec_id").alias("lowest"))
     classes = saved(classes.withColumn("id", F.monotonically_increasing_id()), "classes")
-    drawn = classes.select("data").orderBy(F.xxhash64("data")).limit(SAMPLE).toPandas()["data"]
-    sample = unit(np.frombuffer(b"".join(map(bytes, drawn)), np.float32).reshape(len(drawn), -1))
+    drawn = classes.select("id", "data").orderBy(F.xxhash64("data")).limit(SAMPLE).toPandas()
+    sample = unit(np.frombuffer(b"".join(map(bytes, drawn["data"])), np.float32).reshape(len(drawn), -1))
     middle = sample.shape[1] // 2
-    books = [fit_codebook(sample[:, :middle]), fit_codebook(sample[:, middle:])]
-    count = min(cells_needed(sample, books, least), len(books[0]) * len(books[1]))
-    placed = saved(classes.withColumn("visited", _visits(books, count)("data")), "cells")
+    centres = min(MOST_CENTRES, max(1, round((2 * classes.count() / TILE) ** 0.5)))
+    books = [fit_codebook(sample[:, :middle], centres), fit_codebook(sample[:, middle:], centres)]
+    n_cells, count = len(books[0]) * len(books[1]), cells_needed(sample, books, least)
+    ids, queries = drawn["id"].to_numpy()[:QUERIES], sample[:QUERIES]
+    while True:
+        placed = saved(classes.withColumn("visited", _visits(books, count)("data")), "cells")
+        if count >= n_cells:
+            break
+        check = _links_found(ids, queries, np.array(cells(queries, books, count)), n_cells, least)
+        seen = placed.select("id", "data", "visited").mapInArrow(check, "links bigint, found bigint")
+        links, found = seen.agg(F.coalesce(F.sum("links"), F.lit(0)), F.coalesce(F.sum("found"), F.lit(0))).head()
+        if found >= RECALL * links:
+            break
+        count = min(n_cells, 2 * count)
     members = placed.withColumn("cell", F.col("visited")[0])
     visitors = placed.withColumn("cell", F.explode("visited"))
     sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / TILE).cast("int").alias("m_tiles")).join(
@@ -192,7 +233,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, vector: str =
             "cell", "i", "j", "visiting", "id", "copies", "data", "visited")
 
     met = tiles(visitors, True).union(tiles(members, False)).repartition("cell", "i", "j").sortWithinPartitions("cell", "i", "j")
-    found = saved(met.mapInArrow(_link(least), "id bigint, low bigint, links bigint"), "links")
+    found = saved(met.mapInArrow(_link(least, n_cells), "id bigint, low bigint, links bigint"), "links")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     parts = connected_components(found.select("id", "low")).toDF("id", "component")
     named = classes.join(links, "id", "left").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))

@@ -114,6 +114,19 @@ def test_vector_links_equal_all_pairs(spark):
     assert {i: (r.n_links, r.component_id) for i, r in found.items()} == {i: (degree[i], expected[i]) for i in range(len(rows))}
 
 
+def test_links_of_small_groups_in_a_large_table(spark, monkeypatch):
+    # The sample is so small against the table that it holds hardly any of the pairs.
+    monkeypatch.setattr(embedding_dedup, "SAMPLE", 300)
+    monkeypatch.setattr(embedding_dedup, "TILE", 256)
+    rng = np.random.default_rng(3)
+    first, way = (embedding_dedup.unit(rng.standard_normal((3000, 64))) for _ in range(2))
+    way = embedding_dedup.unit(way - (way * first).sum(1, keepdims=True) * first)
+    second = 0.905 * first + (1 - 0.905**2) ** 0.5 * way
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([first, second]))]
+    found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"))
+    assert found.where("n_links = 1 and component_id = vec_id % 3000").count() >= 0.995 * 6000
+
+
 def test_toxicity_of_unseen_texts(spark):
     # Made-up insults among made-up neutral words.
     rng = np.random.default_rng(3)
