@@ -7,9 +7,12 @@ into windows that overlap by the context, so each id is scored once, with its
 full context, and many windows run as one masked batch.
 
 A word's probability is the mean of two: the product of its ids' probabilities,
-and its smoothed share among all words of the training texts.  Those counts cover the
-whole training data.  The attention weights are trained in numpy on at most
-``SAMPLE_BYTES`` of it.
+and its smoothed share among all words of the training texts.
+
+Both learn from all training texts.  The attention model starts from tables fitted on
+a few distinct texts, so that every task means the same by a state.  Each task then takes
+gradient steps over all its texts and counts how often each state is expected to
+emit each id.  Counts are summed, and an id's tables are averaged, weighed by its uses.
 
 Words are lower-cased (A-Z); a text is its words and one end.  The most frequent
 ``HEAD`` words travel to every task with their counts; occurrences of all others are
@@ -20,7 +23,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +39,8 @@ CONTEXT = 8
 WINDOW = 32
 STATES = 32
 KEY = 8
-SAMPLE_BYTES = 2_000_000
+START_BYTES = 2_000_000
+TASK_BYTES = 16_000_000
 EPOCHS = 4
 BATCH = 64
 START, STOP = 1, 2
@@ -57,6 +61,48 @@ class AttentionModel:
     name: str = field(default_factory=lambda: uuid.uuid4().hex)
 
 
+TABLES = {"query": KEY, "key": KEY, "value": STATES, "own": STATES}
+
+
+class Training:
+    """Gradient steps on a model's tables, with the expected uses of each id by state."""
+
+    def __init__(self, model: AttentionModel, seen: dict[str, np.ndarray] | None = None):
+        self.model = replace(model, **{n: getattr(model, n).copy() for n in TABLES})
+        self.seen = {n: seen[n].copy() if seen else np.full(len(model.key), 1e-6, np.float32) for n in TABLES}
+        self.counts = np.zeros((len(model.key), STATES))
+
+    def _step(self, name: str, rows: np.ndarray, slope: np.ndarray) -> None:
+        """One Adagrad step on the rows that a batch used."""
+        rows, width = rows.ravel(), slope.shape[-1]
+        order = np.argsort(rows, kind="stable")
+        begins = np.flatnonzero(np.diff(rows[order], prepend=-1))
+        total = np.add.reduceat(slope.reshape(-1, width)[order], begins)
+        rows = rows[order][begins]
+        self.seen[name][rows] += (total**2).mean(1)
+        getattr(self.model, name)[rows] -= 0.3 * total / np.sqrt(self.seen[name][rows])[:, None]
+
+    def learn(self, xs: np.ndarray, ys: np.ndarray) -> None:
+        """Learn from a batch of windows."""
+        model, last, real = self.model, xs[:, CONTEXT - 1 :], ys >= 0
+        weights, states = attend(model, xs)
+        cause = states * model.emits[ys]
+        cause /= cause.sum(-1, keepdims=True)
+        cause[~real] = 0
+        flat_y = ys[real]
+        by = np.argsort(flat_y, kind="stable")
+        begins = np.flatnonzero(np.diff(flat_y[by], prepend=-1))
+        self.counts[flat_y[by][begins]] += np.add.reduceat(cause[real][by], begins)
+        slope = (states - cause) * real[..., None]
+        toward = slope @ model.value[xs].transpose(0, 2, 1)
+        tilt = weights * (toward - (weights * toward).sum(-1, keepdims=True))
+        new_query, new_key = tilt @ model.key[xs], tilt.transpose(0, 2, 1) @ model.query[last]
+        self._step("value", xs, weights.transpose(0, 2, 1) @ slope)
+        self._step("own", last, slope)
+        self._step("query", last, new_query)
+        self._step("key", xs, new_key)
+
+
 def _windows(texts: list[np.ndarray], nothing: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids in windows with their context, the ids to predict (-1: none), and each one's place in the joined texts."""
     inputs, targets, places, at = [], [], [], 0
@@ -105,7 +151,16 @@ def id_log_probs(model: AttentionModel, texts: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def train_attention(vocabulary: bytes, texts: list[np.ndarray], epochs: int = EPOCHS) -> AttentionModel:
+def _emits(counts: np.ndarray, share: np.ndarray) -> np.ndarray:
+    emits = counts + 2.0 * share[:, None]
+    return (emits / emits.sum(0)).astype(np.float32)
+
+
+def _share(uses: np.ndarray) -> np.ndarray:
+    return (uses + 0.02) / (uses + 0.02).sum()
+
+
+def started(vocabulary: bytes, texts: list[np.ndarray], epochs: int = EPOCHS) -> Training:
     """Fit the tables by gradient steps, and the states' distributions by expected counts."""
     size = sentencepiece.SentencePieceProcessor(model_proto=vocabulary).get_piece_size()
     rng = np.random.default_rng(0)
@@ -113,54 +168,79 @@ def train_attention(vocabulary: bytes, texts: list[np.ndarray], epochs: int = EP
     def table(width: int, spread: float) -> np.ndarray:
         return (spread * rng.standard_normal((size + 1, width))).astype(np.float32)
 
-    flat = np.concatenate([np.zeros(0, np.int64), *texts])
-    share = (np.bincount(flat, minlength=size + 1) + 0.02) / (len(flat) + 0.02 * (size + 1))
+    share = _share(np.bincount(np.concatenate([np.zeros(0, np.int64), *texts]), minlength=size + 1))
     emits = share[:, None] * np.exp(rng.standard_normal((size + 1, STATES)))
-    model = AttentionModel(vocabulary, table(KEY, 0.3), table(KEY, 0.3), table(STATES, 0.1), table(STATES, 0.5),
-                           np.linspace(0.5, -0.5, CONTEXT).astype(np.float32), (emits / emits.sum(0)).astype(np.float32))
+    training = Training(AttentionModel(
+        vocabulary, table(KEY, 0.3), table(KEY, 0.3), table(STATES, 0.1), table(STATES, 0.5),
+        np.linspace(0.5, -0.5, CONTEXT).astype(np.float32), (emits / emits.sum(0)).astype(np.float32)))
     if not texts:
-        return model
+        return training
     x, y, _ = _windows(texts, size)
-    tables = {n: getattr(model, n) for n in ("query", "key", "value", "own")}
-    seen = {n: np.full(len(t), 1e-6, np.float32) for n, t in tables.items()}
-
-    def step(name: str, rows: np.ndarray, slope: np.ndarray) -> None:
-        """One Adagrad step on the rows that a batch used."""
-        rows, width = rows.ravel(), slope.shape[-1]
-        order = np.argsort(rows, kind="stable")
-        begins = np.flatnonzero(np.diff(rows[order], prepend=-1))
-        total = np.add.reduceat(slope.reshape(-1, width)[order], begins)
-        rows = rows[order][begins]
-        seen[name][rows] += (total**2).mean(1)
-        tables[name][rows] -= 0.3 * total / np.sqrt(seen[name][rows])[:, None]
-
-    for epoch in range(epochs):
-        counts = np.zeros((size + 1, STATES))
+    for _ in range(epochs):
+        training.counts[:] = 0
         order = rng.permutation(len(x))
         for turn, a in enumerate(range(0, len(x), BATCH)):
-            xs, ys = x[order[a : a + BATCH]], y[order[a : a + BATCH]]
-            last, real = xs[:, CONTEXT - 1 :], ys >= 0
-            weights, states = attend(model, xs)
-            cause = states * model.emits[ys]
-            cause /= cause.sum(-1, keepdims=True)
-            cause[~real] = 0
-            flat_y = ys[real]
-            by = np.argsort(flat_y, kind="stable")
-            begins = np.flatnonzero(np.diff(flat_y[by], prepend=-1))
-            counts[flat_y[by][begins]] += np.add.reduceat(cause[real][by], begins)
-            slope = (states - cause) * real[..., None]
-            toward = slope @ model.value[xs].transpose(0, 2, 1)
-            tilt = weights * (toward - (weights * toward).sum(-1, keepdims=True))
-            new_query, new_key = tilt @ model.key[xs], tilt.transpose(0, 2, 1) @ model.query[last]
-            step("value", xs, weights.transpose(0, 2, 1) @ slope)
-            step("own", last, slope)
-            step("query", last, new_query)
-            step("key", xs, new_key)
+            training.learn(x[order[a : a + BATCH]], y[order[a : a + BATCH]])
             if turn % 40 == 39 or a + BATCH >= len(x):
-                emits = counts + 2.0 * share[:, None]
-                model.emits = (emits / emits.sum(0)).astype(np.float32)
-                counts *= 0.7
-    return model
+                training.model.emits = _emits(training.counts, share)
+                training.counts *= 0.7
+    return training
+
+
+def train_attention(vocabulary: bytes, texts: list[np.ndarray], epochs: int = EPOCHS) -> AttentionModel:
+    """A model of texts that fit in memory."""
+    return started(vocabulary, texts, epochs).model
+
+
+def _learned(model: AttentionModel, seen: dict[str, np.ndarray]):
+    """What a task learns from its texts: by id, its uses, its tables times its uses, and its expected counts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        processor = sentencepiece.SentencePieceProcessor(model_proto=model.vocabulary)
+        training, rng, nothing = Training(model, seen), np.random.default_rng(0), len(model.key) - 1
+        uses, table, ids = np.zeros(nothing + 1), WordTable(), Ragged(np.int32)
+        for batch in batches:
+            for texts in chunks(batch.column(0).to_pylist(), 1_000_000):
+                if table.full():
+                    table, ids = WordTable(), Ragged(np.int32)
+                rows = [table.numbers([*t.lower().split(), END]) for t in texts]
+                found = _subwords(processor, table.take_new())
+                ids.extend(np.array([i for x in found for i in x], np.int32), np.fromiter(map(len, found), np.int64, len(found)))
+                x, y, _ = _windows([ids.take(r) for r in rows], nothing)
+                uses += np.bincount(x.ravel(), minlength=nothing + 1)
+                order = rng.permutation(len(x))
+                for a in range(0, len(x), BATCH):
+                    training.learn(x[order[a : a + BATCH]], y[order[a : a + BATCH]])
+        used = np.flatnonzero((uses > 0) | training.counts.any(1))
+        tables = [getattr(training.model, n)[used] * uses[used, None] for n in TABLES]
+        sums = np.concatenate([uses[used, None], *tables, training.counts[used]], axis=1).astype(np.float32)
+        for a in range(0, len(used), 5000):
+            part = sums[a : a + 5000]
+            lists = pa.ListArray.from_arrays(np.arange(len(part) + 1, dtype=np.int32) * sums.shape[1], part.ravel())
+            yield pa.record_batch([pa.array(used[a : a + 5000]), lists], ["id", "sums"])
+
+    return run
+
+
+def learn_everywhere(start: Training, texts: DataFrame) -> AttentionModel:
+    """The model after a pass over all texts, given as a single column of bytes."""
+    model, width = start.model, 1 + sum(TABLES.values()) + STATES
+    # At most one row per id of the vocabulary reaches the driver.
+    learned = (
+        texts.mapInArrow(_learned(model, start.seen), "id bigint, sums array<float>")
+        .groupBy("id").agg(*(F.sum(F.col("sums")[k]).alias(f"s{k}") for k in range(width))).toArrow()
+    )
+    if not len(learned):
+        return model
+    sums = np.zeros((len(model.key), width))
+    sums[learned["id"].to_numpy()] = np.stack([c.to_numpy() for c in learned.columns[1:]], axis=1)
+    uses, at, tables = sums[:, :1], 1, {}
+    for name, columns in TABLES.items():
+        mean = sums[:, at : at + columns] / np.maximum(uses, 1)
+        tables[name] = np.where(uses > 0, mean, getattr(model, name)).astype(np.float32)
+        at += columns
+    counts = sums[:, at:]
+    return replace(model, **tables, emits=_emits(counts, _share(counts.sum(1))), name=uuid.uuid4().hex)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,16 +320,21 @@ def text_scores(docs: DataFrame, training: DataFrame, vocabulary: bytes, text: s
     learn = training.select(text_bytes(text).alias("text"))
     counts = learn.mapInArrow(_count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     counts = saved(counts, "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).head()
+    total, distinct, size = counts.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.col("n") * (F.length("word") + 1)), F.lit(0))).head()
     head = counts.orderBy(F.desc("n"), "word").limit(HEAD).toArrow()
-    drawn = learn.where(F.length("text").between(200, 20_000)).orderBy(F.xxhash64("text")).limit(SAMPLE_BYTES // 1000).toArrow()
+    # Copies of a text count once here, and a long one gives its beginning.
+    keyed = learn.select(F.xxhash64("text").alias("key"), F.substring("text", 1, START_BYTES // 100).alias("text"))
+    keys = keyed.select("key").distinct().orderBy("key").limit(max(1, START_BYTES // 1000))
+    drawn = keyed.join(F.broadcast(keys), "key").groupBy("key").agg(F.min("text").alias("text")).orderBy("key").toArrow()
     processor = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
-    sample, size = [], 0
+    first, held = [], 0
     for row in drawn["text"].to_pylist():
-        size += len(row)
-        if size <= SAMPLE_BYTES:
-            sample.append(np.array([i for x in _subwords(processor, [*row.lower().split(), END]) for i in x]))
-    model = train_attention(vocabulary, sample)
+        held += len(row or b"")
+        if held <= START_BYTES:
+            first.append(np.array([i for x in _subwords(processor, [*(row or b"").lower().split(), END]) for i in x]))
+    # Few tasks with many texts each learn more than many with few, and send less.
+    model = learn_everywhere(started(vocabulary, first), learn.coalesce(max(1, -(-size // TASK_BYTES))))
     scored = docs.select(F.col(doc_id).alias("doc_id"), _scores(
         model, head["word"].to_pylist(), head["n"].to_numpy(), total, distinct)(text_bytes(text)).alias("s"))
     scored = saved(scored.withColumn("row", F.monotonically_increasing_id()).select("row", "doc_id", "s.*"), "scores")

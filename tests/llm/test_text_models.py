@@ -114,6 +114,17 @@ def test_language_model_scores(spark, model):
     assert found[0].score == pytest.approx(found[5].score)
 
 
+def test_attention_learns_from_short_texts_beyond_the_first(spark, model, monkeypatch):
+    monkeypatch.setattr(attention_lm, "START_BYTES", 2000, raising=False)
+    # Made-up texts of few bytes, in which each word is followed by the next one of a fixed order.
+    words = "one two three four five six seven eight nine ten".split()
+    texts = [" ".join((words * 3)[i % 10 : i % 10 + 12 + i % 7]) for i in range(3000)]
+    docs = spark.createDataFrame(list(enumerate([*texts, " ".join(words), " ".join(words[::-1])])), "doc_id bigint, text string")
+    found = attention_lm.text_scores(docs, docs.where("doc_id < 3000"), model).where("doc_id >= 3000").orderBy("doc_id").collect()
+    assert found[0].base_score == pytest.approx(found[1].base_score)
+    assert found[0].score > found[1].score + 1
+
+
 def test_each_id_sees_its_full_context_once(vocabulary, model):
     rng = np.random.default_rng(2)
     texts = [rng.integers(3, 400, n) for n in (1, 31, 32, 33, 150)]
