@@ -21,11 +21,16 @@ _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
 def parse_object(text: Column) -> Column:
-    """The parsed JSON value when ``text`` holds a JSON object, else null."""
-    # Text after the object is an error only inside an array, or makes a second element.
-    v = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    only = F.try_variant_get(v, "$[1]", "variant").isNull()
-    return F.when(text.rlike(r"^\s*\{") & only, F.try_variant_get(v, "$[0]", "variant"))
+    """The parsed JSON value when ``text`` holds one JSON object and nothing else, else null.
+
+    An object with a repeated key is not accepted either: it has no single value.
+    """
+    # The parser stops where its value ends, so text that closes the array itself would hide what follows.
+    # Its own digest, which no text can hold, must come second.
+    digest = F.sha2(text, 256)
+    v = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    whole = F.try_variant_get(v, "$[1]", "string") == digest
+    return F.when(text.rlike(r"^\s*\{") & whole, F.try_variant_get(v, "$[0]", "variant"))
 
 
 def _path(name: str) -> str:
@@ -51,16 +56,22 @@ def typed_field(obj: Column, name: str, dtype: str) -> Column:
     return F.when(ok, value)
 
 
-def decode_frame(df, keep, text: Column, fields):
-    """``keep`` columns plus typed ``fields`` decoded from JSON ``text``, parsing each value once.
+OBJECT = "__object"
+
 
-    The parsed value passes through ``explode``, which filters on the fields
-    can't be pushed below; otherwise each would repeat the parse.
+def parsed_frame(df, keep, text: Column):
+    """``keep`` columns and the parsed ``text`` as column ``OBJECT``.
+
+    It passes through ``explode``, which filters on its fields can't be pushed
+    below; otherwise each would repeat the parse.
     """
+    return df.select(*keep, F.explode(F.array(parse_object(text))).alias(OBJECT))
+
+
+def decode_frame(df, keep, text: Column, fields):
+    """``keep`` columns plus typed ``fields`` decoded from JSON ``text``, parsing each value once."""
     keep = list(keep)
-    parsed = df.select(*keep, F.explode(F.array(parse_object(text))).alias("__object"))
-    obj = F.col("__object")
-    return parsed.select(*keep, *[typed_field(obj, n, t).alias(n) for n, t in fields])
+    return parsed_frame(df, keep, text).select(*keep, *[typed_field(F.col(OBJECT), n, t).alias(n) for n, t in fields])
 
 
 def encode_row(columns) -> Column:

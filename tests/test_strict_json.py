@@ -9,10 +9,11 @@ from lanewise.functions.json import decode_frame
 
 def test_text_after_the_object_is_rejected(spark):
     # Made-up values, most of them damaged on purpose.
-    values = ['{"a": 1}', ' {"a": 2} ', '{"a": 3} junk', '{"a": 4}{"a": 5}', '{"a": 6}, {"a": 7}', '{"a": 8}, null', "[1]", "", None]
+    values = ['{"a": 1}', ' {"a": 2} ', '{"a": 3} junk', '{"a": 4}{"a": 5}', '{"a": 6}, {"a": 7}', '{"a": 8}, null', "[1]", "", None,
+              '{"a": 9}] junk', '{"a": 10}] [{"a": 11}', '{"a": 12}, "x"] junk', '{"a": 13, "a": 14}']
     rows = spark.createDataFrame(list(enumerate(values)), "n int, value string")
     found = decode_frame(rows, ["n"], F.col("value"), [("a", "double")]).orderBy("n").collect()
-    assert [r.a for r in found] == [1.0, 2.0] + [None] * 7
+    assert [r.a for r in found] == [1.0, 2.0] + [None] * 11
 
 
 def test_filters_do_not_repeat_the_parse(spark):
