@@ -55,15 +55,15 @@ def flatten_trace_xml(
 ) -> DataFrame:
     """One record per timestep and vehicle of every well-formed XML trace document.
 
-    Documents that are not well-formed are written to a table of their own, and
-    ``report`` gets their number and its folder.
+    Each document is parsed once, into a table under the shared folder that also lists
+    those that are not well-formed; ``report`` gets their number and that folder.
     """
-    docs = read_table(spark, data_dir, "trace_xml")
+    folder = work_dir(spark, "trace-xml")
+    trace_xml.parsed_documents(read_table(spark, data_dir, "trace_xml")).write.parquet(folder)
+    parsed = spark.read.parquet(folder)
     if report is not None:
-        folder = work_dir(spark, "rejected-xml")
-        trace_xml.rejected_documents(docs).write.parquet(folder)
-        report(f"XML trace documents not well-formed: {spark.read.parquet(folder).count()}, listed in {folder}")
-    return trace_xml.flatten(docs)
+        report(f"XML trace documents not well-formed: {trace_xml.rejects_of(parsed).count()}, marked in {folder}")
+    return trace_xml.records_of(parsed)
 
 
 def rejected_trace_xml(spark: SparkSession, data_dir: str) -> DataFrame:

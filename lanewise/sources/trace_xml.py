@@ -9,9 +9,9 @@ number and null otherwise; text attributes are kept as they are.  Empty
 timesteps give no row.  A document that is not well-formed XML gives no row
 at all and is listed by :func:`rejected_documents`.
 
-A strict XML parser reads each document inside the executors: first to see that it
-is well-formed to its end, then for its vehicles, which leave in blocks, so memory
-holds one document and one block.  Names and text are taken exactly as written.
+A strict XML parser reads each document once, inside the executors.  Its vehicles
+wait in columnar blocks until its end proves it well-formed, so a task's memory holds
+one document and its records.  Names and text are taken exactly as written.
 """
 
 from __future__ import annotations
@@ -49,6 +49,8 @@ VEHICLE_ATTRIBUTES = [
     ("waiting", "double"),
 ]
 
+_NAMES = [name for name, _ in VEHICLE_ATTRIBUTES]
+
 # A decimal number: optional sign, digits with an optional point, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -61,34 +63,18 @@ def _number(text: Column) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), text.cast("double"))
 
 
-def _is_well_formed(documents: pa.Array) -> pa.Array:
-    def check(xml: str | None) -> bool:
-        try:
-            expat.ParserCreate().Parse(xml or "", True)
-        except expat.ExpatError:
-            return False
-        return True
-
-    return pa.array([check(xml) for xml in documents.to_pylist()], pa.bool_())
-
-
-_is_well_formed.__annotations__ = {"documents": pa.Array, "return": pa.Array}
-
-
-def well_formed(xml_col: str = "xml") -> Column:
-    """Whether a document is well-formed XML from its first character to its last; false for null."""
-    return F.arrow_udf(_is_well_formed, "boolean")(xml_col)
-
-
 def vehicles(xml: str) -> Iterator[list[tuple]]:
-    """The time and attributes of every vehicle element inside a timestep, in blocks."""
+    """The time and attributes of every vehicle element inside a timestep, in blocks.
+
+    Raises ``expat.ExpatError`` where the text stops being well-formed, at its end at the latest.
+    """
     times, found = [], []
 
     def opened(name: str, attributes: dict) -> None:
         if name == "timestep":
             times.append(attributes.get("time"))
         elif name == "vehicle" and times:
-            found.append((times[-1], *(attributes.get(a) for a, _ in VEHICLE_ATTRIBUTES)))
+            found.append((times[-1], *map(attributes.get, _NAMES)))
 
     def closed(name: str) -> None:
         if name == "timestep":
@@ -101,32 +87,58 @@ def vehicles(xml: str) -> Iterator[list[tuple]]:
         if found:
             yield found.copy()
             found.clear()
+    parser.Parse("", True)
 
 
-def flatten(docs: DataFrame, keep=("file_name", "kind"), xml_col: str = "xml") -> DataFrame:
-    """One row per vehicle element of every well-formed document."""
-    texts = ["time", *(a for a, _ in VEHICLE_ATTRIBUTES)]
-    fields = [f"k{i} {docs.schema[k].dataType.simpleString()}" for i, k in enumerate(keep)] + [f"v{i} string" for i in range(len(texts))]
+def parsed_documents(docs: DataFrame, keep=("file_name", "kind"), xml_col: str = "xml") -> DataFrame:
+    """Every vehicle element of the well-formed documents as raw text, and one row per other document.
+
+    ``rejected`` tells them apart; :func:`records_of` and :func:`rejects_of` split the result.
+    """
+    fields = [f"k{i} {docs.schema[k].dataType.simpleString()}" for i, k in enumerate(keep)]
+    fields += [f"v{i} string" for i in range(len(_NAMES) + 1)] + ["rejected boolean"]
+    names = [f.split()[0] for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 *kept, xml = (column[row] for column in batch.columns)
-                for block in vehicles(xml.as_py()):
-                    columns = [pa.repeat(k, len(block)) for k in kept] + [pa.array(c, pa.string()) for c in zip(*block)]
-                    yield pa.record_batch(columns, [f.split()[0] for f in fields])
-
-    rows = docs.filter(well_formed(xml_col)).select(*keep, xml_col).mapInArrow(run, ", ".join(fields))
-    out = [F.col(f"k{i}").alias(k) for i, k in enumerate(keep)] + [_number(F.col("v0")).alias("timestep_time")]
+                try:
+                    blocks = [[pa.array(c, pa.string()) for c in zip(*block)] for block in vehicles(xml.as_py() or "")]
+                    rejected = False
+                except expat.ExpatError:
+                    blocks, rejected = [[pa.nulls(1, pa.string())] * (len(_NAMES) + 1)], True
+                for block in blocks:
+                    size = len(block[0])
+                    columns = [pa.repeat(k, size) for k in kept] + block + [pa.repeat(pa.scalar(rejected), size)]
+                    yield pa.record_batch(columns, names)
+
+    rows = docs.select(*keep, xml_col).mapInArrow(run, ", ".join(fields))
+    return rows.withColumnsRenamed({f"k{i}": k for i, k in enumerate(keep)})
+
+
+def records_of(parsed: DataFrame, keep=("file_name", "kind")) -> DataFrame:
+    """The typed vehicle records among parsed documents."""
+    out = [F.col(k) for k in keep] + [_number(F.col("v0")).alias("timestep_time")]
     for i, (a, t) in enumerate(VEHICLE_ATTRIBUTES, 1):
         raw = F.col(f"v{i}")
         out.append((raw if t == "string" else _number(raw)).alias(f"vehicle_{a}"))
-    return rows.select(*out)
+    return parsed.filter(~F.col("rejected")).select(*out)
+
+
+def rejects_of(parsed: DataFrame, keep=("file_name", "kind")) -> DataFrame:
+    """The documents that are not well-formed XML, with reason ``not_well_formed``."""
+    return parsed.filter("rejected").select(*keep, F.lit("not_well_formed").alias("reason"))
+
+
+def flatten(docs: DataFrame, keep=("file_name", "kind"), xml_col: str = "xml") -> DataFrame:
+    """One row per vehicle element of every well-formed document."""
+    return records_of(parsed_documents(docs, keep, xml_col), keep)
 
 
 def rejected_documents(docs: DataFrame, keep=("file_name", "kind"), xml_col: str = "xml") -> DataFrame:
     """Documents that are not well-formed XML, with reason ``not_well_formed``."""
-    return docs.filter(~well_formed(xml_col)).select(*keep, F.lit("not_well_formed").alias("reason"))
+    return rejects_of(parsed_documents(docs, keep, xml_col), keep)
 
 
 def trace_xml_records(spark: SparkSession, data_dir: str, kind: str | None = None) -> DataFrame:
