@@ -70,3 +70,29 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     return reduced.select(
         *[F.col(c) if c in keys else F.col(f"__best.__r_{c}").alias(c) for c in cols]
     )
+
+
+def side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of two keyed tables joined in full: a key known to one side keeps its row.
+
+    Nulls in the keys are values like any other, so the null lane of one side meets that of the other.
+    """
+    same = [left[k].eqNullSafe(right[k]) for k in keys]
+    values = [t[c] for t in (left, right) for c in t.columns if c not in keys]
+    # An unmatched row has null keys on its other side, and so has a null key: either way the non-null one is right.
+    return left.join(right, same, "full").select(*[F.coalesce(left[k], right[k]).alias(k) for k in keys], *values)
+
+
+def distinct_rows(df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Columns ``keep`` of the rows that differ in any column, each such row once.
+
+    Only these columns and 128 bits of digest for all others are shuffled, so long texts that a
+    report doesn't need stay where they are.
+    """
+    others = [F.col(c) for c in df.columns if c not in keep]
+    if not others:
+        return df.select(*keep).distinct()
+    # The hash skips nulls, so which columns are null is part of what it sees.
+    seen = [F.concat(*[F.when(c.isNull(), F.lit("0")).otherwise("1") for c in others]), *others]
+    digests = [F.xxhash64(F.lit(salt), *seen).alias(f"__digest{salt}") for salt in (1, 2)]
+    return df.select(*keep, *digests).distinct().select(*keep)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.clock import parse_label
 from lanewise.functions.ids import keyed_uuid, random_uuid
-from lanewise.functions.json import decode_frame, encode_row, field_type, parse_object
+from lanewise.functions.json import OBJECT, decode_frame, encode_row, field_type, parsed_frame, typed_field
 from lanewise.schemas import (
     EMISSION_FIELDS,
     EMISSION_TOPIC,
@@ -61,7 +61,9 @@ def feed_rejects(df: DataFrame) -> DataFrame:
     null lane (an empty lane passes); ``no_id`` for a position record whose id
     is missing, null or not a JSON string.  First match wins.
     """
-    obj = parse_object(value_text())
+    keep = ["topic", "partition", "offset"]
+    parsed = parsed_frame(df.filter(F.col("topic").isin(EMISSION_TOPIC, POSITION_TOPIC)), keep, value_text())
+    obj = F.col(OBJECT)
     lane_ok = field_type(obj, "vehicle_lane") == F.lit("STRING")
     id_ok = field_type(obj, "vehicle_id") == F.lit("STRING")
     reason = (
@@ -69,11 +71,16 @@ def feed_rejects(df: DataFrame) -> DataFrame:
         .when(~F.coalesce(lane_ok, F.lit(False)), F.lit("no_lane"))
         .when((F.col("topic") == POSITION_TOPIC) & ~F.coalesce(id_ok, F.lit(False)), F.lit("no_id"))
     )
-    return (
-        df.filter(F.col("topic").isin(EMISSION_TOPIC, POSITION_TOPIC))
-        .select("topic", "partition", "offset", reason.alias("reason"))
-        .filter(F.col("reason").isNotNull())
-    )
+    return parsed.select(*keep, reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def landed_emissions(df: DataFrame) -> DataFrame:
+    """Typed emission records with their broker columns and the ``reason`` against storing them, null if there is none."""
+    parsed = parsed_frame(df, [*BROKER_COLUMNS, "value"], value_text())
+    lane = typed_field(F.col(OBJECT), "vehicle_lane", "string")
+    reason = F.when(F.col(OBJECT).isNull(), F.lit("not_json")).when(lane.isNull(), F.lit("no_lane"))
+    fields = [typed_field(F.col(OBJECT), n, t).alias(n) for n, t in EMISSION_FIELDS]
+    return parsed.select(*BROKER_COLUMNS, "value", reason.alias("reason"), *fields)
 
 
 def positions_from_emissions(df: DataFrame) -> DataFrame:

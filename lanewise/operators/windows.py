@@ -128,6 +128,28 @@ def lane_distinct_vehicles(df: DataFrame, spec: WindowSpec = TUMBLING_50S, metho
     return _labelled(agg, ["VehicleCount"])
 
 
+def lane_congestion(df: DataFrame, spec: WindowSpec = TUMBLING_50S) -> DataFrame:
+    """Distinct vehicles, distinct vehicles seen standing still, and mean speed, per lane and window.
+
+    A repeated record changes neither count, but counts again in the mean.  In batch,
+    each vehicle's records are summed before its lane's, so a busy lane is spread
+    over its vehicles; a stream keeps each group's two sets of ids in its state.
+    """
+    vehicle, speed = F.col("vehicle_id"), F.col("vehicle_speed")
+    if df.isStreaming:
+        values = [F.size(F.collect_set(vehicle)), F.size(F.collect_set(F.when(speed == 0, vehicle))), F.avg(speed)]
+        agg = by_lane_window(df, spec).agg(*[v.alias(f"v{i}") for i, v in enumerate(values)])
+    else:
+        each = df.groupBy(spec.column().alias("window"), F.col("vehicle_lane").alias("LaneId"), vehicle).agg(
+            F.max((speed == 0).cast("int")).alias("stopped"), F.sum(speed).alias("total"), F.count(speed).alias("n"))
+        agg = each.groupBy("window", "LaneId").agg(
+            F.count(vehicle).alias("v0"),
+            F.coalesce(F.sum(F.when(vehicle.isNotNull(), F.col("stopped"))), F.lit(0)).alias("v1"),
+            F.try_divide(F.sum("total"), F.sum("n")).alias("v2"))
+    return _labelled(agg, [F.col("v0").cast("bigint").alias("VehicleCount"), F.col("v1").cast("bigint").alias("StoppedCount"),
+                           F.col("v2").alias("MeanSpeed")])
+
+
 def lane_vehicle_sketches(df: DataFrame, spec: WindowSpec = TUMBLING_50S) -> DataFrame:
     """A mergeable distinct-vehicle sketch per lane and window, for later roll-ups.
 

@@ -59,13 +59,18 @@ def save_model(spark: SparkSession, data_dir: str, kind: str, model: PipelineMod
     row.withColumn("saved_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(stable_dir(spark, SAVED))
 
 
-def saved_model(spark: SparkSession, data_dir: str, kind: str) -> PipelineModel | None:
-    """The current model of a kind for this data, if any was saved."""
+def saved_folder(spark: SparkSession, data_dir: str, kind: str) -> str | None:
+    """The folder of the current model of a kind for this data, if any was saved."""
     if not path_exists(spark, stable_dir(spark, SAVED)):
         return None
     rows = spark.read.schema(SAVED_SCHEMA).parquet(stable_dir(spark, SAVED))
     rows = rows.filter((F.col("kind") == kind) & (F.col("data") == data_dir.rstrip("/")))
-    folder = rows.agg(F.max_by("folder", "saved_at")).first()[0]
+    return rows.agg(F.max_by("folder", "saved_at")).first()[0]
+
+
+def saved_model(spark: SparkSession, data_dir: str, kind: str) -> PipelineModel | None:
+    """The current model of a kind for this data, if any was saved."""
+    folder = saved_folder(spark, data_dir, kind)
     return PipelineModel.load(folder) if folder else None
 
 

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.operators.dedup import count_vehicles, one_row_per_vehicle
@@ -26,6 +25,7 @@ from lanewise.operators.filters import (
     within_radius,
 )
 from lanewise.schemas import FCD_FIELDS
+from lanewise.session import stored
 from lanewise.sources.tables import emission_trace, fcd_trace
 
 CENTRE_LAT = 52.517871
@@ -66,13 +66,13 @@ def vehicles_near(
 
     The row kept is the vehicle's earliest qualifying sighting.  When
     ``report`` is given, the number of vehicles found is reported through it;
-    the per-vehicle result is persisted first, so counting and returning it
+    the per-vehicle result is stored first, so counting and returning it
     read the trace once.
     """
     rows = qualifying_positions(fcd_trace(spark, data_dir), lat, lon, km, start, end, vehicle_type)
     found = one_row_per_vehicle(rows)
     if report is not None:
-        found = found.persist(StorageLevel.MEMORY_AND_DISK)
+        found = stored(found, "vehicles-near")
         report(f"vehicles found near ({lat}, {lon}) within {km} km: {found.count()}")
     return found
 

@@ -23,15 +23,17 @@ from lanewise.functions.clock import parse_label, window_end_label
 from lanewise.functions.json import decode_frame, parse_object
 from lanewise.ml.clusters import assign_clusters, centres
 from lanewise.ml.forest import NOX_FEATURES, NOX_LABEL, PREDICTION_COL, predict
-from lanewise.operators.dedup import first_per_key, newest_per_key
+from lanewise.operators.dedup import first_per_key, newest_per_key, side_by_side
 from lanewise.operators.feeds import (
     decode_emissions,
     decode_positions,
+    landed_emissions,
     to_storage_names,
     to_storage_types,
     value_text,
     with_row_id,
 )
+from lanewise.operators.filters import valid_emissions, valid_positions
 from lanewise.operators.windows import SLIDING_2M_30S, TUMBLING_50S
 from lanewise.plans import models
 from lanewise.plans.feeds import DECODE_EMISSION_FEED_SQL, DECODE_POSITION_FEED_SQL, DECODE_RESULT_FEED_SQL
@@ -47,6 +49,9 @@ from lanewise.plans.search import (
 )
 from lanewise.plans.windows import sql_label, sql_means, sql_tumbling
 from lanewise.schemas import (
+    CONGESTION_RESULT_FIELDS,
+    CONGESTION_TOPIC,
+    EMISSION_FIELDS,
     EMISSION_TOPIC,
     POLLUTION_RESULT_FIELDS,
     POLLUTION_TOPIC,
@@ -57,11 +62,11 @@ from lanewise.schemas import (
     WINDOW_POLLUTANTS,
     ddl,
 )
-from lanewise.session import path_exists, stable_dir, use_utc, work_dir
+from lanewise.session import finished_folders, path_exists, stable_dir, use_utc, work_dir
 from lanewise.sources.tables import read_table, table_glob
-from lanewise.sources.topics import Broker, batch_of_offset, read_recorded, read_topic
+from lanewise.sources.topics import Broker, batch_of_offset, none_of, read_recorded, read_topic
 from lanewise.streaming import monitors
-from lanewise.streaming.runs import KeyedLog, run_to_end, start
+from lanewise.streaming.runs import KeyedLog, Store, run_to_end, start
 
 _KEY = ["Date", "LaneId"]
 FIRED_POLLUTION_FIELDS = [("Date", "string"), ("WindowEnd", "string")] + POLLUTION_RESULT_FIELDS[1:]
@@ -90,14 +95,18 @@ def published(spark: SparkSession, out: Broker, topic: str, fields, keys=_KEY) -
 class _Run:
     """Folders of a job: checkpoint, published results, sink tables.
 
-    With ``data_dir`` they are the same for every run over that data, or those in
-    ``folder``: a later run goes on where the last one stopped.  Otherwise they are new.
+    With ``feed`` (the recorded messages it reads) they are the same for every run over that feed, or lie in
+    ``folder``: a later run reads only what has been added since.  Once a message file that an
+    earlier run may have read is changed or gone, they are new, since its messages are
+    in the old results.  Without ``feed`` they are always new.
     """
 
-    def __init__(self, spark: SparkSession, name: str, data_dir: str | None = None, folder: str | None = None):
-        if data_dir and not folder:
-            folder = stable_dir(spark, f"{name}-{hashlib.md5(data_dir.rstrip('/').encode()).hexdigest()[:12]}")
-        self.dir = folder or work_dir(spark, name)
+    def __init__(self, spark: SparkSession, name: str, feed: Broker | None = None, folder: str | None = None):
+        if feed:
+            digest = hashlib.md5(feed.path.encode()).hexdigest()[:12]
+            self.dir = _lasting_folder(spark, folder or stable_dir(spark, f"{name}-{digest}"), feed.path)
+        else:
+            self.dir = folder or work_dir(spark, name)
         self.checkpoint = f"{self.dir}/checkpoint"
         self.out = Broker.folder(f"{self.dir}/results")
 
@@ -105,6 +114,25 @@ class _Run:
         return f"{self.dir}/{name}"
 
 
+def _lasting_folder(spark: SparkSession, folder: str, feed: str) -> str:
+    """The newest ``run-N`` in ``folder`` whose message files are all unchanged, or the next one."""
+    identity = ["path", "length", "modificationTime"]
+    files = spark.read.format("binaryFile").load(feed).select(*identity)
+    runs = [int(name.removeprefix("files-")) for name in finished_folders(spark, folder) if name.startswith("files-")]
+    newest = max(runs, default=-1)
+    if runs:
+        known = spark.read.parquet(f"{folder}/files-{newest}")
+        if known.join(files, identity, "left_anti").isEmpty():
+            files = files.join(known, identity, "left_anti")
+        else:
+            newest += 1
+    else:
+        newest = 0
+    if newest not in runs or not files.isEmpty():
+        files.write.mode("append").parquet(f"{folder}/files-{newest}")
+    return f"{folder}/run-{newest}"
+
+
 # ------------------------------------------------------------ running monitors
 
 
@@ -116,7 +144,7 @@ def running_lane_pollution(
     ``folder`` keeps the checkpoint and the published results between runs.
     """
     use_utc(spark)
-    run = _Run(spark, "running-lane-pollution", data_dir, folder)
+    run = _Run(spark, "running-lane-pollution", recorded_feed(data_dir), folder)
     raw = read_topic(spark, recorded_feed(data_dir), EMISSION_TOPIC, "earliest")
     run_to_end(monitors.start_running_pollution(raw, run.out, run.checkpoint, console=console))
     return published(spark, run.out, POLLUTION_TOPIC, POLLUTION_RESULT_FIELDS)
@@ -125,12 +153,26 @@ def running_lane_pollution(
 def running_lane_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running distinct-vehicle estimate per lane and 50-second window; the final snapshot."""
     use_utc(spark)
-    run = _Run(spark, "running-lane-traffic", data_dir)
+    run = _Run(spark, "running-lane-traffic", recorded_feed(data_dir))
     raw = read_topic(spark, recorded_feed(data_dir), POSITION_TOPIC, "earliest")
     run_to_end(monitors.start_running_traffic(raw, run.out, run.checkpoint))
     return published(spark, run.out, TRAFFIC_TOPIC, TRAFFIC_RESULT_FIELDS)
 
 
+def running_lane_congestion(
+    spark: SparkSession, data_dir: str, console: bool = False, folder: str | None = None
+) -> DataFrame:
+    """Running congestion per lane and 50-second window: vehicles, those that stood still, and mean speed.
+
+    ``folder`` keeps the checkpoint and the published results between runs.
+    """
+    use_utc(spark)
+    run = _Run(spark, "running-lane-congestion", recorded_feed(data_dir), folder)
+    raw = read_topic(spark, recorded_feed(data_dir), POSITION_TOPIC, "earliest")
+    run_to_end(monitors.start_running_congestion(raw, run.out, run.checkpoint, console=console))
+    return published(spark, run.out, CONGESTION_TOPIC, CONGESTION_RESULT_FIELDS)
+
+
 def running_lane_traffic_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running distinct-vehicle estimate per lane over two-minute windows sliding every 30 s.
 
@@ -138,7 +180,7 @@ def running_lane_traffic_sliding(spark: SparkSession, data_dir: str) -> DataFram
     is kept per window and lane, as with tumbling windows.
     """
     use_utc(spark)
-    run = _Run(spark, "running-lane-traffic-sliding", data_dir)
+    run = _Run(spark, "running-lane-traffic-sliding", recorded_feed(data_dir))
     raw = read_topic(spark, recorded_feed(data_dir), POSITION_TOPIC, "earliest")
     run_to_end(monitors.start_running_traffic(raw, run.out, run.checkpoint, spec=SLIDING_2M_30S))
     return published(spark, run.out, TRAFFIC_TOPIC, TRAFFIC_RESULT_FIELDS)
@@ -194,12 +236,7 @@ def processing_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
         run_to_end(query)
     p = published(spark, run.out, POLLUTION_TOPIC, POLLUTION_RESULT_FIELDS)
     t = published(spark, run.out, TRAFFIC_TOPIC, TRAFFIC_RESULT_FIELDS)
-    return p.join(t, [p["Date"].eqNullSafe(t["Date"]), p["LaneId"].eqNullSafe(t["LaneId"])], "full").select(
-        F.coalesce(p["Date"], t["Date"]).alias("Date"),
-        F.coalesce(p["LaneId"], t["LaneId"]).alias("LaneId"),
-        *[p[n] for n, _ in POLLUTION_RESULT_FIELDS[2:]],
-        t["VehicleCount"],
-    )
+    return side_by_side(p, t, _KEY)
 
 
 # ------------------------------------------------------------ feeds arriving in parts
@@ -245,20 +282,19 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_only_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     """A pollution monitor that subscribes mid-feed and sees only later messages.
 
-    The first half of the feed is already retained when the monitor
-    subscribes from the latest offsets; the result covers only the second half.
+    The first half of the feed is already there when the monitor subscribes: its
+    first run passes those messages by, and its checkpoint remembers them.  The
+    result covers only the second half.
     """
     use_utc(spark)
     run = _Run(spark, "latest-only-subscription")
     feed = Broker.folder(run.path("feed"))
     first, rest = in_parts(topic_records(spark, data_dir, EMISSION_TOPIC), 2)
     deliver(first, feed, EMISSION_TOPIC)
-    offsets = run.path("subscription")
-    for _ in range(2):
-        raw = read_topic(spark, feed, EMISSION_TOPIC, "latest", offsets_path=offsets)
-        run_to_end(monitors.start_running_pollution(raw, run.out, run.checkpoint))
-        if _ == 0:
-            deliver(rest, feed, EMISSION_TOPIC)
+    raw = read_topic(spark, feed, EMISSION_TOPIC, "earliest")
+    run_to_end(monitors.start_running_pollution(none_of(raw), run.out, run.checkpoint))
+    deliver(rest, feed, EMISSION_TOPIC)
+    run_to_end(monitors.start_running_pollution(raw, run.out, run.checkpoint))
     return published(spark, run.out, POLLUTION_TOPIC, POLLUTION_RESULT_FIELDS)
 
 
@@ -286,23 +322,32 @@ def running_snapshot_messages(spark: SparkSession, data_dir: str, parts: int = 3
 
 
 def late_record_drop(spark: SparkSession, data_dir: str, parts: int = 3) -> DataFrame:
-    """How many rows the closed-window monitors drop as late, by topic and part of the feed.
+    """How many records the closed-window monitors drop as late, by topic and part of the feed.
 
-    The feed arrives in ``parts`` consecutive pieces.  The counts are Spark's own, taken
-    after records of one lane and window are first summed within a task.
+    The feed arrives in ``parts`` consecutive pieces.  A stream with the monitors' windows and
+    lateness counts the records that it takes; the valid records of a piece that it doesn't
+    count are the late ones, each of them, however many share a lane and window.
     """
     use_utc(spark)
-    counts = []
-    for topic, begin in ((EMISSION_TOPIC, monitors.start_closed_pollution), (POSITION_TOPIC, monitors.start_closed_traffic)):
+    found = []
+    valid = {
+        EMISSION_TOPIC: lambda raw: valid_emissions(decode_emissions(raw)),
+        POSITION_TOPIC: lambda raw: valid_positions(decode_positions(raw)),
+    }
+    for topic, keep in valid.items():
         run = _Run(spark, "late-records")
         feed = Broker.folder(run.path("feed"))
+        counted = KeyedLog(run.path("counted"), ["start"], schema="start timestamp, count bigint")
+        before = 0
         for part, piece in enumerate(in_parts(topic_records(spark, data_dir, topic), parts)):
             deliver(piece, feed, topic)
-            query = run_to_end(begin(read_topic(spark, feed, topic, "earliest"), run.out, run.checkpoint))
-            dropped = sum(s.numRowsDroppedByWatermark for p in query.recentProgress for s in p.stateOperators)
-            print(f"{topic}, part {part}: {dropped} rows dropped as late")
-            counts.append((topic, part, dropped))
-    return spark.createDataFrame(counts, "topic string, part int, dropped bigint")
+            run_to_end(monitors.start_counting(read_topic(spark, feed, topic, "earliest"), keep, counted, run.checkpoint))
+            taken = counted.read(spark).agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+            dropped = keep(piece).count() - (taken - before)
+            before = taken
+            print(f"{topic}, part {part}: {dropped} records dropped as late")
+            found.append((topic, part, dropped))
+    return spark.createDataFrame(found, "topic string, part int, dropped bigint")
 
 
 # ------------------------------------------------------------ radius search
@@ -324,7 +369,7 @@ def vehicles_near_stream(
 ) -> DataFrame:
     """The radius search over the live position feed: each vehicle's earliest qualifying record."""
     search = hashlib.md5(repr((lat, lon, km, start_time, end_time, vehicle_type)).encode()).hexdigest()[:12]
-    run = _Run(spark, f"vehicles-near-stream-{search}", data_dir)
+    run = _Run(spark, f"vehicles-near-stream-{search}", recorded_feed(data_dir))
     raw = read_topic(spark, recorded_feed(data_dir), POSITION_TOPIC, "earliest")
     rows = qualifying_positions(decode_positions(raw), lat, lon, km, start_time, end_time, vehicle_type)
     best = first_per_key(rows.select(*_NEAR_COLS), "vehicle_id", ["timestep_time", "partition", "offset"])
@@ -358,30 +403,78 @@ TRAFFIC_TABLE_SCHEMA = (
 )
 
 
-def _archive(spark, data_dir, topic, fields, table, schema, name) -> DataFrame:
+def _archive(spark, data_dir, topic, fields, table, schema, name, store=None, console=False) -> DataFrame:
     use_utc(spark)
     run = _Run(spark, name)
-    log = KeyedLog(run.path(table), ["id"], ["timestamp", "partition", "offset"], schema=schema)
+    store = store or Store(options={"path": run.dir})
+    log = KeyedLog(None, ["id"], ["timestamp", "partition", "offset"], schema=schema, store=store, table=table)
     raw = read_topic(spark, recorded_results(data_dir), topic, "earliest")
-    writer = raw.writeStream.foreachBatch(log.sink(lambda df: storable_results(df, fields, table)))
+    writer = raw.writeStream.foreachBatch(log.sink(lambda df: storable_results(df, fields, table), console))
     run_to_end(start(writer, run.checkpoint))
     return log.read(spark)
 
 
-def archive_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pollution result feed stored by window and lane, newest snapshot of each."""
+def archive_pollution(spark: SparkSession, data_dir: str, store: Store | None = None, console: bool = False) -> DataFrame:
+    """The pollution result feed stored by window and lane, newest snapshot of each, in ``store`` as table ``pollution``."""
     return _archive(
-        spark, data_dir, POLLUTION_TOPIC, POLLUTION_RESULT_FIELDS, "pollution", POLLUTION_TABLE_SCHEMA, "archive-pollution"
+        spark, data_dir, POLLUTION_TOPIC, POLLUTION_RESULT_FIELDS, "pollution", POLLUTION_TABLE_SCHEMA, "archive-pollution",
+        store, console,
     )
 
 
-def archive_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The traffic result feed stored by window and lane, newest count of each."""
+def archive_traffic(spark: SparkSession, data_dir: str, store: Store | None = None, console: bool = False) -> DataFrame:
+    """The traffic result feed stored by window and lane, newest count of each, in ``store`` as table ``traffic``."""
     return _archive(
-        spark, data_dir, TRAFFIC_TOPIC, TRAFFIC_RESULT_FIELDS, "traffic", TRAFFIC_TABLE_SCHEMA, "archive-traffic"
+        spark, data_dir, TRAFFIC_TOPIC, TRAFFIC_RESULT_FIELDS, "traffic", TRAFFIC_TABLE_SCHEMA, "archive-traffic", store, console
     )
 
 
+def lane_history(spark: SparkSession, data_dir: str, store: Store | None = None, console: bool = False) -> DataFrame:
+    """Both result feeds archived in ``store`` and read back as one history: pollution beside vehicle count.
+
+    A window and lane that only one feed knows keeps its row.  ``console`` prints the records stored.
+    """
+    pollution = archive_pollution(spark, data_dir, store, console).drop("id")
+    traffic = archive_traffic(spark, data_dir, store, console).drop("id")
+    return side_by_side(pollution, traffic, ["date", "laneid"])
+
+
+OBSERVATION_FIELDS = [n for n, _ in EMISSION_FIELDS]
+REJECTED_SCHEMA = "partition int, offset bigint, timestamp timestamp, value binary, reason string"
+
+
+def _first_sent(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*OBSERVATION_FIELDS).agg(F.min("first_sent").alias("first_sent"))
+
+
+def archive_emission_feed(
+    spark: SparkSession, data_dir: str, folder: str | None = None, store: Store | None = None
+) -> DataFrame:
+    """The emission feed as a history table: each observation once, with the earliest time it was sent.
+
+    Deliveries of one observation meet when the table is read or its folders are merged, so the
+    stream keeps no state, however long the history.  Records without a lane go to
+    table ``rejected`` with the reason.  ``folder`` keeps checkpoint and tables between runs.
+    """
+    use_utc(spark)
+    run = _Run(spark, "archive-emission-feed", recorded_feed(data_dir), folder)
+    store = store or Store(options={"path": run.dir})
+    schema = f"{ddl(EMISSION_FIELDS)}, first_sent timestamp"
+    observed = KeyedLog(None, OBSERVATION_FIELDS, schema=schema, store=store, table="observations", merge=_first_sent)
+    rejected = KeyedLog(None, ["partition", "offset"], schema=REJECTED_SCHEMA, store=store, table="rejected")
+
+    def land(df: DataFrame, batch_id: int) -> None:
+        rows = landed_emissions(df).persist()  # both tables come from one parse of the batch
+        sent = rows.filter("reason is null").withColumn("first_sent", F.col("timestamp"))
+        observed.write(_first_sent(sent), batch_id)
+        rejected.write(rows.filter("reason is not null").select("partition", "offset", "timestamp", "value", "reason"), batch_id)
+        rows.unpersist()
+
+    raw = read_topic(spark, recorded_feed(data_dir), EMISSION_TOPIC, "earliest")
+    run_to_end(start(raw.writeStream.foreachBatch(land), run.checkpoint))
+    return observed.read(spark)
+
+
 # ------------------------------------------------------------ scoring
 
 
@@ -406,14 +499,21 @@ def _scored(spark: SparkSession, scored: DataFrame, out: str, schema: str) -> Da
     return _read_csv(spark, out, schema)
 
 
+def _scored_folder(spark: SparkSession, data_dir: str, kind: str) -> str:
+    """Where messages scored with the current model of a kind are kept; a newly trained model starts a new folder."""
+    model = hashlib.md5(models.saved_folder(spark, data_dir, kind).encode()).hexdigest()[:12]
+    return _Run(spark, f"scored-{kind}-{model}", recorded_feed(data_dir)).path("csv")
+
+
 def score_position_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Cluster every position message with the saved clustering model, appended as CSV.
 
     A later run into the same folder adds the messages that came since.
     """
-    out = out or _Run(spark, "score-position-feed", data_dir).path("clusters-csv")
+    model = models.cluster_model(spark, data_dir)
+    out = out or _scored_folder(spark, data_dir, models.CLUSTER_MODEL)
     raw = read_topic(spark, recorded_feed(data_dir), POSITION_TOPIC, "earliest")
-    scored = assign_clusters(decode_positions(raw), centres(models.cluster_model(spark, data_dir)), ["vehicle_x", "vehicle_y"])
+    scored = assign_clusters(decode_positions(raw), centres(model), ["vehicle_x", "vehicle_y"])
     return _scored(spark, scored, out, "vehicle_x double, vehicle_y double, congestion_cluster int")
 
 
@@ -425,9 +525,10 @@ def score_emission_feed(spark: SparkSession, data_dir: str, out: str | None = No
 
     A later run into the same folder adds the messages that came since.
     """
-    out = out or _Run(spark, "score-emission-feed", data_dir).path("nox-csv")
+    model = models.nox_model(spark, data_dir)
+    out = out or _scored_folder(spark, data_dir, models.FOREST_MODEL)
     raw = read_topic(spark, recorded_feed(data_dir), EMISSION_TOPIC, "earliest")
-    scored = predict(models.nox_model(spark, data_dir), decode_emissions(raw))
+    scored = predict(model, decode_emissions(raw))
     return _scored(spark, scored, out, SCORED_EMISSION_SCHEMA)
 
 
@@ -458,6 +559,13 @@ RUNNING_LANE_POLLUTION_SQL = sql_means(sql_tumbling(50, DECODE_EMISSION_FEED_SQL
 RESUME_AFTER_STOP_SQL = RUNNING_LANE_POLLUTION_SQL
 
 
+RUNNING_LANE_CONGESTION_SQL = f"""
+SELECT Date, vehicle_lane AS LaneId, count(DISTINCT vehicle_id) AS VehicleCount,
+       count(DISTINCT CASE WHEN vehicle_speed = 0 THEN vehicle_id END) AS StoppedCount, avg(vehicle_speed) AS MeanSpeed
+FROM ({sql_tumbling(50, DECODE_POSITION_FEED_SQL)}) w GROUP BY ALL
+"""
+
+
 def _closed_windows_sql(decoded: str, keep: str, aggregates: str) -> str:
     wend = "(floor(epoch(timestamp) / 120) + 1) * 120"
     return f"""
@@ -515,3 +623,15 @@ ARCHIVE_POLLUTION_SQL = _archive_sql(
     POLLUTION_TOPIC, "pollution", ", ".join(f"{d} AS {d.lower()}" for _, d in WINDOW_POLLUTANTS)
 )
 ARCHIVE_TRAFFIC_SQL = _archive_sql(TRAFFIC_TOPIC, "traffic", "CAST(VehicleCount AS INTEGER) AS vehiclecount")
+
+LANE_HISTORY_SQL = f"""
+SELECT coalesce(p.date, t.date) AS date, coalesce(p.laneid, t.laneid) AS laneid,
+       {", ".join(d.lower() for _, d in WINDOW_POLLUTANTS)}, vehiclecount
+FROM ({ARCHIVE_POLLUTION_SQL}) p FULL JOIN ({ARCHIVE_TRAFFIC_SQL}) t
+  ON p.date = t.date AND p.laneid IS NOT DISTINCT FROM t.laneid
+"""
+
+ARCHIVE_EMISSION_FEED_SQL = f"""
+SELECT {", ".join(OBSERVATION_FIELDS)}, min(timestamp) AS first_sent
+FROM ({DECODE_EMISSION_FEED_SQL}) d WHERE vehicle_lane IS NOT NULL GROUP BY ALL
+"""

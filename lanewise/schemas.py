@@ -93,12 +93,20 @@ POLLUTION_RESULT_FIELDS = [("Date", "string"), ("LaneId", "string")] + [
     (name, "double") for _, name in WINDOW_POLLUTANTS
 ]
 TRAFFIC_RESULT_FIELDS = [("Date", "string"), ("LaneId", "string"), ("VehicleCount", "bigint")]
+CONGESTION_RESULT_FIELDS = [
+    ("Date", "string"),
+    ("LaneId", "string"),
+    ("VehicleCount", "bigint"),
+    ("StoppedCount", "bigint"),
+    ("MeanSpeed", "double"),
+]
 
 # Topic names used by the monitoring jobs.
 EMISSION_TOPIC = "trace-emission"
 POSITION_TOPIC = "trace-fcd"
 POLLUTION_TOPIC = "lane-pollution"
 TRAFFIC_TOPIC = "lane-traffic"
+CONGESTION_TOPIC = "lane-congestion"
 
 # Simulation clock origin: simulation second 0 is 2024-05-06 06:00:00 UTC.
 SIMULATION_ORIGIN = "2024-05-06 06:00:00"

@@ -15,6 +15,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -58,14 +59,29 @@ def stable_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/lanewise/{name}"
 
 
-def spread(df: DataFrame, rows_per_task: int = 1_000_000, least: int = 16) -> DataFrame:
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the shared folder and read back, so that it isn't worked out again."""
+    folder = work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def spread(df: DataFrame, rows_per_task: int = 1_000_000, least: int = 16, copies_per_task: int = 10_000) -> DataFrame:
     """Deal rows out by their values for iterative work, in an order of their own.
 
     Neither the number of cores nor the layout of the files has a say, so a
-    model fitted with a seed comes out the same on any cluster.
+    model fitted with a seed comes out the same on any cluster.  Equal rows are
+    first counted, then dealt out in lots of ``copies_per_task``, so a value that many
+    rows share doesn't fill one task.
     """
+    columns = [F.col(c) for c in df.columns]
+    lots = F.sequence(F.lit(0), F.floor((F.col("__copies") - 1) / copies_per_task))
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    dealt = counted.select(*columns, "__copies", F.explode(lots).alias("__lot"))
+    size = F.least(F.lit(copies_per_task), F.col("__copies") - F.col("__lot") * copies_per_task).cast("int")
     parts = max(least, -(-df.count() // rows_per_task))
-    return df.repartition(parts, *df.columns).sortWithinPartitions(*df.columns)
+    dealt = dealt.repartition(parts, *df.columns, "__lot").sortWithinPartitions(*df.columns, "__lot")
+    return dealt.select(*columns, F.explode(F.array_repeat(F.lit(0), size)).alias("__copy")).drop("__copy")
 
 
 def is_local_path(path: str) -> bool:
@@ -84,3 +100,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` that a Spark job has finished writing, on any Hadoop file system."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+    return [name for name in names if path_exists(spark, f"{path}/{name}/_SUCCESS")]

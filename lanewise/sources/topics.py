@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.schemas import MESSAGE_SCHEMA
-from lanewise.session import path_exists
 
 
 @dataclass(frozen=True)
@@ -58,60 +57,31 @@ def kafka_source_options(broker: Broker, topic: str, starting: str) -> dict:
     return {**broker.options, "subscribe": topic, "startingOffsets": starting}
 
 
-def _end_offsets(spark: SparkSession, broker: Broker, topic: str) -> DataFrame:
-    """Current last offset of each partition of a file-backed topic (one row per partition)."""
-    recorded = spark.read.format(broker.format).schema(MESSAGE_SCHEMA).load(broker.topic_path(topic))
-    return recorded.filter(F.col("topic") == topic).groupBy("partition").agg(F.max("offset").alias("end"))
-
-
 def read_topic(
-    spark: SparkSession,
-    broker: Broker,
-    topic: str,
-    starting: str = "latest",
-    max_files_per_trigger: int | None = None,
-    offsets_path: str | None = None,
+    spark: SparkSession, broker: Broker, topic: str, starting: str = "latest", max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Subscribe to a topic as a stream of broker records.
 
-    ``starting="latest"`` sees only messages published after subscribing, as
-    a new Kafka consumer does by default; ``"earliest"`` replays the retained
-    history first.  For a file-backed topic, "latest" starts past the last
-    offset of every partition at subscription time (a small per-partition
-    lookup, inlined into the stream's filter as a map).  Pass ``offsets_path`` (a
-    file under the query's checkpoint) so that a restarted query keeps its
-    first subscription point instead of skipping what arrived meanwhile.
+    ``starting="latest"`` sees only messages published after subscribing, as a new
+    Kafka consumer does by default; ``"earliest"`` replays the retained history
+    first.  A file-backed topic has no latest offset: read it from the earliest, and
+    run the query once over :func:`none_of` the stream, so that its own
+    checkpoint marks what was there before.
     """
+    options = kafka_source_options(broker, topic, starting)
     if broker.is_kafka:
-        return spark.readStream.format("kafka").options(**kafka_source_options(broker, topic, starting)).load()
-    if starting not in ("earliest", "latest"):
-        raise ValueError("starting must be 'earliest' or 'latest'")
+        return spark.readStream.format("kafka").options(**options).load()
+    if starting == "latest":
+        raise ValueError("a file-backed topic is read from the earliest message")
     reader = spark.readStream.format(broker.format).schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.load(broker.topic_path(topic)).filter(F.col("topic") == topic)
-    if starting == "latest":
-        ends = subscription_offsets(spark, broker, topic, offsets_path)
-        if ends:
-            # One map lookup, however many partitions the topic has; a
-            # partition that appeared after subscribing is read from its start.
-            pairs = [(F.lit(int(p)).cast("int"), F.lit(int(end)).cast("bigint")) for p, end in ends.items()]
-            start_after = F.create_map(*[c for pair in pairs for c in pair])
-            end = F.try_element_at(start_after, F.col("partition"))
-            stream = stream.filter(end.isNull() | (F.col("offset") > end))
-    return stream
-
-
-def subscription_offsets(spark: SparkSession, broker: Broker, topic: str, offsets_path: str | None) -> dict:
-    """Last offset per partition at first subscription, kept at ``offsets_path``."""
-    if offsets_path and path_exists(spark, offsets_path):
-        saved = spark.read.parquet(offsets_path)
-    else:
-        saved = _end_offsets(spark, broker, topic)
-        if offsets_path:
-            saved.write.mode("overwrite").parquet(offsets_path)
-            saved = spark.read.parquet(offsets_path)
-    return {r["partition"]: r["end"] for r in saved.collect()}
+    return reader.load(broker.topic_path(topic)).filter(F.col("topic") == topic)
+
+
+def none_of(stream: DataFrame) -> DataFrame:
+    """No message of a stream: a query over it passes the retained ones by, and goes on after them."""
+    return stream.filter(F.col("offset") < 0)
 
 
 def read_topic_history(spark: SparkSession, broker: Broker, topic: str, **kw) -> DataFrame:

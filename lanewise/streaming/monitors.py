@@ -30,14 +30,15 @@ from lanewise.operators.windows import (
     TUMBLING_2M,
     TUMBLING_50S,
     WindowSpec,
+    lane_congestion,
     lane_distinct_vehicles,
     lane_pollution_avg,
     lane_pollution_sum,
     lane_record_count,
 )
-from lanewise.schemas import POLLUTION_TOPIC, TRAFFIC_TOPIC, WINDOW_POLLUTANTS
+from lanewise.schemas import CONGESTION_TOPIC, POLLUTION_TOPIC, TRAFFIC_TOPIC, WINDOW_POLLUTANTS
 from lanewise.sources.topics import Broker, publish
-from lanewise.streaming.runs import start
+from lanewise.streaming.runs import KeyedLog, start
 
 LATENESS = "20 seconds"
 _POLLUTANTS = [src for src, _ in WINDOW_POLLUTANTS]
@@ -78,6 +79,12 @@ def traffic_estimates(
     return lane_distinct_vehicles(rows, spec, method)
 
 
+def congestion(raw: DataFrame, spec: WindowSpec = TUMBLING_50S, clock: str = "simulation", lateness=None):
+    """Vehicles, standing vehicles and mean speed per lane and window of raw position-feed records."""
+    rows = on_clock(decode_positions(raw), ["vehicle_lane", "vehicle_id", "vehicle_speed"], clock, lateness)
+    return lane_congestion(rows, spec)
+
+
 def closed_pollution_sums(raw: DataFrame, lateness: str = LATENESS, spec: WindowSpec = TUMBLING_2M):
     """Summed pollution per lane and closed message-time window (no lane: dropped)."""
     rows = on_clock(decode_emissions(raw), ["vehicle_lane", *_POLLUTANTS], "message", lateness)
@@ -144,17 +151,39 @@ def start_running_pollution(
     return start_publishing(results, out, POLLUTION_TOPIC, checkpoint, "update", trigger, console=console)
 
 
-def start_running_traffic(raw, out: Broker, checkpoint: str, trigger=None, lateness=None, spec: WindowSpec = TUMBLING_50S):
+def start_running_traffic(
+    raw, out: Broker, checkpoint: str, trigger=None, lateness=None, console=False, spec: WindowSpec = TUMBLING_50S
+):
     """Running distinct-vehicle estimate per lane and window (50 s by default), to the traffic topic."""
-    return start_publishing(traffic_estimates(raw, spec, lateness=lateness), out, TRAFFIC_TOPIC, checkpoint, "update", trigger)
+    results = traffic_estimates(raw, spec, lateness=lateness)
+    return start_publishing(results, out, TRAFFIC_TOPIC, checkpoint, "update", trigger, console=console)
 
 
-def start_closed_pollution(raw, out: Broker, checkpoint: str, trigger=None, label_fired: bool = False):
-    """Summed pollution per lane, published once per closed two-minute window."""
+def start_running_congestion(
+    raw, out: Broker, checkpoint: str, trigger=None, lateness=None, console=False, spec: WindowSpec = TUMBLING_50S
+):
+    """Running vehicle count, standing vehicles and mean speed per lane and window, to the congestion topic."""
+    results = congestion(raw, spec, lateness=lateness)
+    return start_publishing(results, out, CONGESTION_TOPIC, checkpoint, "update", trigger, console=console)
+
+
+def start_closed_pollution(
+    raw, out: Broker, checkpoint: str, trigger=None, label_fired: bool = False, console=False, spec: WindowSpec = TUMBLING_2M
+):
+    """Summed pollution per lane, published once per closed window (two minutes by default)."""
     extra = with_fire_label if label_fired else None
-    return start_publishing(closed_pollution_sums(raw), out, POLLUTION_TOPIC, checkpoint, "append", trigger, extra=extra)
+    results = closed_pollution_sums(raw, spec=spec)
+    return start_publishing(results, out, POLLUTION_TOPIC, checkpoint, "append", trigger, extra=extra, console=console)
+
+
+def start_closed_traffic(raw, out: Broker, checkpoint: str, trigger=None, console=False, spec: WindowSpec = TUMBLING_2M):
+    """Valid position records per lane, published once per closed window (two minutes by default)."""
+    results = closed_traffic_counts(raw, spec=spec)
+    return start_publishing(results, out, TRAFFIC_TOPIC, checkpoint, "append", trigger, console=console)
 
 
-def start_closed_traffic(raw, out: Broker, checkpoint: str, trigger=None):
-    """Valid position records per lane, published once per closed two-minute window."""
-    return start_publishing(closed_traffic_counts(raw), out, TRAFFIC_TOPIC, checkpoint, "append", trigger)
+def start_counting(raw, valid: Callable[[DataFrame], DataFrame], counted: KeyedLog, checkpoint: str, trigger=None):
+    """Count the records that the closed-window monitors take, per window; those they drop as late are missing from it."""
+    rows = valid(raw).withWatermark("timestamp", LATENESS).groupBy(F.window("timestamp", TUMBLING_2M.size)).count()
+    rows = rows.select(F.col("window.start").alias("start"), "count")
+    return start(rows.writeStream.outputMode("update").foreachBatch(counted.sink()), checkpoint, trigger)

@@ -152,3 +152,18 @@ def test_forest_depth_sweep(spark, small_dir):
     for r in rows:
         assert 0.0 <= r["mae"] <= r["rmse"]
         assert r["mae"] < 0.8 * mad
+
+
+def test_rows_are_dealt_evenly_and_alike_when_a_third_are_equal(spark):
+    from lanewise.session import spread
+
+    rows = spark.range(300_000).select(F.when(F.col("id") % 3 == 0, 0.0).otherwise(F.col("id").cast("double")).alias("a"), F.lit(None).cast("double").alias("b"))
+
+    def dealt(df):
+        out = spread(df, rows_per_task=20_000, copies_per_task=1_000)
+        return out.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n"), F.sum("a").alias("total")).orderBy("task").collect()
+
+    found = dealt(rows)
+    assert sum(r.n for r in found) == 300_000
+    assert max(r.n for r in found) < 2 * 300_000 / len(found)
+    assert found == dealt(rows.repartition(7))

@@ -4,15 +4,17 @@ double nothing, replays leave tables unchanged, estimates stay in bounds."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
+from lanewise.operators.windows import SLIDING_2M_30S, lane_congestion
 from lanewise.plans import models, streams, windows
 from lanewise.schemas import MESSAGE_SCHEMA
-from lanewise.sources.topics import Broker, kafka_source_options, read_topic
+from lanewise.sources.topics import Broker, kafka_source_options, none_of, read_topic
 from lanewise.streaming import monitors
-from lanewise.streaming.runs import KeyedLog, run_to_end, start
+from lanewise.streaming.runs import KeyedLog, Store, run_to_end, start
 from tests.helpers import assert_same_rows
 
 
@@ -110,14 +112,103 @@ def test_archive_matches_reference_and_replay_changes_nothing(spark, medium_dir,
 
 
 def test_late_records_are_counted_once_their_window_has_closed(spark, tmp_path):
-    # Made-up feed: the last part holds two records of long closed windows.
+    # Made-up feed: the last part holds three records of long closed windows, two of them of one lane and window.
     base = dt.datetime(2024, 5, 6, 6, 0, 0)
     value = b'{"vehicle_id": "a", "vehicle_lane": "l", "vehicle_CO": 1.0}'
     rows = [(None, value, topic, 0, i, base + dt.timedelta(seconds=s), 0)
-            for topic in ("trace-emission", "trace-fcd") for i, s in enumerate([0, 1000, 2000, 2010, 5, 300])]
-    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(str(tmp_path / "feed_messages.parquet"))
+            for topic in ("trace-emission", "trace-fcd") for i, s in enumerate([0, 1000, 1010, 2000, 2010, 2020, 5, 7, 300])]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "feed_messages.parquet"))
     got = {(r["topic"], r["part"]): r["dropped"] for r in streams.late_record_drop(spark, str(tmp_path)).collect()}
-    assert got == {(t, p): 2 * (p == 2) for t in ("trace-emission", "trace-fcd") for p in range(3)}
+    assert got == {(t, p): 3 * (p == 2) for t in ("trace-emission", "trace-fcd") for p in range(3)}
+
+
+def test_keyed_log_reads_few_folders_and_keeps_the_newest(spark, tmp_path):
+    log = KeyedLog(str(tmp_path / "t"), ["k"], ["at"], schema="k int, at int, v string")
+    log.FAN = 3
+    want = {}
+    for batch in range(11):
+        # Made-up rows: an old message arrives again in every batch and must lose.
+        rows = [(batch % 2, batch, f"new {batch}"), (5, 0, f"old {batch}"), (5, 9, "kept")]
+        want |= {batch % 2: f"new {batch}", 5: "kept"}
+        log.write(spark.createDataFrame(rows, log.schema), batch)
+    read = log.read(spark)
+    assert {r.k: r.v for r in read.collect()} == want
+    folders = {f.rsplit("/", 2)[-2] for f in log._files(spark).inputFiles()}
+    assert folders == {"0-8", "9-9", "10-10"}
+    # A batch that is stored again, as after a failure, changes nothing.
+    log.write(spark.createDataFrame([(0, 8, "new 8"), (5, 0, "old 8"), (5, 9, "kept")], log.schema), 8)
+    assert {r.k: r.v for r in log.read(spark).collect()} == want
+
+
+@pytest.mark.parametrize("fmt", ["orc", "json", "org.apache.spark.sql.parquet"])
+def test_history_lies_in_the_store_that_the_caller_names(spark, small_dir, duck_small, tmp_path, fmt, capfd):
+    if fmt.startswith("org"):
+        # A source that takes appended batches, as a database does; its "table" option is a path here.
+        store = Store(fmt, {}, table_option="path")
+        archive = KeyedLog(None, ["id"], ["timestamp", "partition", "offset"], store=store, table=str(tmp_path / "pollution"))
+        raw = streams.read_recorded(spark, Broker.table(f"{small_dir}/result_messages.parquet"), "lane-pollution")
+        for batch, piece in enumerate([*streams.in_parts(raw, 2), raw]):
+            archive.write(streams.storable_results(piece, streams.POLLUTION_RESULT_FIELDS, "pollution"), batch)
+        assert_same_rows(archive.read(spark).collect(), duck_small.sql(streams.ARCHIVE_POLLUTION_SQL).fetchall())
+        return
+    store = Store(fmt, {"path": str(tmp_path / "store")})
+    got = streams.lane_history(spark, small_dir, store, console=True)
+    assert_same_rows(got.collect(), duck_small.sql(streams.LANE_HISTORY_SQL).fetchall())
+    assert {p.name for p in (tmp_path / "store").iterdir()} == {"pollution", "traffic"}
+    assert "vehiclecount" in capfd.readouterr().out
+    # Archiving both feeds again into the same store changes nothing.
+    assert_same_rows(streams.lane_history(spark, small_dir, store).collect(), got.collect())
+
+
+def test_a_feed_rewritten_in_place_gives_the_new_result(spark, small_dir, medium_dir, tmp_path):
+    feed, job = str(tmp_path / "data"), str(tmp_path / "job")
+    old = spark.read.parquet(f"{small_dir}/feed_messages.parquet")
+    old.write.parquet(f"{feed}/feed_messages.parquet")
+    first = streams.running_lane_congestion(spark, feed, folder=job).collect()
+    assert_same_rows(first, streams.running_lane_congestion(spark, small_dir).collect())
+    new = spark.read.parquet(f"{medium_dir}/feed_messages.parquet")
+    new.write.mode("overwrite").parquet(f"{feed}/feed_messages.parquet")
+    second = streams.running_lane_congestion(spark, feed, folder=job).collect()
+    assert len(second) > len(first)
+    assert_same_rows(second, streams.running_lane_congestion(spark, medium_dir).collect())
+
+
+def test_observations_are_stored_once_however_they_arrive(spark, small_dir, duck_small, tmp_path):
+    feed, job = str(tmp_path / "feed"), str(tmp_path / "job")
+    parts = streams.in_parts(spark.read.parquet(f"{small_dir}/feed_messages.parquet"), 3)
+    # The last part comes first, and one part comes again under new offsets.
+    again = parts[1].withColumn("offset", F.col("offset") + 1_000_000).withColumn("timestamp", F.col("timestamp") + F.expr("interval 1 hour"))
+    for piece in (parts[2], parts[1], again, parts[0]):
+        piece.write.mode("append").parquet(f"{feed}/feed_messages.parquet")
+        got = streams.archive_emission_feed(spark, feed, folder=job)
+    assert_same_rows(got.collect(), duck_small.sql(streams.ARCHIVE_EMISSION_FEED_SQL).fetchall())
+    rejected = KeyedLog(f"{job}/run-0/rejected", ["partition", "offset"], schema=streams.REJECTED_SCHEMA).read(spark)
+    want = duck_small.sql(f"SELECT \"offset\" FROM ({streams.DECODE_EMISSION_FEED_SQL}) WHERE vehicle_lane IS NULL").fetchall()
+    assert {r["offset"] for r in rejected.collect()} >= {o for (o,) in want} and want
+
+
+def test_congestion_on_a_stream_equals_batch_and_prints_its_snapshots(spark, small_dir, capfd):
+    got = streams.running_lane_congestion(spark, small_dir, console=True).collect()
+    rows = monitors.on_clock(streams.decode_positions(streams.topic_records(spark, small_dir, "trace-fcd")),
+                             ["vehicle_lane", "vehicle_id", "vehicle_speed"])
+    assert_same_rows(got, lane_congestion(rows).collect())
+
+
+@pytest.mark.parametrize("begin", [monitors.start_closed_pollution, monitors.start_closed_traffic, monitors.start_running_traffic])
+def test_monitors_take_a_window_and_print_to_the_console(spark, small_dir, tmp_path, begin, capfd):
+    topic = "trace-emission" if begin is monitors.start_closed_pollution else "trace-fcd"
+    raw = read_topic(spark, streams.recorded_feed(small_dir), topic, "earliest")
+    out = Broker.folder(str(tmp_path / "results"))
+    run_to_end(begin(raw, out, str(tmp_path / "checkpoint"), console=True, spec=SLIDING_2M_30S))
+    ends = {m["Date"][-2:] for m in map(lambda r: json.loads(bytes(r.value)), spark.read.parquet(out.path).collect())}
+    assert ends == {"00", "30"}
+    assert "LaneId" in capfd.readouterr().out
+
+
+def test_scored_rows_are_exported_in_full(spark, small_dir, tmp_path, capfd):
+    scored = streams.score_position_feed(spark, small_dir, str(tmp_path / "scored"))
+    exported = capfd.readouterr().out.split("merged export of ")[1].split(": ", 1)[1].splitlines()[0]
+    assert_same_rows(spark.read.schema(scored.schema).csv(exported).collect(), scored.collect())
 
 
 def test_stream_scoring_equals_batch_scoring(spark, small_dir):
@@ -185,7 +276,7 @@ def test_processing_time_windows_cover_every_lane_once_per_window(spark, small_d
     assert {lane for _, lane in keys if lane is not None} == lanes
 
 
-def test_latest_subscription_reads_new_partitions_from_their_start(spark, tmp_path):
+def test_a_subscription_passes_retained_messages_by(spark, tmp_path):
     # Made-up broker records: partition 0 holds offsets 0-2 when the subscription starts.
     broker = Broker.folder(str(tmp_path / "topics"))
     stamp = dt.datetime(2024, 5, 6, 6, 0, 0)
@@ -194,15 +285,20 @@ def test_latest_subscription_reads_new_partitions_from_their_start(spark, tmp_pa
         rows = [(None, b"{}", "t", part, off, stamp, 0) for off in offsets]
         return spark.createDataFrame(rows, MESSAGE_SCHEMA)
 
+    def run(stream):
+        writer = stream.select("partition", "offset").writeStream.format("parquet").option("path", str(tmp_path / "out"))
+        run_to_end(start(writer, str(tmp_path / "checkpoint")))
+
     streams.deliver(records(0, [0, 1, 2]), broker, "t")
-    stream = read_topic(spark, broker, "t", "latest")
+    stream = read_topic(spark, broker, "t", "earliest")
+    run(none_of(stream))
     streams.deliver(records(0, [3, 4]), broker, "t")
     streams.deliver(records(1, [0, 1]), broker, "t")
-    out = str(tmp_path / "out")
-    writer = stream.select("partition", "offset").writeStream.format("parquet").option("path", out)
-    run_to_end(start(writer, str(tmp_path / "checkpoint")))
-    got = sorted((r["partition"], r["offset"]) for r in spark.read.parquet(out).collect())
+    run(stream)
+    got = sorted((r["partition"], r["offset"]) for r in spark.read.parquet(str(tmp_path / "out")).collect())
     assert got == [(0, 3), (0, 4), (1, 0), (1, 1)]
+    with pytest.raises(ValueError):
+        read_topic(spark, broker, "t", "latest")
 
 
 def test_later_runs_take_only_new_records_and_lose_none(spark, small_dir, medium_dir, tmp_path):
