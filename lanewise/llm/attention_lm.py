@@ -200,7 +200,7 @@ def _learned(model: AttentionModel, seen: dict[str, np.ndarray]):
         training, rng, nothing = Training(model, seen), np.random.default_rng(0), len(model.key) - 1
         uses, table, ids = np.zeros(nothing + 1), WordTable(), Ragged(np.int32)
         for batch in batches:
-            for texts in chunks(batch.column(0).to_pylist(), 1_000_000):
+            for texts in chunks(batch.column(0), 1_000_000):
                 if table.full():
                     table, ids = WordTable(), Ragged(np.int32)
                 rows = [table.numbers([*t.lower().split(), END]) for t in texts]
@@ -251,7 +251,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.record_batch([pa.array(table.take_new(), pa.binary()), pa.array(counts[: len(table)])], ["word", "n"])
 
     for batch in batches:
-        for texts in chunks(batch.column(0).to_pylist()):
+        for texts in chunks(batch.column(0)):
             numbers = np.concatenate([table.numbers([*t.lower().split(), END]) for t in texts])
             found = np.bincount(numbers, minlength=len(table))
             found[: len(counts)] += counts
@@ -276,7 +276,7 @@ def _scores(model: AttentionModel, words: list[bytes], counts: np.ndarray, total
         table, ids, known = per_worker("scored words", model.name, lambda: [WordTable(), Ragged(np.int32), np.zeros(0, np.int64)])
         for column in columns:
             out = []
-            for texts in chunks(column.to_pylist(), 1_000_000):
+            for texts in chunks(column, 1_000_000):
                 if table.full():
                     table, ids, known = WordTable(), Ragged(np.int32), np.zeros(0, np.int64)
                 split = [[*t.lower().split(), END] for t in texts]

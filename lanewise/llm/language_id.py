@@ -104,7 +104,7 @@ def _count_pieces(model: LanguageModel):
         for batch in batches:
             names = batch.column(0).to_pylist()
             at = 0
-            for texts in chunks(batch.column(1).to_pylist()):
+            for texts in chunks(batch.column(1)):
                 for language, text in zip(names[at : at + len(texts)], texts):
                     if language not in languages:
                         languages[language] = len(languages)
@@ -159,7 +159,7 @@ def predicted_language(model: LanguageModel, text: str | Column = "text") -> Col
         table, fits, lettered = per_worker("languages", model.key, lambda: [WordTable(), None, None])
         for column in columns:
             names, scores = [], []
-            for texts in chunks(column.to_pylist()):
+            for texts in chunks(column):
                 if table.full() or fits is None:
                     table, fits, lettered = WordTable(), np.zeros((0, len(model.languages))), np.zeros(0, bool)
                 rows = [table.numbers(t.lower().split()) for t in texts]

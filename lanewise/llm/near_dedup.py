@@ -101,7 +101,7 @@ def _signed(width: int):
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             rows = []
-            for texts in chunks(column.to_pylist()):
+            for texts in chunks(column):
                 for text in texts:
                     s = shingles(text, width)
                     digest = xxhash.xxh3_128_digest(s.tobytes())

@@ -84,7 +84,7 @@ def token_pieces(tokenizer: bytes, length: int = LENGTH, text: str | Column = "t
         table, ids = per_worker("token ids", str(zlib.crc32(tokenizer)), lambda: [WordTable(), Ragged("<u4")])
         for column in columns:
             sizes, rows = [], []
-            for texts in chunks(column.to_pylist()):
+            for texts in chunks(column):
                 if table.full():
                     table, ids = WordTable(), Ragged("<u4")
                 numbers = [table.numbers(t.lower().split()) for t in texts]

@@ -74,7 +74,7 @@ def token_count(model: bytes, text: str | Column = "text") -> Column:
         table, counts = per_worker("piece counts", key, lambda: [WordTable(), np.zeros(0, np.int64)])
         for column in columns:
             totals = []
-            for texts in chunks(column.to_pylist()):
+            for texts in chunks(column):
                 if table.full():
                     table, counts = WordTable(), np.zeros(0, np.int64)
                 rows = [table.numbers(t.split(b" ")) if t else np.zeros(0, np.int64) for t in texts]

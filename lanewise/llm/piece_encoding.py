@@ -126,7 +126,7 @@ def encoded(model: bytes, text: str | Column = "text") -> Column:
         table, ids = per_worker("piece ids", key, lambda: [WordTable(), Ragged(np.int32)])
         for column in columns:
             values, lengths, intact = [], [], []
-            for texts in chunks(column.to_pylist()):
+            for texts in chunks(column):
                 if table.full():
                     table, ids = WordTable(), Ragged(np.int32)
                 rows = [table.numbers(t.split(b" ")) if t else np.zeros(0, np.int64) for t in texts]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lanewise.llm import (
     attention_lm,
+    byte_bpe,
     embedding_dedup,
     language_id,
     near_dedup,
@@ -14,6 +15,8 @@ from lanewise.llm import (
     piece_counts,
     piece_encoding,
     quality_rules,
+    source_divergence,
+    token_alignment,
     toxicity,
 )
 from lanewise.llm.pieces import model_path, read_file
@@ -86,3 +89,27 @@ def document_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     bucket = id_bucket("doc_id", 7)
     scored = attention_lm.text_scores(docs, docs.where(F.coalesce(bucket != 2, F.lit(True))), read_file(spark, model_path()))
     return scored.withColumn("held_out", F.coalesce(bucket == 2, F.lit(False)))
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are in all of them."""
+    byte_level, pieces = read_file(spark, token_alignment.byte_tokenizer_path()), read_file(spark, model_path())
+    docs = _table(spark, data_dir, "documents").select("doc_id", token_alignment.aligned(byte_level, pieces).alias("found"))
+    groups = F.when(F.col("found.groups") == "", "").otherwise(F.sha2(F.col("found.groups"), 256))
+    docs = docs.select(F.col("doc_id").cast("bigint"), "found.n_a", "found.n_b", "found.links", groups.alias("groups_sha256"))
+    number = F.size("links").cast("bigint")
+    return token_alignment.with_link_support(docs).select(
+        "doc_id", "n_a", "n_b", number.alias("n_groups"), number.alias("n_links"), "n_best", "count_sum", "groups_sha256")
+
+
+def document_byte_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as byte-level BPE ids, and those ids decoded, as digests."""
+    ranks = read_file(spark, byte_bpe.ranks_path())
+    ids = _table(spark, data_dir, "documents").select("doc_id", byte_bpe.encoded(ranks).alias("ids"))
+    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                      F.sha2(byte_bpe.decoded(ranks, "ids"), 256).alias("decoded_sha256"))
+
+
+def source_wording(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's wording is from that of the other sources in its language, and by which terms."""
+    return source_divergence.divergence(_table(spark, data_dir, "documents"))

@@ -94,7 +94,7 @@ def _present(signs: list[bytes]):
         table, held = per_worker("signs", key, lambda: [WordTable(), Ragged(np.int32)])
         for column in columns:
             found = []
-            for texts in chunks(column.to_pylist()):
+            for texts in chunks(column):
                 if table.full():
                     table, held = WordTable(), Ragged(np.int32)
                 rows = [table.numbers(t.lower().split()) for t in texts]

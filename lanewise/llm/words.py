@@ -6,22 +6,28 @@ binary), so splitting and lower-casing A-Z need no decoding.
 
 Most words of a corpus are repeats.  :class:`WordTable` numbers the distinct
 ones, so that an operator does its costly work per distinct word and handles a
-text as an array of numbers.  A table lives as long as the Python worker and is
-emptied when it holds ``limit`` words, which bounds its memory and changes no
-result.
+text as an array of numbers.  :class:`WordValues` adds what was worked out for
+each word.  Tables live as long as the Python worker; once one takes ``limit``
+bytes it starts anew, or with the words of the latest texts, which bounds its
+memory and changes no result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TABLE_WORDS = 700_000
+TABLE_BYTES = 64_000_000
 CHUNK_BYTES = 4_000_000
+#: What a dictionary takes for a word besides its bytes.
+_ENTRY_BYTES = 120
 
 _kept: dict[str, list] = {}
 
@@ -41,66 +47,139 @@ def per_worker(name: str, key: str, make: Callable[[], object]) -> object:
     return _kept[name][1]
 
 
-def chunks(texts: Iterable[bytes | None], limit: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
-    """Texts in order, in lists of about ``limit`` bytes; a null text is empty."""
-    held, size = [], 0
-    for text in texts:
-        held.append(text or b"")
-        size += len(held[-1]) + 64
-        if size >= limit:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
+def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[list]:
+    """An Arrow column's texts in order, in lists of about ``limit`` bytes; a null text is empty."""
+    empty = b"" if pa.types.is_binary(texts.type) or pa.types.is_large_binary(texts.type) else ""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 64)
+    at = 0
+    while at < len(texts):
+        stop = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + limit)) + 1
+        yield [empty if t is None else t for t in texts.slice(at, stop - at).to_pylist()]
+        at = stop
 
 
 class WordTable(dict):
     """Numbers for words in order of first sight.  ``new`` holds those seen since ``take_new``."""
 
-    def __init__(self, limit: int = TABLE_WORDS):
+    def __init__(self, limit: int = TABLE_BYTES):
         super().__init__()
         self.limit = limit
-        self.new: list[bytes] = []
+        self.held = 0
+        self.new: list = []
 
-    def __missing__(self, word: bytes) -> int:
+    def __missing__(self, word) -> int:
         number = self[word] = len(self)
+        self.held += len(word) + _ENTRY_BYTES
         self.new.append(word)
         return number
 
-    def numbers(self, words: list[bytes]) -> np.ndarray:
+    def numbers(self, words: list) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
-    def take_new(self) -> list[bytes]:
+    def take_new(self) -> list:
         new, self.new = self.new, []
         return new
 
     def full(self) -> bool:
-        return len(self) >= self.limit
+        return self.held >= self.limit
+
+    def keep(self, numbers: np.ndarray) -> None:
+        """Forget all words but these, which are numbered anew in the order given."""
+        words = np.fromiter(self, object, len(self))[numbers].tolist()
+        self.clear()
+        self.update(zip(words, range(len(words))))
+        self.held = sum(map(len, words)) + _ENTRY_BYTES * len(words)
+
+
+class Grown:
+    """An array that grows at the end, with room to spare so that old values are seldom copied."""
+
+    def __init__(self, dtype):
+        self.room = np.empty(0, dtype)
+        self.size = 0
+
+    def extend(self, values: np.ndarray) -> None:
+        size = self.size + len(values)
+        if size > len(self.room):
+            room = np.empty(size + size // 2, self.room.dtype)
+            room[: self.size] = self.room[: self.size]
+            self.room = room
+        self.room[self.size : size] = values
+        self.size = size
+
+    def all(self) -> np.ndarray:
+        return self.room[: self.size]
 
 
 class Ragged:
     """Rows of different lengths in one flat array, grown at the end and read by row number."""
 
     def __init__(self, dtype):
-        self.values = np.zeros(0, dtype)
-        self.starts = np.zeros(0, np.int64)
-        self.lengths = np.zeros(0, np.int64)
+        self._values, self._ends = Grown(dtype), Grown(np.int64)
+        self._ends.extend(np.zeros(1, np.int64))
+
+    @property
+    def values(self) -> np.ndarray:
+        return self._values.all()
+
+    @property
+    def lengths(self) -> np.ndarray:
+        return np.diff(self._ends.all())
 
     def extend(self, values: np.ndarray, lengths: np.ndarray) -> None:
-        ends = np.cumsum(lengths) + len(self.values)
-        self.starts = np.concatenate([self.starts, ends - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.values = np.concatenate([self.values, values.astype(self.values.dtype, copy=False)])
+        self._ends.extend(np.cumsum(lengths) + self._values.size)
+        self._values.extend(values)
 
     def take(self, rows: np.ndarray) -> np.ndarray:
         """The values of these rows, one row after the other."""
-        lengths = self.lengths[rows]
-        ends = np.cumsum(lengths)
-        if not len(ends) or not ends[-1]:
-            return self.values[:0]
-        at = np.repeat(self.starts[rows] - (ends - lengths), lengths)
-        at += np.arange(ends[-1])
-        return self.values[at]
+        values, ends = self.values, self._ends.all()
+        rows_ = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends * values.itemsize), pa.py_buffer(values)])
+        data = rows_.take(pa.array(rows)).buffers()[2]
+        return np.frombuffer(data, values.dtype) if data else values[:0]
+
+    def only(self, rows: np.ndarray) -> Ragged:
+        """These rows as a new table."""
+        kept = Ragged(self.values.dtype)
+        kept.extend(self.take(rows), self.lengths[rows])
+        return kept
+
+
+class WordValues:
+    """Values of each distinct word: ``find`` works out those of new words, at most ``batch`` at a time.
+
+    ``find`` returns (values, lengths) for each of ``dtypes``.  A full table keeps the words of the latest texts.
+    """
+
+    def __init__(self, find: Callable[[list], Iterable[tuple[np.ndarray, np.ndarray]]], dtypes: list,
+                 limit: int = TABLE_BYTES, batch: int = 20_000):
+        self.find, self.batch = find, batch
+        self.table = WordTable(limit)
+        self.values = [Ragged(d) for d in dtypes]
+        self.latest = np.zeros(0, bool)
+
+    def numbers(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers in ``values`` of all words of these texts, and how many each text has."""
+        if self.table.full():
+            rows = np.flatnonzero(self.latest)
+            self.table.keep(rows)
+            self.values = [v.only(rows) for v in self.values]
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        numbers = np.fromiter(map(self.table.__getitem__, chain.from_iterable(texts)), np.int64, int(lengths.sum()))
+        new = self.table.take_new()
+        for a in range(0, len(new), self.batch):
+            for held, found in zip(self.values, self.find(new[a : a + self.batch])):
+                held.extend(*found)
+        self.latest = np.zeros(len(self.table), bool)
+        self.latest[numbers] = True
+        return numbers, lengths
+
+
+def sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Sum of each run of ``lengths`` values."""
+    total = np.concatenate([[0], np.cumsum(values)])
+    ends = np.cumsum(lengths)
+    return total[ends] - total[ends - lengths]
 
 
 def text_bytes(text: str | Column = "text") -> Column:
