@@ -97,9 +97,8 @@ def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", token_alignment.aligned(byte_level, pieces).alias("found"))
     groups = F.when(F.col("found.groups") == "", "").otherwise(F.sha2(F.col("found.groups"), 256))
     docs = docs.select(F.col("doc_id").cast("bigint"), "found.n_a", "found.n_b", "found.links", groups.alias("groups_sha256"))
-    number = F.size("links").cast("bigint")
     return token_alignment.with_link_support(docs).select(
-        "doc_id", "n_a", "n_b", number.alias("n_groups"), number.alias("n_links"), "n_best", "count_sum", "groups_sha256")
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def document_byte_ids(spark: SparkSession, data_dir: str) -> DataFrame:

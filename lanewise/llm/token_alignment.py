@@ -187,7 +187,7 @@ def link_counts(links: DataFrame) -> DataFrame:
 
 
 def with_link_support(docs: DataFrame, common: int = COMMON) -> DataFrame:
-    """``docs`` with ``n_best`` and ``count_sum`` over each row's ``links``, by their counts in all rows.
+    """``docs`` with ``n_links``, ``n_best`` and ``count_sum`` in place of ``links``, by the links' counts in all rows.
 
     Pairs with at least one in ``common`` of all links are looked up from a broadcast table of at most that many rows.  So
     no pair that is left to the shuffled join can fill a task.
@@ -202,6 +202,8 @@ def with_link_support(docs: DataFrame, common: int = COMMON) -> DataFrame:
     rare = looked.where("n is null").select("row", "a", "b").join(counts.where(~often), ["a", "b"])
     found = looked.where("n is not null").select("row", "n", "best").unionByName(rare.select("row", "n", "best"))
     support = found.groupBy("row").agg(F.count_if("best").alias("n_best"), F.sum("n").alias("count_sum"))
+    # The links themselves stay out of the shuffle.
+    docs = docs.withColumn("n_links", F.size("links").cast("bigint")).drop("links")
     joined = docs.join(support, docs[row] == support["row"], "left")
     return joined.select(*(docs[c] for c in docs.columns if c != row),
                          *(F.coalesce(support[c], F.lit(0)).alias(c) for c in ("n_best", "count_sum")))

@@ -109,6 +109,7 @@ def test_aligned_tokens(spark, common):
     texts = odd_texts(400, seed=2)
     docs = spark.createDataFrame(list(enumerate(texts)), "row int, text string").repartition(3)
     docs = docs.select("row", "text", token_alignment.aligned(byte_level, pieces).alias("f")).select("row", "text", "f.*")
+    links_of = {r.row: [tuple(link) for link in r.links] for r in docs.collect()}
     found = token_alignment.with_link_support(docs, common).collect()
     pair, processor = token_alignment.TokenizerPair(byte_level, pieces), SentencePieceProcessor(model_proto=pieces)
     expected = {i: plain_alignment(pair, processor, t) for i, t in enumerate(texts)}
@@ -119,7 +120,7 @@ def test_aligned_tokens(spark, common):
     assert len(found) == len(texts)
     for row in found:
         n_a, n_b, groups, links = expected[row.row]
-        assert (row.n_a, row.n_b, row.groups, [tuple(link) for link in row.links]) == (n_a, n_b, groups, links)
+        assert (row.n_a, row.n_b, row.groups, links_of[row.row], row.n_links) == (n_a, n_b, groups, links, len(links))
         assert row.count_sum == sum(counts[link] for link in links)
         assert row.n_best == sum(counts[link] == most[link[1]] for link in links)
 
