@@ -92,6 +92,13 @@ def lane_record_count(df: DataFrame, spec: WindowSpec = TUMBLING_2M) -> DataFram
     return _labelled(agg, ["VehicleCount"])
 
 
+def lane_state(df: DataFrame, spec: WindowSpec = SLIDING_2M_30S, seen: str = "seen") -> DataFrame:
+    """Summed pollution beside the number of rows whose ``seen`` is not null, per lane and window."""
+    aggs = [F.sum(src).alias(dst) for src, dst in WINDOW_POLLUTANTS]
+    agg = by_lane_window(df, spec).agg(*aggs, F.count(seen).alias("VehicleCount"))
+    return _labelled(agg, [*[d for _, d in WINDOW_POLLUTANTS], "VehicleCount"])
+
+
 def lane_energy_sum(df: DataFrame, spec: WindowSpec = TUMBLING_2M) -> DataFrame:
     """Fuel and electricity used per lane and window, with the number of records."""
     agg = by_lane_window(df, spec).agg(

@@ -29,6 +29,7 @@ from lanewise.ml.clusters import (
 from lanewise.ml.forest import (
     NOX_FEATURES,
     NOX_LABEL,
+    PREDICTION_COL,
     ForestParams,
     error_metrics,
     fit_forest,
@@ -36,13 +37,15 @@ from lanewise.ml.forest import (
     predict,
     with_label,
 )
+from lanewise.ml.lane_forecast import PREVIOUS, WINDOW_SECONDS, fit_forecast, forecasts, lane_counts, with_history
 from lanewise.ml.split import sides, with_split
 from lanewise.operators.windows import TUMBLING_2M
-from lanewise.session import path_exists, stable_dir, use_utc, work_dir
+from lanewise.session import path_exists, stable_dir, stored, use_utc, work_dir
 from lanewise.sources.tables import emission_trace, fcd_trace
 
 CLUSTER_MODEL = "position-clusters"
 FOREST_MODEL = "nox-forest"
+FORECAST_MODEL = "lane-forecast"
 SAVED = "models"
 SAVED_SCHEMA = "kind string, data string, folder string, saved_at timestamp"
 
@@ -228,6 +231,18 @@ def nox_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_metrics(predict_nox(spark, data_dir))
 
 
+def excess_emitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle, its mean NOx, what the saved forest expects of its fuel use, speed and noise, and the excess.
+
+    Every vehicle is listed; large excesses point to faulty exhaust cleaning.
+    """
+    rows = with_label(emission_trace(spark, data_dir)).filter("vehicle_id is not null")
+    scored = nox_model(spark, data_dir).transform(rows.select("vehicle_id", *NOX_FEATURES, NOX_LABEL))
+    means = scored.groupBy("vehicle_id").agg(
+        F.count(F.lit(1)).alias("records"), F.avg(NOX_LABEL).alias("observed"), F.avg(PREDICTION_COL).alias("predicted"))
+    return means.withColumn("excess", F.col("observed") - F.col("predicted"))
+
+
 def sweep_forest_depth(spark: SparkSession, data_dir: str, depths=(10, 15, 20, 30)) -> DataFrame:
     """Held-out rmse and mae of 20-tree forests of each maximum depth, one split for all."""
     train, test = emission_sides(spark, data_dir)
@@ -245,6 +260,28 @@ def sweep_forest_depth(spark: SparkSession, data_dir: str, depths=(10, 15, 20, 3
     return spark.createDataFrame(rows, "max_depth int, rmse double, mae double")
 
 
+# ---------------------------------------------------------------- traffic forecast
+
+
+def forecast_lane_traffic(spark: SparkSession, data_dir: str, learn_until: int = 15_000, until: int = 21_480) -> DataFrame:
+    """Vehicles that each lane is forecast to hold in every two-minute window after ``learn_until``, beside those that came.
+
+    The fitted model is saved; its error is printed beside that of repeating the count before.
+    """
+    history = stored(with_history(lane_counts(fcd_trace(spark, data_dir), learn_until, until)), "lane-history")
+    ended = (F.col("window") + 1) * WINDOW_SECONDS <= learn_until
+    columns = "window_start bigint, vehicle_lane string, observed bigint, forecast double"
+    if history.isEmpty():
+        return spark.createDataFrame([], columns)
+    model = fit_forecast(history.filter(ended))
+    save_model(spark, data_dir, FORECAST_MODEL, model)
+    found = stored(forecasts(model, history.filter(~ended)), "lane-forecasts")
+    error = {name: F.sqrt(F.avg((F.col(name) - F.col("observed")) ** 2)) for name in ("forecast", PREVIOUS)}
+    rmse = found.agg(*[e.alias(name) for name, e in error.items()]).first()
+    print(f"forecast rmse: {rmse['forecast']}, repeating the count before: {rmse[PREVIOUS]}")
+    return found.select((F.col("window") * WINDOW_SECONDS).alias("window_start"), "vehicle_lane", "observed", "forecast")
+
+
 # ---------------------------------------------------------------- both
 
 

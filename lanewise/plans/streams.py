@@ -34,7 +34,7 @@ from lanewise.operators.feeds import (
     with_row_id,
 )
 from lanewise.operators.filters import valid_emissions, valid_positions
-from lanewise.operators.windows import SLIDING_2M_30S, TUMBLING_50S
+from lanewise.operators.windows import SLIDING_2M_30S, TUMBLING_50S, WindowSpec
 from lanewise.plans import models
 from lanewise.plans.feeds import DECODE_EMISSION_FEED_SQL, DECODE_POSITION_FEED_SQL, DECODE_RESULT_FEED_SQL
 from lanewise.plans.search import (
@@ -53,6 +53,8 @@ from lanewise.schemas import (
     CONGESTION_TOPIC,
     EMISSION_FIELDS,
     EMISSION_TOPIC,
+    LANE_STATE_FIELDS,
+    LANE_STATE_TOPIC,
     POLLUTION_RESULT_FIELDS,
     POLLUTION_TOPIC,
     POSITION_FEED_FIELDS,
@@ -204,6 +206,15 @@ def final_lane_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(spark, run.out, TRAFFIC_TOPIC, TRAFFIC_RESULT_FIELDS)
 
 
+def final_lane_state(spark: SparkSession, data_dir: str, spec: WindowSpec = SLIDING_2M_30S, console: bool = False) -> DataFrame:
+    """Each lane's summed pollution beside its number of vehicle records, once per closed window of both feeds."""
+    use_utc(spark)
+    run = _Run(spark, "final-lane-state")
+    raw = [read_topic(spark, recorded_feed(data_dir), topic, "earliest") for topic in (EMISSION_TOPIC, POSITION_TOPIC)]
+    run_to_end(monitors.start_closed_lane_states(*raw, run.out, run.checkpoint, console=console, spec=spec))
+    return published(spark, run.out, LANE_STATE_TOPIC, LANE_STATE_FIELDS)
+
+
 def emit_time_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed-window pollution sums labelled by the wall-clock second each window fired.
 
@@ -588,6 +599,25 @@ FINAL_LANE_TRAFFIC_SQL = _closed_windows_sql(
     "CAST(count(*) AS BIGINT) AS VehicleCount",
 )
 
+_VALID_FEEDS = {
+    "e": f"SELECT * FROM ({DECODE_EMISSION_FEED_SQL}) d WHERE vehicle_lane IS NOT NULL",
+    "p": f"SELECT * FROM ({DECODE_POSITION_FEED_SQL}) d WHERE vehicle_lane IS NOT NULL AND vehicle_id IS NOT NULL",
+}
+_STATE_VALUES = {
+    "e": ", ".join(s for s, _ in WINDOW_POLLUTANTS) + ", 0 AS seen",
+    "p": ", ".join("NULL" for _ in WINDOW_POLLUTANTS) + ", 1",
+}
+
+FINAL_LANE_STATE_SQL = f"""
+WITH e AS ({_VALID_FEEDS['e']}), p AS ({_VALID_FEEDS['p']}),
+b AS ({" UNION ALL ".join(f"SELECT timestamp, vehicle_lane, {v} FROM {t}" for t, v in _STATE_VALUES.items())}),
+w AS (SELECT *, (floor(epoch(timestamp) / 30) + 1 + unnest(range(4))) * 30 AS wend FROM b)
+SELECT {sql_label('wend')} AS Date, vehicle_lane AS LaneId,
+       {", ".join(f"sum({s}) AS {d}" for s, d in WINDOW_POLLUTANTS)}, CAST(sum(seen) AS BIGINT) AS VehicleCount
+FROM w WHERE wend <= least((SELECT epoch(max(timestamp)) FROM e), (SELECT epoch(max(timestamp)) FROM p)) - 20
+GROUP BY wend, vehicle_lane
+"""
+
 _NEAR_SQL_COLS = ", ".join(f'"{c}"' for c in _NEAR_COLS)
 
 VEHICLES_NEAR_STREAM_SQL = f"""

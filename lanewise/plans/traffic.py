@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.operators import jams
 from lanewise.operators.dedup import distinct_rows
 from lanewise.operators.visits import lane_visits
+from lanewise.plans.windows import lane_pollution_mean_windows, sql_means, sql_tumbling
+from lanewise.schemas import DATE_FORMAT, SIMULATION_ORIGIN_EPOCH, WINDOW_POLLUTANTS
+from lanewise.session import use_utc
 from lanewise.sources.tables import emission_trace, fcd_trace
 
 # Distance in metres, since speed is in metres per second; then pollutants and energy.
@@ -27,6 +31,7 @@ TRIP_SUMS = {
 }
 POLLUTANTS = ["CO", "CO2", "HC", "NOx", "PMx"]
 CELLS_PER_DEGREE = 1000
+EXPOSURE = {name.removeprefix("Lane").replace("Noise", "noise"): name for _, name in WINDOW_POLLUTANTS}
 
 
 def _hour(seconds: str) -> Column:
@@ -94,6 +99,33 @@ def pollution_map(spark: SparkSession, data_dir: str) -> DataFrame:
         F.try_divide(F.sum("noise"), F.sum("heard")).alias("noise"))
 
 
+def traffic_jams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jams in the position trace, followed as they spread over the city and last: when, where, how large, how many vehicles."""
+    return jams.traffic_jams(fcd_trace(spark, data_dir))
+
+
+def pollution_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean pollution that each vehicle drives through: its seconds matched with the lane's mean in that 50-second window.
+
+    A vehicle's seconds on one lane and in one window are counted before they meet the lane's pollution.
+    """
+    use_utc(spark)
+    needed = ["vehicle_id", "timestep_time", "vehicle_lane"]
+    rows = distinct_rows(fcd_trace(spark, data_dir).filter("vehicle_id is not null and timestep_time is not null"), needed)
+    end = F.timestamp_seconds(SIMULATION_ORIGIN_EPOCH + (F.floor(F.col("timestep_time") / 50) + 1) * 50)
+    lane = F.when(F.col("vehicle_lane") != "", F.col("vehicle_lane")).alias("LaneId")
+    stays = rows.groupBy("vehicle_id", lane, F.date_format(end, DATE_FORMAT).alias("Date")).agg(F.count(F.lit(1)).alias("seconds"))
+    lanes = lane_pollution_mean_windows(spark, data_dir).withColumn("known", F.lit(True))
+    seconds = F.col("seconds")
+
+    def mean(column: str) -> Column:
+        return F.try_divide(F.sum(seconds * F.col(column)), F.sum(F.when(F.col(column).isNotNull(), seconds)))
+
+    return stays.join(lanes, ["LaneId", "Date"], "left").groupBy("vehicle_id").agg(
+        F.sum(seconds).alias("seconds"), F.coalesce(F.sum(F.when(F.col("known"), seconds)), F.lit(0)).alias("covered"),
+        *[mean(column).alias(name) for name, column in EXPOSURE.items()])
+
+
 # Reference SQL (DuckDB) ----------------------------------------------------
 
 _SUMS = ", ".join(f"sum({column}) AS {name}" for name, column in TRIP_SUMS.items())
@@ -134,3 +166,12 @@ FROM (SELECT DISTINCT * FROM emission_trace
       WHERE vehicle_x IS NOT NULL AND vehicle_y IS NOT NULL AND timestep_time IS NOT NULL) r
 GROUP BY ALL
 """
+
+POLLUTION_EXPOSURE_SQL = f"""
+WITH p AS ({sql_tumbling(50, "SELECT DISTINCT * FROM fcd_trace WHERE vehicle_id IS NOT NULL")}),
+l AS ({sql_means(sql_tumbling(50, "SELECT * FROM emission_trace"))})
+SELECT p.vehicle_id, count(*) AS seconds, count(l.LaneId) AS covered,
+       {", ".join(f"avg(l.{column}) AS {name}" for name, column in EXPOSURE.items())}
+FROM p LEFT JOIN l ON p.Date = l.Date AND p.vehicle_lane = l.LaneId AND l.LaneId <> ''
+GROUP BY p.vehicle_id
+"""

@@ -100,6 +100,7 @@ CONGESTION_RESULT_FIELDS = [
     ("StoppedCount", "bigint"),
     ("MeanSpeed", "double"),
 ]
+LANE_STATE_FIELDS = POLLUTION_RESULT_FIELDS + [("VehicleCount", "bigint")]
 
 # Topic names used by the monitoring jobs.
 EMISSION_TOPIC = "trace-emission"
@@ -107,6 +108,7 @@ POSITION_TOPIC = "trace-fcd"
 POLLUTION_TOPIC = "lane-pollution"
 TRAFFIC_TOPIC = "lane-traffic"
 CONGESTION_TOPIC = "lane-congestion"
+LANE_STATE_TOPIC = "lane-state"
 
 # Simulation clock origin: simulation second 0 is 2024-05-06 06:00:00 UTC.
 SIMULATION_ORIGIN = "2024-05-06 06:00:00"

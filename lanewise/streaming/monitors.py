@@ -25,8 +25,10 @@ from pyspark.sql.streaming import StreamingQuery
 from lanewise.functions.clock import emit_time_label, message_time, processing_time, simulation_time
 from lanewise.functions.json import encode_row
 from lanewise.operators.feeds import decode_emissions, decode_positions
+from lanewise.operators.filters import valid_emissions, valid_positions
 from lanewise.operators.windows import (
     EVENT_TIME,
+    SLIDING_2M_30S,
     TUMBLING_2M,
     TUMBLING_50S,
     WindowSpec,
@@ -35,8 +37,9 @@ from lanewise.operators.windows import (
     lane_pollution_avg,
     lane_pollution_sum,
     lane_record_count,
+    lane_state,
 )
-from lanewise.schemas import CONGESTION_TOPIC, POLLUTION_TOPIC, TRAFFIC_TOPIC, WINDOW_POLLUTANTS
+from lanewise.schemas import CONGESTION_TOPIC, LANE_STATE_TOPIC, POLLUTION_TOPIC, TRAFFIC_TOPIC, WINDOW_POLLUTANTS
 from lanewise.sources.topics import Broker, publish
 from lanewise.streaming.runs import KeyedLog, start
 
@@ -97,6 +100,17 @@ def closed_traffic_counts(raw: DataFrame, lateness: str = LATENESS, spec: Window
     return lane_record_count(rows, spec)
 
 
+def closed_lane_states(emissions: DataFrame, positions: DataFrame, lateness: str = LATENESS, spec: WindowSpec = SLIDING_2M_30S):
+    """Summed pollution beside the number of position records, per lane and closed message-time window of both raw feeds.
+
+    One aggregate over both feeds keeps one state per window and lane.  A window closes once
+    both feeds have moved past it.
+    """
+    measured = on_clock(valid_emissions(decode_emissions(emissions)), ["vehicle_lane", *_POLLUTANTS], "message", lateness)
+    seen = on_clock(valid_positions(decode_positions(positions)), ["vehicle_lane", F.lit(1).alias("seen")], "message", lateness)
+    return lane_state(measured.unionByName(seen, allowMissingColumns=True), spec)
+
+
 def as_messages(df: DataFrame, topic: str, keyed: bool = True) -> DataFrame:
     """Result rows as JSON messages; the key is the window label and lane when ``keyed``."""
     # A null lane has a key of its own, apart from that of an empty name.
@@ -182,6 +196,14 @@ def start_closed_traffic(raw, out: Broker, checkpoint: str, trigger=None, consol
     return start_publishing(results, out, TRAFFIC_TOPIC, checkpoint, "append", trigger, console=console)
 
 
+def start_closed_lane_states(
+    emissions, positions, out: Broker, checkpoint: str, trigger=None, console=False, spec: WindowSpec = SLIDING_2M_30S
+):
+    """Pollution beside vehicle records per lane, published once per closed window (two minutes every 30 seconds by default)."""
+    results = closed_lane_states(emissions, positions, spec=spec)
+    return start_publishing(results, out, LANE_STATE_TOPIC, checkpoint, "append", trigger, console=console)
+
+
 def start_counting(raw, valid: Callable[[DataFrame], DataFrame], counted: KeyedLog, checkpoint: str, trigger=None):
     """Count the records that the closed-window monitors take, per window; those they drop as late are missing from it."""
     rows = valid(raw).withWatermark("timestamp", LATENESS).groupBy(F.window("timestamp", TUMBLING_2M.size)).count()
