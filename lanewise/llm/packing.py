@@ -20,7 +20,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -30,13 +30,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lanewise.llm.tables import saved
-from lanewise.llm.words import Ragged, WordTable, chunks, per_worker, text_bytes
+from lanewise.llm.words import CHUNK_BYTES, WordValues, chunks, per_worker, sums, text_bytes
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 LENGTH = 2048
 GROUP = 4096
-ROUNDS = 4
 END = 0
+_END = np.array([END], "<u4")
 _PIECE = "piece:int, start:bigint, length:bigint, ids_crc32:bigint"
 
 
@@ -70,37 +70,46 @@ def check_tokenizer(tokenizer: bytes) -> None:
         raise ValueError("the tokenizer must lower-case, drop white space, and part letters from punctuation")
 
 
+def token_words(text: bytes, special: list[bytes]) -> list[bytes]:
+    """A text's words in lower case, but as they are written where that would make up a special token."""
+    words = text.lower().split()
+    if any(token in text.lower() for token in special):
+        words = [as_written if any(token in word for token in special) else word for word, as_written in zip(words, text.split())]
+    return words
+
+
 def token_pieces(tokenizer: bytes, length: int = LENGTH, text: str | Column = "text") -> Column:
     """Each text's pieces of at most ``length`` ids: place, first id, count, and CRC-32 of the ids.
 
     The tokenizer lower-cases, drops white space and never joins across it, so each distinct lower-case word is
-    encoded once.
+    encoded once.  Special tokens are recognised only as they are written.
     """
     check_tokenizer(tokenizer)
 
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        encoder = per_worker("tokenizer", str(zlib.crc32(tokenizer)), lambda: Tokenizer.from_str(tokenizer.decode()))
-        table, ids = per_worker("token ids", str(zlib.crc32(tokenizer)), lambda: [WordTable(), Ragged("<u4")])
+        key = str(zlib.crc32(tokenizer))
+        encoder = per_worker("tokenizer", key, lambda: Tokenizer.from_str(tokenizer.decode()))
+        special = [t.content.lower().encode() for t in encoder.get_added_tokens_decoder().values()]
+        known = per_worker("token ids", key, lambda: WordValues(None, ["<u4"]))
+        known.find = lambda words: [encode_words(encoder, [w.decode("utf-8", "replace") for w in words])]
         for column in columns:
-            sizes, rows = [], []
-            for texts in chunks(column):
-                if table.full():
-                    table, ids = WordTable(), Ragged("<u4")
-                numbers = [table.numbers(t.lower().split()) for t in texts]
-                new = [w.decode("utf-8", "replace") for w in table.take_new()]
-                for a in range(0, len(new), 10_000):
-                    ids.extend(*encode_words(encoder, new[a : a + 10_000]))
-                for row in numbers:
-                    own = np.append(ids.take(row), np.uint32(END)).astype("<u4", copy=False)
-                    starts = range(0, len(own), length)
-                    sizes.append(len(starts))
-                    rows += [(k, s, len(own[s : s + length]), zlib.crc32(own[s : s + length])) for k, s in enumerate(starts)]
-            per_worker("token ids", str(zlib.crc32(tokenizer)), list)[:] = table, ids
-            kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            columns_ = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds]
-            pieces = pa.StructArray.from_arrays(columns_, ["piece", "start", "length", "ids_crc32"])
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pieces)
+            for texts in chunks(column, CHUNK_BYTES // 2):
+                numbers, words = known.numbers([token_words(t, special) for t in texts])
+                own = known.values[0].take(numbers)
+                sizes = sums(known.values[0].lengths[numbers], words)
+                ends = np.cumsum(sizes)
+                rows = []
+                for begin, end in zip((ends - sizes).tolist(), ends.tolist()):
+                    for a in range(begin, end + 1, length):
+                        b = min(a + length, end)
+                        crc, n = zlib.crc32(own[a:b]), b - a
+                        if n < length:  # the end id still has room
+                            crc, n = zlib.crc32(_END, crc), n + 1
+                        rows.append(((a - begin) // length, a - begin, n, crc))
+                kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64())
+                pieces = pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["piece", "start", "length", "ids_crc32"])
+                yield pa.ListArray.from_arrays(pa.array(np.cumsum(np.append(0, sizes // length + 1)), pa.int32()), pieces)
 
     run.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, f"array<struct<{_PIECE}>>")(text_bytes(text))
@@ -157,11 +166,10 @@ def _pack(capacity: int, turn: int):
         if before is None or before > bound:
             place, offset, used = best_fit(lengths, capacity)
             if before is None or used < before:
-                rows["sequence_id"] = (turn << 60) + (int(key[0]) << 20) + place
+                rows["sequence_id"] = (turn << 52) + (int(key[0]) << 20) + place
                 rows["offset"] = offset
                 before = used
         rows["load"] = rows.groupby("sequence_id")["length"].transform("sum")
-        rows["certified"] = before == bound
         return rows
 
     return run
@@ -171,28 +179,30 @@ def packed(docs: DataFrame, tokenizer: bytes, length: int = LENGTH, text: str =
     """One row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``."""
     pieces = docs.select(F.col(doc_id).alias("doc_id"), token_pieces(tokenizer, length, text).alias("p"))
     pieces = saved(pieces.select("doc_id", F.inline("p")), "pieces")
-    state = pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("bigint"),
-                                "load": F.col("length"), "certified": F.lit(False)})
+    state = pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("bigint"), "load": F.col("length")})
     # Pieces of full length are sequences of their own.
     done = [state.where(F.col("length") == length).withColumn("sequence_id", -1 - F.col("sequence_id"))]
     moving = state.where(F.col("length") < length)
-    schema = moving.schema
-    for turn in range(ROUNDS):
-        sizes = moving.groupBy("length").agg(F.count("*").alias("n")).collect()  # one row per length at most
+    schema, sequences = moving.schema, None
+    for turn in count():
         counts = np.zeros(length + 1, np.int64)
-        for row in sizes:
+        for row in moving.groupBy("length").agg(F.count("*").alias("n")).collect():  # one row per length at most
             counts[row["length"]] = row["n"]
-        if turn and moving.select("sequence_id").distinct().count() <= lower_bound(counts, length):
+        if sequences is not None and sequences <= lower_bound(counts, length):
             break
         groups = max(1, -(-int(counts.sum()) // GROUP))
         group = F.pmod(F.xxhash64("sequence_id", F.lit(turn)), F.lit(groups))
         result = saved(moving.groupBy(group.alias("group")).applyInPandas(_pack(length, turn), schema), "packed")
         # A certified group still has a part-filled sequence or so, which may fit with those of others.
-        stays = (F.col("load") == length) if turn + 1 < ROUNDS else F.lit(True)
-        done.append(result.where(stays))
-        moving = result.where(~stays)
+        full = F.col("load") == length
+        used = result.select("sequence_id", full.alias("full")).distinct().groupBy().agg(F.count("*").alias("all"), F.count_if("full").alias("full")).head()
+        if sequences is not None and used["all"] == sequences:
+            break
+        sequences = used["all"] - used["full"]
+        done.append(result.where(full))
+        moving = result.where(~full)
     done.append(moving)
     out = done[0]
     for part in done[1:]:
         out = out.union(part)
-    return out.drop("load", "certified")
+    return out.drop("load")

@@ -158,7 +158,7 @@ def test_packed_pieces(spark):
     with open(packing.tokenizer_path(), "rb") as file:
         data = file.read()
     rng = np.random.default_rng(5)
-    texts = [" ".join(["word"] * n) for n in rng.integers(0, 90, 300)] + [None, "", "Ünï <|endoftext|> 'tis 日本 " * 30, "x " * 500]
+    texts = [" ".join(["word"] * n) for n in rng.integers(0, 90, 300)] + [None, "", "Ünï <|endoftext|> 'tis 日本 " * 30, "x " * 500, "a<|ENDOFTEXT|>B <|endoftext|>"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id bigint, text string, length int")
     found = packing.packed(docs, data, length=64).toPandas()
     library, expected = Tokenizer.from_str(data.decode()), set()
