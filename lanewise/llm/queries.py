@@ -59,7 +59,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     bucket = id_bucket("doc_id", 5)
     labels = _table(spark, data_dir, "labels").where(bucket != 0).select("doc_id", "toxic")
-    scored = toxicity.toxicity(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
+    scored = toxicity.toxicity(docs, labels)
     return scored.select("doc_id", F.coalesce(bucket == 0, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

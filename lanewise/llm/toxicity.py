@@ -1,7 +1,8 @@
 """Toxicity scores by weak supervision: many weak voters, a label model, a linear classifier.
 
 1. Signs are whole words and word beginnings that are far more frequent in texts
-   marked toxic than in others.  They are counted over all labelled rows given.
+   marked toxic than in others.  They are counted over at most ``LABELLED`` labelled
+   texts, drawn by a hash of their ids, so learning costs no more on a larger table.
 2. Voters are groups of signs: lexicons of words, patterns of word beginnings, and
    one for several signs at once.  Each votes toxic or abstains.
 3. A generative label model estimates, from how the votes of all texts agree,
@@ -22,6 +23,7 @@ import re
 import uuid
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +31,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.tables import saved
-from lanewise.llm.words import Ragged, WordTable, chunks, per_worker, text_bytes
+from lanewise.llm.words import WordValues, chunks, per_worker, sums, text_bytes
 
 SIGNS = 600
 STEMS = (4, 5)
 LEXICONS = 9
+#: Words whose signs a task remembers.
+KNOWN_WORDS = 200_000
 VOTERS = LEXICONS + len(STEMS) + 1
 LEAST_TEXTS = 3
 LEAST_RATIO = 20.0
+LABELLED = 20_000
 SAMPLE = 20_000
 #: Nats of mutual information within a class from which two voters count as dependent.
 DEPENDENT = 0.02
@@ -52,23 +57,29 @@ def signs_of(word: bytes) -> set[bytes]:
 
 def _count_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts with each sign, toxic and others, within a task's rows of (toxic, text)."""
+    counts = Counter(), Counter()
+    signs = lru_cache(KNOWN_WORDS)(signs_of)
     for batch in batches:
-        counts = Counter(), Counter()
-        known: dict[bytes, set[bytes]] = {}
-        for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            words = set(text.lower().split())
-            for word in words - known.keys():
-                known[word] = signs_of(word)
-            counts[toxic].update(set().union(*(known[w] for w in words)))
-        names = list(counts[0].keys() | counts[1].keys())
-        columns = [pa.array([c[n] for n in names], pa.int64()) for c in counts]
-        yield pa.record_batch([pa.array(names, pa.binary()), *columns], ["sign", "clean", "toxic"])
-
-
-def find_signs(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> list[bytes]:
-    """The ``SIGNS`` signs that speak most clearly for toxic texts; at most as many reach the driver."""
-    rows = labelled.select(F.col(toxic).cast("int").alias("toxic"), text_bytes(text).alias("text")).dropna().where("toxic in (0, 1)")
-    total = rows.agg(F.sum("toxic").alias("t"), F.count("*").alias("n")).head()
+        labels, at = batch.column(0).to_pylist(), 0
+        for texts in chunks(batch.column(1)):
+            for toxic, text in zip(labels[at:], texts):
+                counts[toxic].update(set().union(*map(signs, set(text.lower().split()))))
+            at += len(texts)
+    names = list(counts[0].keys() | counts[1].keys())
+    for a in range(0, len(names), 50_000):
+        part = names[a : a + 50_000]
+        yield pa.record_batch([pa.array(part, pa.binary()), *(pa.array([c[n] for n in part], pa.int64()) for c in counts)],
+                              ["sign", "clean", "toxic"])
+
+
+def find_signs(docs: DataFrame, labels: DataFrame, text: str = "text") -> list[bytes]:
+    """The ``SIGNS`` signs that speak most clearly for toxic texts; at most as many reach the driver.
+
+    ``labels`` has a ``label`` for each ``doc_id``.  The few that are drawn travel to the texts, which stay where they are.
+    """
+    drawn = F.broadcast(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED))
+    rows = docs.join(drawn, "doc_id").select("label", text_bytes(text).alias("text")).dropna()
+    total = rows.agg(F.coalesce(F.sum("label"), F.lit(0)).alias("t"), F.count("*").alias("n")).head()
     if not total["t"]:
         return []
     share = (total["n"] - total["t"] + 1) / total["t"]
@@ -88,21 +99,22 @@ def voter_of(signs: list[bytes]) -> np.ndarray:
 def _present(signs: list[bytes]):
     """The numbers of the signs that a text holds."""
     key = uuid.uuid4().hex
+    number = {s: i for i, s in enumerate(signs)}
+
+    def find(words: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+        found = [[number[s] for s in signs_of(w) if s in number] for w in words]
+        return [(np.array([i for x in found for i in x], np.int32), np.fromiter(map(len, found), np.int64, len(found)))]
 
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        number = {s: i for i, s in enumerate(signs)}
-        table, held = per_worker("signs", key, lambda: [WordTable(), Ragged(np.int32)])
+        known = per_worker("signs", key, lambda: WordValues(find, [np.int32]))
         for column in columns:
-            found = []
             for texts in chunks(column):
-                if table.full():
-                    table, held = WordTable(), Ragged(np.int32)
-                rows = [table.numbers(t.lower().split()) for t in texts]
-                new = [[number[s] for s in signs_of(w) if s in number] for w in table.take_new()]
-                held.extend(np.array([i for x in new for i in x], np.int32), np.fromiter(map(len, new), np.int64, len(new)))
-                found += [np.unique(held.take(row[held.lengths[row] > 0])) for row in rows]
-            per_worker("signs", key, list)[:] = table, held
-            yield pa.array(found, pa.list_(pa.int32()))
+                words, lengths = known.numbers([t.lower().split() for t in texts])
+                held = known.values[0]
+                row = np.repeat(np.arange(len(texts)), sums(held.lengths[words], lengths))
+                pairs = np.unique(row * (len(signs) + 1) + held.take(words))
+                ends = np.searchsorted(pairs, np.arange(len(texts) + 1) * (len(signs) + 1))
+                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array((pairs % (len(signs) + 1)).astype(np.int32)))
 
     run.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, "array<int>")
@@ -160,16 +172,20 @@ def _fit_linear(rows: list[list[int]], truth: np.ndarray, size: int, steps: int
     return weights
 
 
-def toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", doc_id: str = "doc_id", toxic: str = "toxic") -> DataFrame:
-    """``doc_id, score`` for every row of ``docs``; ``labelled`` holds ``doc_id``, text and label of the rows to learn from."""
-    signs = find_signs(labelled, text, toxic)
-    present = saved(docs.select(F.col(doc_id).alias("doc_id"), _present(signs)(text_bytes(text)).alias("signs")), "signs")
+def toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id", toxic: str = "toxic") -> DataFrame:
+    """``doc_id, score`` for every row of ``docs``; ``labels`` holds ``doc_id`` and label of the rows to learn from.
+
+    A row whose label is neither 0 nor 1 teaches nothing; one that is marked twice is toxic if either mark says so.
+    """
+    known = labels.select(F.col(doc_id).alias("doc_id"), F.col(toxic).cast("int").alias("label")).where("label in (0, 1)")
+    known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    signs = find_signs(texts, known)
+    present = saved(texts.select("doc_id", _present(signs)(text_bytes("text")).alias("signs")), "signs")
     if not signs:
         return present.select("doc_id", F.lit(0.01).alias("score"))
     voters = F.lit([1 << int(v) for v in voter_of(signs)])
     votes = F.aggregate("signs", F.lit(0), lambda m, s: m.bitwiseOR(voters[s])).bitwiseOR(F.when(F.size("signs") >= 4, 1 << VOTERS - 1).otherwise(0))
-    known = labelled.select(F.col(doc_id).alias("doc_id"), F.col(toxic).cast("int").alias("label")).where("label in (0, 1)")
-    known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     marked = present.withColumn("votes", votes).join(known, "doc_id", "left").withColumn("label", F.coalesce("label", F.lit(-1)))
     patterns = marked.groupBy("votes", "label").agg(F.count("*").alias("n")).orderBy("votes", "label").toPandas()
     bits = patterns["votes"].to_numpy()[:, None] >> np.arange(VOTERS) & 1
