@@ -29,11 +29,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.pieces import SPACE, Lattice, Vocabulary
-from lanewise.llm.words import WordTable, chunks, per_worker, text_bytes
+from lanewise.llm.words import WordTable, WordValues, chunks, per_worker, sums, text_bytes
 
 UNDETERMINED = "und"
 PASSES = 1
 SMOOTHING = 0.05
+#: Words whose segmentations are summed together.
+BATCH = 10_000
 
 
 @dataclass
@@ -85,15 +87,15 @@ def _count_pieces(model: LanguageModel):
         vocabulary = per_worker("vocabulary", model.key, lambda: Vocabulary(model.vocabulary))
         table, languages, counts = WordTable(), {}, []
 
-        def sums() -> pa.RecordBatch:
+        def counted() -> pa.RecordBatch:
             rows = [np.concatenate([c, np.zeros(len(table) - len(c), np.int64)]) for c in counts]
             # Before the first pass, one shared set of probabilities weighs the segmentations.
             columns = [model.languages.index(x) for x in languages] if model.languages else [0]
-            weights, words = np.stack(rows, axis=1), _spelled(table.take_new())
+            weights, words = np.stack(rows, axis=1), table.take_new()
             total = np.zeros((len(model.log_probs), len(languages)))
-            for a in range(0, len(words), 20_000):
-                lattice = Lattice(vocabulary, words[a : a + 20_000])
-                total += expected_pieces(lattice, model.log_probs[:, columns], weights[a : a + 20_000])
+            for a in range(0, len(words), BATCH):
+                lattice = Lattice(vocabulary, _spelled(words[a : a + BATCH]))
+                total += expected_pieces(lattice, model.log_probs[:, columns], weights[a : a + BATCH])
             piece, language = np.nonzero(total)
             names = pa.array(list(languages), pa.string())
             return pa.record_batch(
@@ -119,11 +121,11 @@ def _count_pieces(model: LanguageModel):
                 at += len(texts)
                 if table.full():
                     counts = [c[: len(table)] for c in counts]
-                    yield sums()
+                    yield counted()
                     table, languages, counts = WordTable(), {}, []
         if table:
             counts = [c[: len(table)] for c in counts]
-            yield sums()
+            yield counted()
 
     return run
 
@@ -156,35 +158,30 @@ def predicted_language(model: LanguageModel, text: str | Column = "text") -> Col
 
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = per_worker("vocabulary", model.key, lambda: Vocabulary(model.vocabulary))
-        table, fits, lettered = per_worker("languages", model.key, lambda: [WordTable(), None, None])
+        width = len(model.languages)
+
+        def find(words: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+            spelled = _spelled(words)
+            lattice = Lattice(vocabulary, spelled)
+            lettered = np.fromiter((any(map(str.isalpha, w)) for w in spelled), bool, len(words))
+            fits = forward(lattice, model.log_probs)[lattice.last]
+            return [(fits.ravel(), np.full(len(words), width)), (lettered, np.ones(len(words), np.int64))]
+
+        known = per_worker("languages", model.key, lambda: WordValues(find, [np.float64, bool], batch=BATCH))
         for column in columns:
-            names, scores = [], []
             for texts in chunks(column):
-                if table.full() or fits is None:
-                    table, fits, lettered = WordTable(), np.zeros((0, len(model.languages))), np.zeros(0, bool)
-                rows = [table.numbers(t.lower().split()) for t in texts]
-                new = _spelled(table.take_new())
-                for a in range(0, len(new), 20_000):
-                    lattice = Lattice(vocabulary, new[a : a + 20_000])
-                    fits = np.concatenate([fits, forward(lattice, model.log_probs)[lattice.last]])
-                lettered = np.concatenate([lettered, np.fromiter((any(map(str.isalpha, w)) for w in new), bool, len(new))])
-                for numbers in rows:
-                    if not model.languages or not lettered[numbers].any():
-                        names.append(UNDETERMINED)
-                        scores.append(0.0)
-                        continue
-                    fit = fits[numbers].sum(0)
+                numbers, lengths = known.numbers([t.lower().split() for t in texts])
+                fits = known.values[0].take(numbers).reshape(len(numbers), width)
+                sure = (sums(known.values[1].take(numbers), lengths) > 0) & (width > 0)
+                names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
+                ends = np.cumsum(lengths)
+                for i in np.flatnonzero(sure).tolist():
+                    fit = fits[ends[i] - lengths[i] : ends[i]].sum(0)
                     best = int(fit.argmax())
-                    names.append(model.languages[best])
-                    scores.append(float(1.0 / np.exp(fit - fit[best]).sum()))
-            _keep(model.key, table, fits, lettered)
-            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+                    names[i] = model.languages[best]
+                    scores[i] = 1.0 / np.exp(fit - fit[best]).sum()
+                yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang", "score"])
 
     run.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, "struct<lang string, score double>")(text_bytes(text))
 
-
-def _keep(key: str, *state: object) -> None:
-    """Hand this task's tables on to the worker's next task."""
-    held = per_worker("languages", key, lambda: [None, None, None])
-    held[:] = state
