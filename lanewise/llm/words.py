@@ -14,6 +14,7 @@ memory and changes no result.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TABLE_BYTES = 64_000_000
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 2_000_000
 #: What a dictionary takes for a word besides its bytes.
 _ENTRY_BYTES = 120
 
@@ -47,6 +48,14 @@ def per_worker(name: str, key: str, make: Callable[[], object]) -> object:
     return _kept[name][1]
 
 
+def release() -> None:
+    """Hand memory that Arrow and the C library keep for later back to the system: idle workers share it with others."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if trim:
+        trim(0)
+
+
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[list]:
     """An Arrow column's texts in order, in lists of about ``limit`` bytes; a null text is empty."""
     empty = b"" if pa.types.is_binary(texts.type) or pa.types.is_large_binary(texts.type) else ""
@@ -56,6 +65,7 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[list]:
         stop = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + limit)) + 1
         yield [empty if t is None else t for t in texts.slice(at, stop - at).to_pylist()]
         at = stop
+    release()
 
 
 class WordTable(dict):
