@@ -6,13 +6,18 @@ id says, weighs ``STATES`` distributions over the next id.  Texts are cut
 into windows that overlap by the context, so each id is scored once, with its
 full context, and many windows run as one masked batch.
 
-A word's probability is the mean of two: the product of its ids' probabilities,
-and its smoothed share among all words of the training texts.
+A word's probability is the mean of two.  One is its smoothed share among all words
+of the training texts.  The other is the product of its ids' probabilities, divided by
+the chance that a word begins there at all, and multiplied by the chance that another
+word, or the end, follows: so a word doesn't take the probability of longer ones that
+begin alike, and all words together have at most 1.
 
 Both learn from all training texts.  The attention model starts from tables fitted on
-a few distinct texts, so that every task means the same by a state.  Each task then takes
-gradient steps over all its texts and counts how often each state is expected to
-emit each id.  Counts are summed, and an id's tables are averaged, weighed by its uses.
+at most ``START_BYTES`` of distinct texts, so that every task means the same by a state.
+Each task then takes gradient steps over all its texts and counts how often each state is
+expected to emit each id.  Counts are summed, and an id's tables are averaged, weighed by
+its uses.  Texts are dealt to tasks, and put in order there, by their ids and content: how
+they lie in files changes no score.
 
 Words are lower-cased (A-Z); a text is its words and one end.  The most frequent
 ``HEAD`` words travel to every task with their counts; occurrences of all others are
@@ -24,6 +29,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,19 +38,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.tables import saved
-from lanewise.llm.words import Ragged, WordTable, chunks, per_worker, text_bytes
+from lanewise.llm.words import WordTable, WordValues, chunks, per_worker, sums, text_bytes
 
 HEAD = 200_000
 CONTEXT = 8
-WINDOW = 32
+WINDOW = 8
 STATES = 32
 KEY = 8
 START_BYTES = 2_000_000
 TASK_BYTES = 16_000_000
 EPOCHS = 4
-BATCH = 64
+BATCH = 256
 START, STOP = 1, 2
 END = b""
+_CHUNK = 1_000_000
 
 
 @dataclass
@@ -139,16 +146,43 @@ def attend(model: AttentionModel, x: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return weights, _softmax(weights @ model.value[x] + model.own[last])
 
 
-def id_log_probs(model: AttentionModel, texts: list[np.ndarray]) -> np.ndarray:
-    """Log10 probability of each id of the texts, one text after the other."""
+def id_log_probs(model: AttentionModel, texts: list[np.ndarray], among: np.ndarray | None = None) -> np.ndarray:
+    """Log10 probability of each id of the texts, one text after the other.
+
+    With ``among``, marks by id, a second row has the probability that any marked id stands there.
+    """
     x, y, places = _windows(texts, len(model.key) - 1)
-    out = np.zeros(sum(map(len, texts)))
+    out = np.zeros((1 + (among is not None), sum(map(len, texts))))
+    marked = None if among is None else model.emits[among].sum(0)
     for a in range(0, len(x), BATCH):
         _, states = attend(model, x[a : a + BATCH])
-        p = np.einsum("nws,nws->nw", states, model.emits[y[a : a + BATCH]])
         real = y[a : a + BATCH] >= 0
-        out[places[a : a + BATCH][real]] = np.log10(p[real])
-    return out
+        at = places[a : a + BATCH][real]
+        out[0, at] = np.log10(np.einsum("nws,nws->nw", states, model.emits[y[a : a + BATCH]])[real])
+        if marked is not None:
+            out[1, at] = np.log10((states @ marked)[real])
+    return out if among is not None else out[0]
+
+
+def first_ids(processor: sentencepiece.SentencePieceProcessor) -> np.ndarray:
+    """Marks of the ids that begin a word or end the text; the last is for the place before a text."""
+    return np.array([i == STOP or processor.id_to_piece(i).startswith("▁") for i in range(processor.get_piece_size())] + [False])
+
+
+def word_log_probs(model: AttentionModel, begins: np.ndarray, words: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+    """Log10 probability of each word after those before it; ``sizes`` has the number of ids of each word of all texts.
+
+    A word that holds the beginning of another one has none, as that is how two words are read.
+    """
+    of_ids, of_begin = id_log_probs(model, words, begins)
+    first = np.cumsum(sizes) - sizes
+    flat = np.concatenate(words)
+    total = np.add.reduceat(of_ids, first) - of_begin[first]
+    ended = flat[first] == STOP
+    # What follows the last word of a text is its end, so each word but the end has a next one.
+    total[~ended] += of_begin[np.append(first[1:], 0)][~ended]
+    total[np.add.reduceat(begins[flat].astype(np.int64), first) > 1] = -np.inf
+    return total
 
 
 def _emits(counts: np.ndarray, share: np.ndarray) -> np.ndarray:
@@ -198,25 +232,22 @@ def _learned(model: AttentionModel, seen: dict[str, np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model.vocabulary)
         training, rng, nothing = Training(model, seen), np.random.default_rng(0), len(model.key) - 1
-        uses, table, ids = np.zeros(nothing + 1), WordTable(), Ragged(np.int32)
+        uses, table = np.zeros(nothing + 1), WordValues(lambda new: [_flat(_subwords(processor, new))], [np.int32])
         for batch in batches:
-            for texts in chunks(batch.column(0), 1_000_000):
-                if table.full():
-                    table, ids = WordTable(), Ragged(np.int32)
-                rows = [table.numbers([*t.lower().split(), END]) for t in texts]
-                found = _subwords(processor, table.take_new())
-                ids.extend(np.array([i for x in found for i in x], np.int32), np.fromiter(map(len, found), np.int64, len(found)))
-                x, y, _ = _windows([ids.take(r) for r in rows], nothing)
+            for texts in chunks(batch.column(0), _CHUNK):
+                words, lengths = table.numbers([[*t.lower().split(), END] for t in texts])
+                ids = table.values[0]
+                x, y, _ = _windows(np.split(ids.take(words), np.cumsum(sums(ids.lengths[words], lengths))[:-1]), nothing)
                 uses += np.bincount(x.ravel(), minlength=nothing + 1)
                 order = rng.permutation(len(x))
                 for a in range(0, len(x), BATCH):
                     training.learn(x[order[a : a + BATCH]], y[order[a : a + BATCH]])
         used = np.flatnonzero((uses > 0) | training.counts.any(1))
         tables = [getattr(training.model, n)[used] * uses[used, None] for n in TABLES]
-        sums = np.concatenate([uses[used, None], *tables, training.counts[used]], axis=1).astype(np.float32)
+        learned = np.concatenate([uses[used, None], *tables, training.counts[used]], axis=1).astype(np.float32)
         for a in range(0, len(used), 5000):
-            part = sums[a : a + 5000]
-            lists = pa.ListArray.from_arrays(np.arange(len(part) + 1, dtype=np.int32) * sums.shape[1], part.ravel())
+            part = learned[a : a + 5000]
+            lists = pa.ListArray.from_arrays(np.arange(len(part) + 1, dtype=np.int32) * learned.shape[1], part.ravel())
             yield pa.record_batch([pa.array(used[a : a + 5000]), lists], ["id", "sums"])
 
     return run
@@ -247,7 +278,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each task's words with their counts."""
     table, counts = WordTable(), np.zeros(0, np.int64)
 
-    def sums() -> pa.RecordBatch:
+    def counted() -> pa.RecordBatch:
         return pa.record_batch([pa.array(table.take_new(), pa.binary()), pa.array(counts[: len(table)])], ["word", "n"])
 
     for batch in batches:
@@ -257,10 +288,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found[: len(counts)] += counts
             counts = found
             if table.full():
-                yield sums()
+                yield counted()
                 table, counts = WordTable(), np.zeros(0, np.int64)
     if table:
-        yield sums()
+        yield counted()
+
+
+def _flat(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    lengths = np.fromiter(map(len, rows), np.int64, len(rows))
+    return np.fromiter(chain.from_iterable(rows), np.int32, int(lengths.sum())), lengths
 
 
 def _subwords(processor, words: list[bytes]) -> list[list[int]]:
@@ -273,36 +309,33 @@ def _scores(model: AttentionModel, words: list[bytes], counts: np.ndarray, total
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = per_worker("subwords", model.name, lambda: sentencepiece.SentencePieceProcessor(model_proto=model.vocabulary))
         head = per_worker("head", model.name, lambda: dict(zip(words, counts.tolist())))
-        table, ids, known = per_worker("scored words", model.name, lambda: [WordTable(), Ragged(np.int32), np.zeros(0, np.int64)])
+        begins = per_worker("first ids", model.name, lambda: first_ids(processor))
+
+        def find(new: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+            known = np.fromiter((head.get(w, -1) for w in new), np.int64, len(new))
+            return [_flat(_subwords(processor, new)), (known, np.ones(len(new), np.int64))]
+
+        table = per_worker("scored words", model.name, lambda: WordValues(find, [np.int32, np.int64]))
         for column in columns:
-            out = []
-            for texts in chunks(column, 1_000_000):
-                if table.full():
-                    table, ids, known = WordTable(), Ragged(np.int32), np.zeros(0, np.int64)
+            for texts in chunks(column, _CHUNK):
+                out = []
                 split = [[*t.lower().split(), END] for t in texts]
-                rows = [table.numbers(s) for s in split]
-                new = table.take_new()
-                found = _subwords(processor, new)
-                ids.extend(np.array([i for x in found for i in x], np.int32), np.fromiter(map(len, found), np.int64, len(found)))
-                known = np.concatenate([known, np.fromiter((head.get(w, -1) for w in new), np.int64, len(new))])
-                of_ids = id_log_probs(model, [ids.take(r) for r in rows])
-                flat = np.concatenate(rows)
-                ends = np.cumsum(ids.lengths[flat])
-                of_words = np.add.reduceat(of_ids, ends - ids.lengths[flat])
-                at = 0
-                for row, text in zip(rows, split):
-                    n, p = known[row], of_words[at : at + len(row)]
-                    at += len(row)
+                rows, lengths = table.numbers(split)
+                ids, known = table.values[0], table.values[1].take(rows)
+                sizes, ends = ids.lengths[rows], np.cumsum(lengths)
+                of_words = word_log_probs(model, begins, np.split(ids.take(rows), np.cumsum(sums(sizes, lengths))[:-1]), sizes)
+                for text, end in zip(split, ends.tolist()):
+                    row = slice(end - len(text), end)
+                    n, p = known[row], of_words[row]
                     common = n >= 0
                     share = (n[common] + 1) / (total + distinct + 1)
                     rare = np.flatnonzero(~common)
                     out.append({
-                        "n_tokens": len(row), "n_known": int(common.sum()), "base": float(np.log10(share).sum()),
+                        "n_tokens": len(text), "n_known": int(common.sum()), "base": float(np.log10(share).sum()),
                         "score": float(np.log10((share + 10.0 ** p[common]) / 2).sum()),
                         "rare": [{"word": text[k], "p": float(p[k])} for k in rare],
                     })
-            per_worker("scored words", model.name, list)[:] = table, ids, known
-            yield pa.array(out, _SCORED)
+                yield pa.array(out, _SCORED)
 
     run.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, "struct<n_tokens: bigint, n_known: bigint, base: double, score: double, rare: array<struct<word: binary, p: double>>>")
@@ -317,8 +350,8 @@ def text_scores(docs: DataFrame, training: DataFrame, vocabulary: bytes, text: s
 
     ``base_score`` sums the words' smoothed log10 shares alone.
     """
-    learn = training.select(text_bytes(text).alias("text"))
-    counts = learn.mapInArrow(_count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    learn = training.select(text_bytes(text).alias("text"), F.xxhash64(doc_id, text).alias("deal"))
+    counts = learn.select("text").mapInArrow(_count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     counts = saved(counts, "word-counts")
     total, distinct, size = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.col("n") * (F.length("word") + 1)), F.lit(0))).head()
@@ -334,7 +367,8 @@ def text_scores(docs: DataFrame, training: DataFrame, vocabulary: bytes, text: s
         if held <= START_BYTES:
             first.append(np.array([i for x in _subwords(processor, [*(row or b"").lower().split(), END]) for i in x]))
     # Few tasks with many texts each learn more than many with few, and send less.
-    model = learn_everywhere(started(vocabulary, first), learn.coalesce(max(1, -(-size // TASK_BYTES))))
+    dealt = learn.repartition(max(1, -(-size // TASK_BYTES)), "deal").sortWithinPartitions("deal", "text").select("text")
+    model = learn_everywhere(started(vocabulary, first), dealt)
     scored = docs.select(F.col(doc_id).alias("doc_id"), _scores(
         model, head["word"].to_pylist(), head["n"].to_numpy(), total, distinct)(text_bytes(text)).alias("s"))
     scored = saved(scored.withColumn("row", F.monotonically_increasing_id()).select("row", "doc_id", "s.*"), "scores")
