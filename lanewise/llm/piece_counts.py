@@ -7,10 +7,10 @@ wins, as in the tokenizer, so the count is that of its encoding.
 
 The vocabulary's own scores weigh the pieces.  A character without a piece
 scores ten below the lowest piece and counts as many tokens as it has bytes.
-No piece spans a word boundary, so a text's count is the sum over its words,
-and each distinct word is worked out once per worker.  Words here are cut at
-spaces; other white space is a character like any other.  A null or empty text
-has no tokens.
+No piece holds a space after another character, so a text's count is the sum over
+its units, each a run of spaces with the word after it, and each distinct unit is
+worked out once per worker.  Other white space is a character like any other.  A
+null or empty text has no tokens.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lanewise.llm.pieces import SPACE, Lattice, Vocabulary
-from lanewise.llm.words import WordTable, chunks, per_worker, text_bytes
+from lanewise.llm.text_units import spaced_units
+from lanewise.llm.words import WordValues, chunks, per_worker, sums
 
 
 class PieceCounter:
@@ -71,19 +72,16 @@ def token_count(model: bytes, text: str | Column = "text") -> Column:
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         key = str(zlib.crc32(model))
         counter = per_worker("piece counter", key, lambda: PieceCounter(model))
-        table, counts = per_worker("piece counts", key, lambda: [WordTable(), np.zeros(0, np.int64)])
+
+        def find(units: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+            return [(counter.counts([SPACE + u.replace(" ", SPACE) for u in units]), np.ones(len(units), np.int64))]
+
+        known = per_worker("piece counts", key, lambda: WordValues(find, [np.int64], batch=10_000))
+        known.find = find
         for column in columns:
-            totals = []
             for texts in chunks(column):
-                if table.full():
-                    table, counts = WordTable(), np.zeros(0, np.int64)
-                rows = [table.numbers(t.split(b" ")) if t else np.zeros(0, np.int64) for t in texts]
-                new = [SPACE + w.decode("utf-8", "replace") for w in table.take_new()]
-                for a in range(0, len(new), 10_000):
-                    counts = np.concatenate([counts, counter.counts(new[a : a + 10_000])])
-                totals += [int(counts[row].sum()) for row in rows]
-            per_worker("piece counts", key, list)[:] = table, counts
-            yield pa.array(totals, pa.int64())
+                units, lengths = known.numbers([spaced_units(t) if t else [] for t in texts])
+                yield pa.array(sums(known.values[0].take(units), lengths))
 
     run.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(run, "bigint")(text_bytes(text))
+    return F.arrow_udf(run, "bigint")(F.col(text) if isinstance(text, str) else text)

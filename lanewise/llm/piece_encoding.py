@@ -8,15 +8,16 @@ and a short window only.
 
 Scores are the vocabulary's own; the best sum wins, and of equal sums the one
 with the longest last piece.  Characters without a piece become byte pieces, so
-decoding gives back the very text.  Single spaces between words are always such
-a boundary, so each distinct word is encoded once per worker.  A null or empty
-text has no ids, and decodes to an empty text.
+decoding gives back the very text.  No piece holds a space after another character,
+so a run of spaces begins a new unit with the word after it, and each distinct unit is
+encoded once per worker.  A null or empty text has no ids, and decodes to an empty text.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lanewise.llm.pieces import SPACE, Vocabulary
-from lanewise.llm.words import Ragged, WordTable, chunks, per_worker, text_bytes
+from lanewise.llm.text_units import spaced_units
+from lanewise.llm.words import WordValues, chunks, per_worker, sums
 
 
 class StreamingEncoder:
@@ -38,22 +40,26 @@ class StreamingEncoder:
         self.text = text  # characters since the last final boundary
         self.best = [0.0]
         self.back: list[tuple[int, int]] = [(0, 0)]  # (start, piece id or -1)
+        self.open: list[int] = []  # starts from which a longer piece may still come
 
     def feed(self, text: str) -> list[int]:
         out: list[int] = []
-        ids, scores, longest = self.vocabulary.ids, self.vocabulary.scores, self.vocabulary.longest
+        begins, scores, longest = self.vocabulary.beginnings.get, self.vocabulary.scores_list, self.vocabulary.longest
         for character in text:
             self.text += character
             end = len(self.text)
             top, back = self.best[end - 1] + self.vocabulary.unknown_score, (end - 1, -1)
-            first = True
-            for start in range(max(0, end - longest), end):
-                piece = ids.get(self.text[start:end])
-                if piece is not None:
+            first, still = True, []
+            for start in (*self.open, end - 1):
+                piece, goes_on = begins(self.text[start:end], (-1, False))
+                if goes_on:
+                    still.append(start)
+                if piece >= 0:
                     score = self.best[start] + scores[piece]
                     if first and start == end - 1 or score > top:
                         top, back = score, (start, piece)
                         first = False
+            self.open = still
             self.best.append(top)
             self.back.append(back)
             if end >= 2 * longest:
@@ -88,6 +94,7 @@ class StreamingEncoder:
         cut = max(shared)
         out = self._ids(self._path(cut))
         base = self.best[cut]
+        self.open = [start - cut for start in self.open]  # none lies before the cut
         self.text = self.text[cut:]
         self.best = [b - base for b in self.best[cut:]]
         # Paths that pass the cut start there anew.
@@ -123,24 +130,22 @@ def encoded(model: bytes, text: str | Column = "text") -> Column:
         key = str(zlib.crc32(model))
         vocabulary = per_worker("vocabulary", key, lambda: Vocabulary(model))
         encoder = StreamingEncoder(vocabulary)
-        table, ids = per_worker("piece ids", key, lambda: [WordTable(), Ragged(np.int32)])
+
+        def find(units: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+            found = [encoder.encode(SPACE + u.replace(" ", SPACE)) for u in units]
+            counts = np.fromiter(map(len, found), np.int64, len(found))
+            return [(np.fromiter(chain.from_iterable(found), np.int32, int(counts.sum())), counts)]
+
+        known = per_worker("piece ids", key, lambda: WordValues(find, [np.int32]))
+        known.find = find
         for column in columns:
-            values, lengths, intact = [], [], []
             for texts in chunks(column):
-                if table.full():
-                    table, ids = WordTable(), Ragged(np.int32)
-                rows = [table.numbers(t.split(b" ")) if t else np.zeros(0, np.int64) for t in texts]
-                found = [encoder.encode(SPACE + w.decode("utf-8", "replace")) for w in table.take_new()]
-                counts = np.fromiter(map(len, found), np.int64, len(found))
-                ids.extend(np.fromiter((i for x in found for i in x), np.int32, int(counts.sum())), counts)
-                for row, text in zip(rows, texts):
-                    values.append(ids.take(row))
-                    lengths.append(len(values[-1]))
-                    intact.append(decode(vocabulary, values[-1]) == text)
-            per_worker("piece ids", key, list)[:] = table, ids
-            flat = pa.array(np.concatenate([np.zeros(0, np.int32), *values]), pa.int32())
-            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), flat)
-            yield pa.StructArray.from_arrays([lists, pa.array(intact, pa.bool_())], ["ids", "intact"])
+                units, lengths = known.numbers([spaced_units(t) if t else [] for t in texts])
+                ids = known.values[0].take(units)
+                ends = np.cumsum(sums(known.values[0].lengths[units], lengths))
+                intact = [decode(vocabulary, row) == t.encode("utf-8", "surrogatepass") for row, t in zip(np.split(ids, ends[:-1]), texts)]
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids))
+                yield pa.StructArray.from_arrays([lists, pa.array(intact, pa.bool_())], ["ids", "intact"])
 
     run.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(run, "struct<ids: array<int>, intact: boolean>")(text_bytes(text))
+    return F.arrow_udf(run, "struct<ids: array<int>, intact: boolean>")(F.col(text) if isinstance(text, str) else text)

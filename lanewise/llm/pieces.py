@@ -52,6 +52,7 @@ class Vocabulary:
         self.size = len(ids)
         self.names = [processor.id_to_piece(i) for i in ids]
         self.scores = np.array([processor.get_score(i) for i in ids])
+        self.scores_list = self.scores.tolist()  # quicker to read one by one
         self.byte_ids = np.zeros(256, np.int64)
         self.ids: dict[str, int] = {}
         for i in ids:
@@ -105,9 +106,10 @@ class Vocabulary:
         return start, start + (value & 255), value >> 8
 
     @cached_property
-    def inner_pairs(self) -> frozenset[str]:
-        """Neighbouring characters inside any piece; between other neighbours no piece ever lies."""
-        return frozenset(p[i : i + 2] for p in self.ids for i in range(len(p) - 1))
+    def beginnings(self) -> dict[str, tuple[int, bool]]:
+        """Every beginning of a piece: the id it has as a piece, or -1, and whether a longer piece begins so."""
+        longer = {piece[:n] for piece in self.ids for n in range(1, len(piece))}
+        return {b: (self.ids.get(b, -1), b in longer) for b in longer | self.ids.keys()}
 
 
 class Lattice:

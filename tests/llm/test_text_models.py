@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from lanewise.llm import attention_lm, language_id, piece_counts, piece_encoding
@@ -90,6 +91,15 @@ def test_streaming_search_equals_whole_search(vocabulary, model):
         assert counter.counts([text])[0] == len(expected)
 
 
+def test_columns_equal_a_search_of_the_whole_text(spark, model, vocabulary):
+    texts = ["def f():\n    return 1\n\n        x = ''  ", "  two  spaces ", " ", "a \n  b\r\n};\r", *filter(None, ODD), "the end.  Then" * 40]
+    rows = spark.createDataFrame([(t, 1) for t in texts], "text string, ids int").repartition(2)
+    found = rows.select("text", piece_encoding.encoded(model).alias("e"), piece_counts.token_count(model).alias("n")).collect()
+    for row in found:
+        expected = best_cut(vocabulary, SPACE + row.text.replace(" ", SPACE))
+        assert row.e.ids == expected and row.e.intact and row.n == len(expected)
+
+
 def test_ids_decode_to_the_text(spark, model):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(ODD)], "i int, text string")
     found = rows.select("text", piece_encoding.encoded(model).alias("e"), piece_counts.token_count(model).alias("n")).collect()
@@ -143,3 +153,31 @@ def test_probabilities_sum_to_one(model):
     trained = attention_lm.train_attention(model, [np.arange(3, 60)], epochs=1)
     assert np.allclose(trained.emits.sum(0), 1, atol=1e-3)
     assert os.environ["TOKENIZER_DIR"]
+
+
+def test_words_together_have_at_most_one(model):
+    library = SentencePieceProcessor(model_proto=model)
+    begins = attention_lm.first_ids(library)
+    words = [b"a", b"an", b"ant", b"the", b"then", b"ants", b"them", b"thesis", b""]
+    ids = [np.array(i) for i in attention_lm._subwords(library, words)]
+    rng = np.random.default_rng(5)
+    texts = [np.concatenate([*(ids[k] for k in rng.integers(0, 8, 6)), ids[8]]) for _ in range(300)]
+    trained = attention_lm.train_attention(model, texts, epochs=3)
+    for before in (0, 3, 5):
+        total = 0.0
+        for word in ids:
+            # The end follows; what stands there doesn't matter to the word's own probability.
+            text = [ids[before], word] if word is ids[8] else [ids[before], word, ids[8]]
+            found = attention_lm.word_log_probs(trained, begins, [np.concatenate(text)], np.array([len(t) for t in text]))
+            total += 10 ** found[1]
+        assert 0.8 < total <= 1.0001
+    joined = np.concatenate([ids[0], ids[3]])
+    assert attention_lm.word_log_probs(trained, begins, [np.append(joined, 2)], np.array([len(joined), 1]))[0] == -np.inf
+
+
+def test_scores_do_not_depend_on_how_texts_lie_in_files(spark, model, monkeypatch):
+    monkeypatch.setattr(attention_lm, "TASK_BYTES", 4000)
+    rng = np.random.default_rng(6)
+    docs = spark.createDataFrame([(i, " ".join(f"word{k}" for k in rng.zipf(1.5, 20) % 50)) for i in range(300)], "doc_id bigint, text string")
+    one, other = ({r.doc_id: r.score for r in attention_lm.text_scores(d, d, model).collect()} for d in (docs.coalesce(1), docs.orderBy(F.desc("doc_id")).repartition(5)))
+    assert one == pytest.approx(other, rel=1e-6)
