@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -38,7 +39,11 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Contractions, words, numbers and other signs, each with a space before it, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Parts whose ids an encoder remembers, as the same word comes with different signs around it.
-KNOWN_PARTS = 100_000
+KNOWN_PARTS = 200_000
+#: What the usual pattern cuts into just two parts, found more quickly.
+_WORD_AND_SIGNS = re.compile(r"( ?[A-Za-z]+)([!-/:-@\[-`{-~]+)")
+#: Merging costs more than remembering, so the table may be larger than others.
+TABLE_BYTES = 128_000_000
 _CHUNK = 2_000_000
 
 
@@ -56,6 +61,7 @@ class ByteEncoder:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
+        self.usual = pattern == SPLIT_PATTERN
         # Unicode's white space, without the four separators that the regex module adds to \s.
         self.parts = regex.compile(pattern.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}")
                                    .replace(r"\S", r"\P{White_Space}")).findall
@@ -71,45 +77,48 @@ class ByteEncoder:
         if whole is not None:
             return [whole]
         size = len(part)
-        end = list(range(1, size + 1))  # of the token that begins at a place
+        end = list(range(1, size + 2))  # of the token that begins at a place
         before = list(range(-1, size))  # where the token before it begins
-        pair = [rank_of(part[i : i + 2], -1) for i in range(size)]  # rank of a token and the next one, -1 for none
-        pair[-1] = -1
+        pair = [rank_of(part[i : i + 2], -1) for i in range(size - 1)]  # rank of a token and the next one, -1 for none
+        pair.append(-1)
         groups = 0  # a bit per non-zero number in ``used``
-        fresh = zip(pair, range(size))
-        while True:
-            for rank, place in fresh:
-                if rank >= 0:
-                    heappush(buckets[rank], place)
-                    group = rank >> 8
-                    used[group] |= 1 << (rank & 255)
-                    groups |= 1 << group
-            if not groups:
-                break
+        for place, rank in enumerate(pair):
+            if rank >= 0:
+                buckets[rank].append(place)  # in order, as a heap may be
+                used[rank >> 8] |= 1 << (rank & 255)
+                groups |= 1 << (rank >> 8)
+        while groups:
             group = (groups & -groups).bit_length() - 1
             bits = used[group]
             lowest = bits & -bits
             rank = group << 8 | lowest.bit_length() - 1
             bucket = buckets[rank]
-            place = heappop(bucket)
+            place = heappop(bucket) if len(bucket) > 1 else bucket.pop()
             if not bucket:
                 used[group] = bits = bits ^ lowest
                 if not bits:
                     groups ^= 1 << group
             if pair[place] != rank:
-                fresh = ()  # a neighbour's merge has changed this pair
-                continue
+                continue  # a neighbour's merge has changed this pair
             gone = end[place]
             after = end[place] = end[gone]
             pair[gone] = -1
             before[after] = place
-            pair[place] = right = rank_of(part[place : end[after]], -1) if after < size else -1
+            if after < size:
+                pair[place] = rank = rank_of(part[place : end[after]], -1)
+                if rank >= 0:
+                    heappush(buckets[rank], place)
+                    used[rank >> 8] |= 1 << (rank & 255)
+                    groups |= 1 << (rank >> 8)
+            else:
+                pair[place] = -1
             if place:
                 left = before[place]
                 pair[left] = rank = rank_of(part[left:after], -1)
-                fresh = ((rank, left), (right, place))
-            else:
-                fresh = ((right, place),)
+                if rank >= 0:
+                    heappush(buckets[rank], left)
+                    used[rank >> 8] |= 1 << (rank & 255)
+                    groups |= 1 << (rank >> 8)
         ids, place = [], 0
         while place < size:
             ids.append(self.ranks[part[place : end[place]]])
@@ -120,7 +129,8 @@ class ByteEncoder:
         """Ids of a text."""
         if text[1:].isalpha() and (text[0] == " " or text[0].isalpha()):
             return self.known(text)  # one part
-        return [i for part in self.parts(text) for i in self.known(part)]
+        plain = _WORD_AND_SIGNS.fullmatch(text) if self.usual else None
+        return [i for part in (plain.groups() if plain else self.parts(text)) for i in self.known(part)]
 
 
 def encoded(ranks: bytes, text: str | Column = "text") -> Column:
@@ -134,7 +144,7 @@ def encoded(ranks: bytes, text: str | Column = "text") -> Column:
             ids = [encoder.encode(unit) for unit in units]
             return [(np.fromiter((i for row in ids for i in row), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids)))]
 
-        known = per_worker("byte ids", key, lambda: WordValues(find, ["<u4"]))
+        known = per_worker("byte ids", key, lambda: WordValues(find, ["<u4"], limit=TABLE_BYTES))
         known.find = find
         for column in columns:
             for texts in chunks(column, _CHUNK):
