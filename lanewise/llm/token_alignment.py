@@ -40,7 +40,7 @@ BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Pairs that hold at least one of so many links are common; there are at most as many, so they can be broadcast.
 COMMON = 200_000
 _LINKS = "array<struct<a:int,b:int>>"
-_CHUNK = 1_000_000
+_CHUNK = 500_000
 
 
 def byte_tokenizer_path(path: str | None = None) -> str:
@@ -58,6 +58,7 @@ class TokenizerPair:
     """Both tokenizers, with the bytes of every token."""
 
     def __init__(self, byte_level: bytes, pieces: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.a = Tokenizer.from_str(byte_level.decode())
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=pieces)
@@ -141,7 +142,7 @@ def aligned(byte_level: bytes, pieces: bytes, text: str | Column = "text") -> Co
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         key = str((zlib.crc32(byte_level), zlib.crc32(pieces)))
         pair = per_worker("tokenizer pair", key, lambda: TokenizerPair(byte_level, pieces))
-        known = per_worker("aligned units", key, lambda: WordValues(None, [np.uint8, np.int32, np.int32, np.int32]))
+        known = per_worker("aligned units", key, lambda: WordValues(None, [np.uint8, np.int32, np.int32, np.int32], limit=32_000_000, batch=5_000))
         known.find = lambda units: align(pair, units)
         for column in columns:
             for texts in chunks(column, _CHUNK):

@@ -65,7 +65,7 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[list]:
         stop = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + limit)) + 1
         yield [empty if t is None else t for t in texts.slice(at, stop - at).to_pylist()]
         at = stop
-    release()
+        release()
 
 
 class WordTable(dict):
