@@ -15,6 +15,10 @@ the number of languages.
 Texts are lower-cased (A-Z).  A text that is null or has no letter gets the
 language ``und`` and score 0, as does every text if no labelled row was given.
 Languages tie in favour of the first by name.
+
+A model :func:`with_noise` can also answer ``zxx``, no linguistic content: the text
+reads more like characters drawn at random than like any learned language.  Words
+with a digit, such as phone numbers and keys, say nothing there.
 """
 
 from __future__ import annotations
@@ -32,6 +36,9 @@ from lanewise.llm.pieces import SPACE, Lattice, Vocabulary
 from lanewise.llm.words import WordTable, WordValues, chunks, per_worker, sums, text_bytes
 
 UNDETERMINED = "und"
+NOISE = "zxx"
+#: Characters that random text is drawn from: about as many as a keyboard has.
+NOISE_CHARACTERS = 96
 PASSES = 1
 SMOOTHING = 0.05
 #: Words whose segmentations are summed together.
@@ -45,6 +52,7 @@ class LanguageModel:
     vocabulary: bytes
     languages: list[str]
     log_probs: np.ndarray
+    skips_digits: bool = False
     key: str = field(default_factory=lambda: uuid.uuid4().hex)
 
 
@@ -153,6 +161,14 @@ def train_languages(labelled: DataFrame, vocabulary: bytes, text: str = "text",
     return model
 
 
+def with_noise(model: LanguageModel) -> LanguageModel:
+    """The model with one more language, in which all characters are equally likely and none depends on others."""
+    vocabulary = Vocabulary(model.vocabulary)
+    noise = np.full((len(model.log_probs), 1), -np.inf)
+    noise[[i for piece, i in vocabulary.ids.items() if len(piece) == 1]] = noise[-1] = -np.log(NOISE_CHARACTERS)
+    return LanguageModel(model.vocabulary, [*model.languages, NOISE], np.hstack([model.log_probs, noise]), skips_digits=True)
+
+
 def predicted_language(model: LanguageModel, text: str | Column = "text") -> Column:
     """Struct of ``lang`` and ``score`` (0 to 1), the posterior probability of that language."""
 
@@ -165,6 +181,8 @@ def predicted_language(model: LanguageModel, text: str | Column = "text") -> Col
             lattice = Lattice(vocabulary, spelled)
             lettered = np.fromiter((any(map(str.isalpha, w)) for w in spelled), bool, len(words))
             fits = forward(lattice, model.log_probs)[lattice.last]
+            if model.skips_digits:
+                fits[[any(map(str.isdigit, w)) for w in spelled]] = 0.0
             return [(fits.ravel(), np.full(len(words), width)), (lettered, np.ones(len(words), np.int64))]
 
         known = per_worker("languages", model.key, lambda: WordValues(find, [np.float64, bool], batch=BATCH))

@@ -66,6 +66,19 @@ def test_languages_of_unseen_texts(spark, model):
     assert {r[0]["lang"] for r in texts.select(language_id.predicted_language(nothing)).collect()} == {"und"}
 
 
+def test_random_characters_are_no_language(spark, model):
+    # Made-up texts in an invented language, keys and random letters.
+    rng = np.random.default_rng(2)
+    words = ["kala", "mora", "tiki", "sula", "venna", "oro"]
+    labelled = spark.createDataFrame([(" ".join(rng.choice(words, 40)), "aa") for _ in range(50)], "text string, lang string")
+    trained = language_id.with_noise(language_id.train_languages(labelled, model))
+    random = " ".join("".join(rng.choice(list("bcdfghjkqvwxz"), 9)) for _ in range(20))
+    texts = [" ".join(rng.choice(words, 9)), f"sula tiki {'9f3kx82bq7z1 ' * 50}", random, "", None, "4711"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    found = dict(rows.select("n", language_id.predicted_language(trained)["lang"]).collect())
+    assert list(map(found.get, range(6))) == ["aa", "aa", "zxx", "und", "und", "und"]
+
+
 def best_cut(vocabulary: Vocabulary, text: str) -> list[int]:
     """Whole-text Viterbi without a window."""
     best = [(0.0, [])]
