@@ -17,13 +17,16 @@ from lanewise.llm.words import free_name
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter: no language can be told for them."""
+    """Drop documents without a letter, null ones too, and those that read more like random characters than any language here.
+
+    The languages are learned from the documents' own labels; without any, every document with a letter stays.
+    """
     model = language_id.train_languages(docs, read_file(spark, model_path()))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = free_name(docs, "found")
-    named = docs.withColumn(found, language_id.predicted_language(model))
-    return named.where(F.col(f"{found}.lang") != language_id.UNDETERMINED).drop(found)
+    named = docs.withColumn(found, language_id.predicted_language(language_id.with_noise(model)))
+    return named.where(~F.col(f"{found}.lang").isin(language_id.UNDETERMINED, language_id.NOISE)).drop(found)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
