@@ -2,8 +2,12 @@
 
 Each response record gives two records that name it in ``WARC-Refers-To`` and carry
 its target, date and digests: a ``conversion`` with the page's text, and a
-``metadata`` record with its HTTP headers, title and outgoing links.  Their ids
-follow from the response's id, so a second run gives the same records.
+``metadata`` record with the response's own WARC and HTTP headers, title and outgoing
+links.  The two name each other in ``WARC-Derived-With``.  Their ids follow from the
+response's id, so a second run gives the same records.
+
+Bodies sent in chunks are joined and compressed ones unpacked first.  An encoding other
+than gzip and deflate is reported as a problem.
 
 A record may be plain or one gzip member.  ``record`` holds the new record as one
 gzip member; a WARC file is any number of these, one after the other.  Records of
@@ -37,6 +41,7 @@ _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|section|article|he
 _TAG = re.compile(r"<[^>]*>")
 _TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
 _LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
 def digest(data: bytes) -> str:
@@ -59,6 +64,32 @@ def build_record(fields: list[tuple[str, str]], block: bytes) -> bytes:
     return b"\r\n".join(lines) + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def joined_chunks(body: bytes) -> bytes:
+    """A body without its chunk sizes; one that holds none, as some crawlers store it, stays as it is."""
+    parts, at = [], 0
+    while size := _CHUNK_SIZE.match(body, at):
+        end = size.end() + int(size[1], 16)
+        if end == size.end():
+            return b"".join(parts)
+        if body[end : end + 2] != b"\r\n":
+            break
+        parts.append(body[size.end() : end])
+        at = end + 2
+    if parts:
+        raise ValueError("a chunk of the body is cut off")
+    return body
+
+
+def unpacked(body: bytes, encodings: str) -> bytes:
+    """A body after undoing its content encodings, the last one first."""
+    for name in reversed([e.strip().lower() for e in encodings.split(",")]):
+        if name in ("gzip", "x-gzip", "deflate"):
+            body = zlib.decompress(body, 47)
+        elif name not in ("", "identity"):
+            raise ValueError(f"content encoding {name} can't be undone")
+    return body
+
+
 def page_text(page: str) -> str:
     """A page's visible text, one line per block element."""
     text = _TAG.sub(" ", _BREAK.sub("\n", _HIDDEN.sub(" ", page)))
@@ -81,9 +112,9 @@ def derive(data: bytes) -> list[dict[str, str | bytes | None]]:
         raise ValueError("the block is cut off")
     status, http, body = headers(rest[:length])
     seen = {name.lower(): value for name, value in http}
-    payload = body
-    if seen.get("content-encoding", "").lower() in ("gzip", "deflate"):
-        payload = zlib.decompress(body, 47)
+    if "chunked" in seen.get("transfer-encoding", "").lower():
+        body = joined_chunks(body)
+    payload = unpacked(body, seen.get("content-encoding", ""))
     charset = re.search(r"charset=[\"']?([\w-]+)", seen.get("content-type", ""), re.I)
     try:
         page = payload.decode(charset[1] if charset else "utf-8", "replace")
@@ -91,18 +122,20 @@ def derive(data: bytes) -> list[dict[str, str | bytes | None]]:
         page = payload.decode("utf-8", "replace")
     title = _TITLE.search(page)
     links = dict.fromkeys(html.unescape(next(filter(None, m.groups()), "")).strip() for m in _LINK.finditer(page))
-    facts = [("http-status", status.decode("utf-8", "replace")), *((f"http-header-{n.lower()}", v) for n, v in http)]
+    facts = [(f"source-{name.lower()}", value) for name, value in fields]
+    facts += [("http-status", status.decode("utf-8", "replace")), *((f"http-header-{n.lower()}", v) for n, v in http)]
     facts += [("title", " ".join(html.unescape(title[1]).split()))] if title else []
     facts += [("outlink", re.sub(r"\s+", "%20", link)) for link in links if link]
     identity, origin = source["warc-record-id"], source.get("warc-payload-digest") or digest(body)
+    names = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {identity}')}>" for kind in ("conversion", "metadata")}
     out: list[dict[str, str | bytes | None]] = []
     for kind, content_type, content in (
         ("conversion", "text/plain;charset=utf-8", page_text(page)),
         ("metadata", "application/warc-fields", "".join(f"{n}: {v}\r\n" for n, v in facts)),
     ):
         block = content.encode("utf-8", "replace")
-        name = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {identity}')}>"
-        new = [("WARC-Type", kind), ("WARC-Record-ID", name), ("WARC-Refers-To", identity), ("WARC-Date", source.get("warc-date", "")),
+        name, other = names[kind], names["metadata" if kind == "conversion" else "conversion"]
+        new = [("WARC-Type", kind), ("WARC-Record-ID", name), ("WARC-Refers-To", identity), ("WARC-Derived-With", other), ("WARC-Date", source.get("warc-date", "")),
                ("WARC-Target-URI", source.get("warc-target-uri", "")), ("WARC-Source-Payload-Digest", origin),
                ("WARC-Block-Digest", digest(block)), ("Content-Type", content_type)]
         out.append({

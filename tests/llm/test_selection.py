@@ -203,6 +203,30 @@ def test_capture_derivatives(spark):
     assert warc.headers(second)[0] == b"WARC/1.1"
 
 
+def test_captured_bodies_as_sent():
+    # Made-up responses whose bodies are chunked, compressed, both, or packed in a way that isn't known.
+    page = b"<p>One</p><p>two three</p>" * 3
+
+    def chunked(body: bytes) -> bytes:
+        return b"".join(b"%x;x=1\r\n%s\r\n" % (len(body[k : k + 10]), body[k : k + 10]) for k in range(0, len(body), 10)) + b"0\r\n\r\n"
+
+    def capture(http: bytes, body: bytes) -> bytes:
+        fields = [("WARC-Type", "response"), ("WARC-Record-ID", "<urn:uuid:2>"), ("WARC-IP-Address", "192.0.2.1")]
+        return warc.build_record(fields, b"HTTP/1.1 200 OK\r\n" + http + b"\r\n\r\n" + body)
+
+    sent, packed = b"Transfer-Encoding: chunked", b"Content-Encoding: gzip"
+    for http, body in ((b"A: b", page), (sent, chunked(page)), (sent, page), (packed, gzip.compress(page)),
+                       (sent + b"\r\n" + packed, chunked(gzip.compress(page)))):
+        text, meta = warc.derive(capture(http, body))
+        assert text["content"] == "\n".join(["One", "two three"] * 3)
+        assert "source-warc-ip-address: 192.0.2.1" in meta["content"].split("\r\n")
+        for one, other in ((text, meta), (meta, text)):
+            assert dict(warc.headers(gzip.decompress(one["record"]))[1])["WARC-Derived-With"] == other["record_id"]
+    for http, body in ((b"Content-Encoding: br", page), (sent, chunked(page)[:-20])):
+        with pytest.raises(ValueError):
+            warc.derive(capture(http, body))
+
+
 def test_words_encode_as_the_tokenizer_encodes_the_whole_text():
     with open(packing.tokenizer_path(), "rb") as file:
         data = file.read()
