@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.pieces import SPACE, Lattice, Vocabulary
-from lanewise.llm.words import WordTable, WordValues, chunks, per_worker, sums, text_bytes
+from lanewise.llm.words import WordTable, WordValues, chunks, per_worker, release, sums, text_bytes
 
 UNDETERMINED = "und"
 NOISE = "zxx"
@@ -134,6 +134,8 @@ def _count_pieces(model: LanguageModel):
         if table:
             counts = [c[: len(table)] for c in counts]
             yield counted()
+            table, counts = WordTable(), []
+            release()
 
     return run
 

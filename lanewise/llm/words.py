@@ -15,6 +15,8 @@ memory and changes no result.
 from __future__ import annotations
 
 import ctypes
+import threading
+import time
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
@@ -30,22 +32,48 @@ CHUNK_BYTES = 2_000_000
 #: What a dictionary takes for a word besides its bytes.
 _ENTRY_BYTES = 120
 
+#: A worker that reads no text for this long gives its tables up.
+IDLE_SECONDS = 5.0
+
 _kept: dict[str, list] = {}
+_lock = threading.RLock()
+_last_use = 0.0
+_watched = False
+
+
+def _forget_when_idle() -> None:
+    """Free the tables whenever the worker has been idle for a while: other workers may need the memory."""
+    while True:
+        time.sleep(IDLE_SECONDS / 5)
+        with _lock:
+            idle = bool(_kept) and time.monotonic() - _last_use >= IDLE_SECONDS
+            if idle:
+                _kept.clear()
+        if idle:
+            release()
 
 
 def per_worker(name: str, key: str, make: Callable[[], object]) -> object:
     """What ``make`` returns, made once per Python worker and ``key``; only the latest key of a name is kept.
 
-    Workers outlive their tasks, so whatever the present task has not used makes room for a new entry.
+    Workers outlive their tasks, so whatever the present task has not used makes room for a new entry, and an
+    idle worker keeps nothing.
     """
+    global _last_use, _watched
     context = TaskContext.get()
     task = context.taskAttemptId() if context else None
-    if name not in _kept or _kept[name][0] != key:
-        for unused in [n for n, (_, _, last) in _kept.items() if last != task or n == name]:
-            del _kept[unused]
-        _kept[name] = [key, make(), task]
-    _kept[name][2] = task
-    return _kept[name][1]
+    with _lock:
+        _last_use = time.monotonic()
+        if name not in _kept or _kept[name][0] != key:
+            for unused in [n for n, (_, _, last) in _kept.items() if last != task or n == name]:
+                del _kept[unused]
+            if not _watched:
+                threading.Thread(target=_forget_when_idle, daemon=True).start()
+                _watched = True
+            _kept[name] = [key, make(), task]
+            _last_use = time.monotonic()
+        _kept[name][2] = task
+        return _kept[name][1]
 
 
 def release() -> None:
@@ -60,8 +88,10 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[list]:
     """An Arrow column's texts in order, in lists of about ``limit`` bytes; a null text is empty."""
     empty = b"" if pa.types.is_binary(texts.type) or pa.types.is_large_binary(texts.type) else ""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 64)
+    global _last_use
     at = 0
     while at < len(texts):
+        _last_use = time.monotonic()
         stop = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + limit)) + 1
         yield [empty if t is None else t for t in texts.slice(at, stop - at).to_pylist()]
         at = stop
