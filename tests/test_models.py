@@ -167,3 +167,12 @@ def test_rows_are_dealt_evenly_and_alike_when_a_third_are_equal(spark):
     assert sum(r.n for r in found) == 300_000
     assert max(r.n for r in found) < 2 * 300_000 / len(found)
     assert found == dealt(rows.repartition(7))
+
+
+def test_tasks_stay_small_when_rows_grow(spark):
+    from lanewise.session import spread
+
+    rows = spark.range(16_000_000).select((F.col("id") % 4_000).cast("double").alias("a"))
+    sizes = [r["count"] for r in spread(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 16_000_000
+    assert max(sizes) < 500_000
