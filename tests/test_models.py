@@ -176,3 +176,16 @@ def test_tasks_stay_small_when_rows_grow(spark):
     sizes = [r["count"] for r in spread(rows).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 16_000_000
     assert max(sizes) < 500_000
+
+
+def test_depth_sweep_deals_its_rows_once(spark, small_dir, monkeypatch):
+    from lanewise.ml import forest
+
+    seen, spread = [], forest.spread
+    monkeypatch.setattr(forest, "spread", lambda df: seen.append(df) or spread(df))
+    got = models.sweep_forest_depth(spark, small_dir, depths=(2, 4)).orderBy("max_depth").collect()
+    assert len(seen) == 1
+    train, test = models.emission_sides(spark, small_dir)
+    for r in got:
+        model = forest.fit_forest(train, forest.ForestParams(max_depth=r["max_depth"]))
+        assert r["mae"] == pytest.approx(forest.error_metrics(forest.predict(model, test)).first()["mae"], rel=1e-9)
