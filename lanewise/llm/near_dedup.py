@@ -11,8 +11,9 @@ way in every text.
    bucket.  Each class is first compared with its most promising bucket head.
 3. Links found so far join classes into components.  Within each bucket, the
    classes outside the head's component are compared with all others that they
-   are not yet joined with, in tiles of bounded size, so no link is missed
-   and no group is listed pair by pair.
+   are not yet joined with, in tiles of bounded size.  A tile names only the pairs that
+   would join its groups, so that no large group is listed pair by pair.  Where one of them
+   turns out not to link, its bucket names all pairs still apart, so no link is missed.
 4. Every pair whose estimated similarity comes near the threshold, by registers and
    then by a sample of members, is confirmed on the full sets before it links.
 
@@ -155,17 +156,21 @@ for _f in (_agreement, _shared):
     _f.__annotations__ = {"a": pa.Array, "b": pa.Array, "return": pa.Array}
 
 
-def _across(percent: int):
-    """Promising pairs across components within each tile; rows are sorted by tile."""
-    schema = pa.schema([("a", pa.binary()), ("b", pa.binary())])
+def _across(percent: int, joining: bool):
+    """Promising pairs across components within each tile; rows are sorted by tile.
+
+    With ``joining``, a pair counts as linked once it is named, and a class names only
+    its likest partner in each group that it isn't joined with yet.
+    """
+    schema = pa.schema([("bucket", pa.int64()), ("a", pa.binary()), ("b", pa.binary())])
 
     def rows(batches):
         for batch in batches:
             yield from zip(*(c.to_pylist() for c in batch.columns))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left, right = [], []
-        for (_, _, _, band), group in groupby(rows(batches), itemgetter(0, 1, 2, 3)):
+        where, left, right = [], [], []
+        for (bucket, _, _, band), group in groupby(rows(batches), itemgetter(0, 1, 2, 3)):
             _, _, _, _, outside, digest, component, size, marks, samples = zip(*group)
             outside, size = np.array(outside), np.array(size)
             marks = np.frombuffer(b"".join(marks), np.uint16).reshape(-1, REGISTERS)
@@ -196,14 +201,22 @@ def _across(percent: int):
                 union = np.maximum(n + m - shared, 1)
                 # Small sets are drawn whole; others may fall short by four standard deviations.
                 slack = np.where(deeper > 0, 4 * np.sqrt(percent / 100 * (1 - percent / 100) / union), 1e-3)
-                others = others[shared / union >= percent / 100 - slack]
+                likeness = shared / union
+                good = likeness >= percent / 100 - slack
+                others = others[good]
+                if joining and len(others):
+                    others = others[np.argsort(-likeness[good], kind="stable")]
+                    groups, first = np.unique(component[others], return_index=True)
+                    others = others[first]
+                    component[np.isin(component, groups)] = component[i]
+                where += [bucket] * len(others)
                 left += [digest[i]] * len(others)
                 right += [digest[j] for j in others]
             if len(left) >= 50_000:
-                yield pa.record_batch([pa.array(left), pa.array(right)], schema=schema)
-                left, right = [], []
+                yield pa.record_batch([pa.array(where), pa.array(left), pa.array(right)], schema=schema)
+                where, left, right = [], [], []
         if left:
-            yield pa.record_batch([pa.array(left), pa.array(right)], schema=schema)
+            yield pa.record_batch([pa.array(where), pa.array(left), pa.array(right)], schema=schema)
 
     return run
 
@@ -256,31 +269,43 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     links = saved(confirmed(nearest), "links")
     parts = saved(connected_components(links).toDF("digest", "component"), "components")
 
-    placed = met.join(parts, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
-    placed = placed.join(parts.toDF("head", "main"), "head", "left")
-    placed = saved(placed.withColumn("outside", F.col("component") != F.coalesce("main", "head")), "placed")
-    open_ = placed.groupBy("bucket").agg(F.sum(F.col("outside").cast("long")).alias("outsiders")).where("outsiders > 0")
-    rows = placed.join(open_, "bucket").join(classes.select("digest", "size", "registers", "sample"), "digest")
-
     def blocks(count: str) -> Column:
         return F.ceil(F.col(count) / TILE).cast("int")
 
-    def tiles(outside: bool) -> DataFrame:
-        """All members, spread over one side of their bucket's tiles and copied along the other."""
-        own, along = ("outsiders", "members") if outside else ("members", "outsiders")
-        side = F.pmod(F.xxhash64("digest"), blocks(own)).cast("int")
-        copies = F.explode(F.sequence(F.lit(0), blocks(along) - 1))
-        kept = rows.where("outside") if outside else rows
-        kept = kept.withColumn("side", side).withColumn("copy", copies)
-        order = ("side", "copy") if outside else ("copy", "side")
-        return kept.select("bucket", *order, "band", F.lit(outside).alias("outside"), "digest", "component", "size", "registers", "sample").toDF(
-            "bucket", "i", "j", "band", "outside", "digest", "component", "size", "registers", "sample")
-
-    across = (
-        tiles(True).union(tiles(False)).repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j", "band")
-        .mapInArrow(_across(percent), "a binary, b binary").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    )
-    joined = connected_components(links.union(confirmed(across)))
+    def across(met: DataFrame, parts: DataFrame, joining: bool) -> DataFrame:
+        """Promising pairs of classes that meet in a bucket and lie in different components, with the bucket."""
+        placed = met.join(parts, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
+        placed = placed.join(parts.toDF("head", "main"), "head", "left")
+        placed = saved(placed.withColumn("outside", F.col("component") != F.coalesce("main", "head")), "placed")
+        open_ = placed.groupBy("bucket").agg(F.sum(F.col("outside").cast("long")).alias("outsiders")).where("outsiders > 0")
+        rows = placed.join(open_, "bucket").join(classes.select("digest", "size", "registers", "sample"), "digest")
+
+        def tiles(outside: bool) -> DataFrame:
+            """All members, spread over one side of their bucket's tiles and copied along the other."""
+            own, along = ("outsiders", "members") if outside else ("members", "outsiders")
+            side = F.pmod(F.xxhash64("digest"), blocks(own)).cast("int")
+            copies = F.explode(F.sequence(F.lit(0), blocks(along) - 1))
+            kept = rows.where("outside") if outside else rows
+            kept = kept.withColumn("side", side).withColumn("copy", copies)
+            order = ("side", "copy") if outside else ("copy", "side")
+            return kept.select("bucket", *order, "band", F.lit(outside).alias("outside"), "digest", "component", "size", "registers", "sample").toDF(
+                "bucket", "i", "j", "band", "outside", "digest", "component", "size", "registers", "sample")
+
+        found = (
+            tiles(True).union(tiles(False)).repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j", "band")
+            .mapInArrow(_across(percent, joining), "bucket bigint, a binary, b binary")
+        )
+        return found.select("bucket", F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+
+    bridges = saved(across(met, parts, joining=True), "bridges")
+    held = saved(confirmed(bridges.select("a", "b").distinct()), "links")
+    links = links.union(held)
+    joined = saved(connected_components(links), "components")
+    refused = bridges.join(held, ["a", "b"], "left_anti").select("bucket").distinct()
+    rest = saved(across(met.join(refused, "bucket", "left_semi"), joined.toDF("digest", "component"), joining=False), "rest")
+    more = saved(confirmed(rest.select("a", "b").distinct()), "links")
+    if not more.isEmpty():
+        joined = connected_components(links.union(more))
     named = classes.join(joined, classes["digest"] == joined["node"]).select("digest", "component", "lowest")
     least = named.groupBy("component").agg(F.min("lowest").alias("component_id"))
     labels = named.join(least, "component").select("digest", "component", "component_id")

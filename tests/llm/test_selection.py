@@ -91,6 +91,31 @@ def test_near_copies_in_the_bucket_of_a_foreign_text(spark, monkeypatch):
     assert found == {i: 0 for i in range(20)} | {20: 20}
 
 
+def test_a_group_of_near_copies_is_not_listed_pair_by_pair(spark, monkeypatch):
+    base = [f"w{i}" for i in range(400)]
+    copies = [" ".join([*base[:k], "new", *base[k + 1 :]]) for k in range(0, 360, 6)]
+    compared, saved = [], near_dedup.saved
+
+    def counted(df, name):
+        out = saved(df, name)
+        compared.append(out.count() if name == "pairs" else 0)
+        return out
+
+    def digest(text: str) -> bytes:
+        return xxhash.xxh3_128_digest(near_dedup.shingles(text.encode(), 5).tobytes())
+
+    # Made-up texts that share three quarters of their words with the copies and head their buckets.
+    first, foreign = min(map(digest, copies)), []
+    for n in range(80):
+        others = (" ".join([*base[: 4 * n], *(f"end{n}-{k}-{i}" for i in range(100)), *base[4 * n + 100 :]]) for k in range(100_000))
+        foreign.append(next(t for t in others if digest(t) < first))
+    monkeypatch.setattr(near_dedup, "saved", counted)
+    docs = spark.createDataFrame(list(enumerate([*copies, *foreign])), "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert found == {i: 0 if i < len(copies) else i for i in range(len(copies) + len(foreign))}
+    assert sum(compared) < 10 * len(copies), compared
+
+
 def test_one_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(80))
     rows = [(None, text, "a"), (7, text, "b"), (7, text, "c"), (9, text + " more", "d"), (None, None, "e"), (3, "other", "f"), (None, "lone", "g")]
