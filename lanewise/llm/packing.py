@@ -25,15 +25,18 @@ from itertools import chain, count
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lanewise.llm.tables import saved
-from lanewise.llm.words import WordValues, chunks, per_worker, sums, text_bytes
+from lanewise.llm.token_alignment import byte_letters
+from lanewise.llm.words import WordValues, lower_words, per_worker, slices, sums, text_bytes
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 LENGTH = 2048
+CHUNK_BYTES = 8_000_000
 GROUP = 4096
 END = 0
 _END = np.array([END], "<u4")
@@ -44,8 +47,17 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-#: Letters, then punctuation: the tokenizer changes neither and parts them here.
-_PLAIN = re.compile(r"([a-z]+)([.,:;!?]*)")
+#: Letters, then punctuation: the tokenizer only puts the letters in lower case, and parts the two here.
+_PLAIN = re.compile(r"([a-zÀ-ÖØ-öø-ÿЀ-џ]+)([#$%&*+.,:;!?]*)")
+#: A word's punctuation after a letter or digit, in UTF-8: the tokenizer always parts it from what stands before.
+_ENDING = r"^(?P<stem>.*(?:[0-9A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]))(?P<ending>[#$%&*+.,:;!?]+)$"
+#: The characters that stand for bytes in the tokenizer's model.
+_WRITTEN = {byte: letter for letter, byte in byte_letters().items()}
+
+
+def _as_bytes(part: str) -> str:
+    """Letters as the tokenizer's model reads them: in lower case, each byte written as a character."""
+    return part if part.isascii() else part.lower().encode().decode("latin-1").translate(_WRITTEN)
 
 
 def encode_words(encoder: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -57,25 +69,40 @@ def encode_words(encoder: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.n
     plain = [_PLAIN.fullmatch(w) for w in words]
     rest = encoder.encode_batch_fast([w for w, m in zip(words, plain) if not m], add_special_tokens=False)
     others = iter(rest)
-    ids = [[t.id for part in m.groups() if part for t in tokenize(part)] if m else next(others).ids for m in plain]
+    ids = [[t.id for part in m.groups() if part for t in tokenize(_as_bytes(part))] if m else next(others).ids for m in plain]
     return np.fromiter(chain.from_iterable(ids), np.int64), np.fromiter(map(len, ids), np.int64, len(ids))
 
 
+def stems(words: pa.Array) -> tuple[list[bytes], np.ndarray]:
+    """The distinct stems and endings of words, and the places of each word's two among them."""
+    words = words.dictionary_encode()
+    found = pc.extract_regex(words.dictionary, _ENDING)
+    stem = pc.coalesce(pc.struct_field(found, "stem"), words.dictionary).dictionary_encode()
+    ending = pc.fill_null(pc.struct_field(found, "ending"), b"").dictionary_encode()
+    places = np.stack([stem.indices.to_numpy(), ending.indices.to_numpy() + len(stem.dictionary)], axis=1)
+    parts = pa.concat_arrays([stem.dictionary, ending.dictionary]).to_numpy(zero_copy_only=False)
+    return parts.tolist(), places[words.indices.to_numpy()]
+
+
 def check_tokenizer(tokenizer: bytes) -> None:
     """Refuse a tokenizer that does not take words one by one, in lower case, with letters and punctuation apart."""
     encoder = Tokenizer.from_str(tokenizer.decode())
-    sample = "Packing WORDS, one; by one...\nsaves\ttime!? "
-    ids, _ = encode_words(encoder, sample.lower().split())
+    sample = "Packing WORDS, one; by one...\nsaves\ttime!? Été à Łódź, ÜBER 100 $$$ Йод"
+    ids, _ = encode_words(encoder, sample.split())
     if encoder.encode(sample, add_special_tokens=False).ids != ids.tolist():
         raise ValueError("the tokenizer must lower-case, drop white space, and part letters from punctuation")
 
 
-def token_words(text: bytes, special: list[bytes]) -> list[bytes]:
-    """A text's words in lower case, but as they are written where that would make up a special token."""
-    words = text.lower().split()
-    if any(token in text.lower() for token in special):
-        words = [as_written if any(token in word for token in special) else word for word, as_written in zip(words, text.split())]
-    return words
+def text_words(texts: pa.Array, special: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The texts' words in lower case, but as they are written where that would make up a special token, and their numbers."""
+    words, lengths = lower_words(texts)
+    marked = np.zeros(len(words), bool)
+    for token in special:
+        marked |= pc.match_substring(words, token).to_numpy(zero_copy_only=False)
+    if marked.any():
+        written = chain.from_iterable((t or b"").split() for t in texts.to_pylist())
+        words = pa.array([w if m else w.lower() for w, m in zip(written, marked)], words.type)
+    return words, lengths
 
 
 def token_pieces(tokenizer: bytes, length: int = LENGTH, text: str | Column = "text") -> Column:
@@ -92,12 +119,14 @@ def token_pieces(tokenizer: bytes, length: int = LENGTH, text: str | Column = "t
         encoder = per_worker("tokenizer", key, lambda: Tokenizer.from_str(tokenizer.decode()))
         special = [t.content.lower().encode() for t in encoder.get_added_tokens_decoder().values()]
         known = per_worker("token ids", key, lambda: WordValues(None, ["<u4"]))
-        known.find = lambda words: [encode_words(encoder, [w.decode("utf-8", "replace") for w in words])]
+        known.find = lambda parts: [encode_words(encoder, [p.decode("utf-8", "replace") for p in parts])]
         for column in columns:
-            for texts in chunks(column):
-                numbers, words = known.numbers([token_words(t, special) for t in texts])
+            for texts in slices(column, CHUNK_BYTES):
+                found, words = text_words(texts, special)
+                parts, places = stems(found)
+                numbers = known.numbers([parts])[0][places.ravel()]
                 own = known.values[0].take(numbers)
-                sizes = sums(known.values[0].lengths[numbers], words)
+                sizes = sums(known.values[0].lengths[numbers], 2 * words)
                 ends = np.cumsum(sizes)
                 rows = []
                 for begin, end in zip((ends - sizes).tolist(), ends.tolist()):
@@ -178,7 +207,8 @@ def _pack(capacity: int, turn: int):
 def packed(docs: DataFrame, tokenizer: bytes, length: int = LENGTH, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """One row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``."""
     pieces = docs.select(F.col(doc_id).alias("doc_id"), token_pieces(tokenizer, length, text).alias("p"))
-    pieces = saved(pieces.select("doc_id", F.inline("p")), "pieces")
+    # Every text has a piece.  A plain inline would first filter by the array's size, and so encode each text twice.
+    pieces = saved(pieces.select("doc_id", F.inline_outer("p")), "pieces")
     state = pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("bigint"), "load": F.col("length")})
     # Pieces of full length are sequences of their own.
     done = [state.where(F.col("length") == length).withColumn("sequence_id", -1 - F.col("sequence_id"))]

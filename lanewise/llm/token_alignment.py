@@ -47,7 +47,7 @@ def byte_tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER_FILE)
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that byte-level vocabularies write for each byte: itself if it shows, else one from 256 on."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
@@ -62,7 +62,7 @@ class TokenizerPair:
         self.a = Tokenizer.from_str(byte_level.decode())
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=pieces)
-        letters = _byte_letters()
+        letters = byte_letters()
         names_a = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
         self.bytes_a = pa.array([bytes(letters[c] for c in n) if all(c in letters for c in n) else n.encode() for n in names_a],
                                 pa.binary())

@@ -84,20 +84,37 @@ def release() -> None:
         trim(0)
 
 
-def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[list]:
-    """An Arrow column's texts in order, in lists of about ``limit`` bytes; a null text is empty."""
-    empty = b"" if pa.types.is_binary(texts.type) or pa.types.is_large_binary(texts.type) else ""
+def slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """An Arrow column's texts in order, in parts of about ``limit`` bytes."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 64)
     global _last_use
     at = 0
     while at < len(texts):
         _last_use = time.monotonic()
         stop = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + limit)) + 1
-        yield [empty if t is None else t for t in texts.slice(at, stop - at).to_pylist()]
+        yield texts.slice(at, stop - at)
         at = stop
         release()
 
 
+def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[list]:
+    """An Arrow column's texts in order, in lists of about ``limit`` bytes; a null text is empty."""
+    empty = b"" if pa.types.is_binary(texts.type) or pa.types.is_large_binary(texts.type) else ""
+    for part in slices(texts, limit):
+        yield [empty if t is None else t for t in part.to_pylist()]
+
+
+def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lower-case words of texts given as bytes, one text after the other, and how many each text has."""
+    large = pa.types.is_large_binary(texts.type)
+    texts = pc.fill_null(texts, b"").view(pa.large_string() if large else pa.string())
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    words, lengths = split.flatten(), pc.list_value_length(split).to_numpy().astype(np.int64)
+    # White space around a text leaves empty words.
+    real = pc.binary_length(words).to_numpy() > 0
+    return words.view(pa.large_binary() if large else pa.binary()).filter(pa.array(real)), sums(real, lengths)
+
+
 class WordTable(dict):
     """Numbers for words in order of first sight.  ``new`` holds those seen since ``take_new``."""
 

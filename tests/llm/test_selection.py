@@ -263,3 +263,22 @@ def test_words_encode_as_the_tokenizer_encodes_the_whole_text():
     assert ids.tolist() == encoder.encode(text, add_special_tokens=False).ids
     assert sizes.tolist() == [len(encoder.encode(w, add_special_tokens=False).ids) for w in words]
     assert [x.tolist() for x in packing.encode_words(encoder, [])] == [[], []]
+
+
+def test_packing_encodes_each_text_once(spark, monkeypatch):
+    with open(packing.tokenizer_path(), "rb") as file:
+        data = file.read()
+    # Made-up texts: endings, accents, a special token as written and not, and white space around.
+    texts = [None, "", " One, one. ÉTÉ!! été $$$\n", "a-. it's. <|endoftext|> <|ENDOFTEXT|> 3.5% x÷. Йод?", "word " * 2100]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    plans, saved = [], packing.saved
+    monkeypatch.setattr(packing, "saved", lambda df, name: (plans.append(df._jdf.queryExecution().optimizedPlan().toString()), saved(df, name))[1])
+    found = packing.packed(docs, data).orderBy("doc_id", "piece").collect()
+    assert plans[0].count("ArrowEvalPython") == 1
+    encoder, want = packing.Tokenizer.from_str(data.decode()), []
+    for i, text in enumerate(texts):
+        ids = [*encoder.encode(text or "", add_special_tokens=False).ids, packing.END]
+        for piece, a in enumerate(range(0, len(ids), packing.LENGTH)):
+            part = np.array(ids[a : a + packing.LENGTH], "<u4")
+            want.append((i, piece, a, len(part), zlib.crc32(part)))
+    assert [(r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in found] == want
