@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 
 from lanewise.llm.tables import saved
 from lanewise.llm.words import WordTable, WordValues, chunks, per_worker, sums, text_bytes
+from lanewise.session import use_small_batches
 
 HEAD = 200_000
 CONTEXT = 8
@@ -350,6 +351,8 @@ def text_scores(docs: DataFrame, training: DataFrame, vocabulary: bytes, text: s
 
     ``base_score`` sums the words' smoothed log10 shares alone.
     """
+    # Learning takes texts batch by batch, so the batches must not depend on what the session ran before.
+    use_small_batches(docs.sparkSession)
     learn = training.select(text_bytes(text).alias("text"), F.xxhash64(doc_id, text).alias("deal"))
     counts = learn.select("text").mapInArrow(_count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     counts = saved(counts, "word-counts")

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from lanewise.llm.pieces import SPACE, Lattice, Vocabulary
 from lanewise.llm.words import WordTable, WordValues, chunks, per_worker, release, sums, text_bytes
+from lanewise.session import use_small_batches
 
 UNDETERMINED = "und"
 NOISE = "zxx"
@@ -143,6 +144,7 @@ def _count_pieces(model: LanguageModel):
 def train_languages(labelled: DataFrame, vocabulary: bytes, text: str = "text", language: str = "lang",
                     passes: int = PASSES) -> LanguageModel:
     """Piece probabilities of every language named in ``labelled``; rows without text or language teach nothing."""
+    use_small_batches(labelled.sparkSession)
     size = Vocabulary(vocabulary).size
     prior = 1.0 / (np.arange(size + 1) + 50.0)
     model = LanguageModel(vocabulary, [], np.log(prior / prior.sum())[:, None])

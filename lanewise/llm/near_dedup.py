@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from lanewise.llm.tables import saved
 from lanewise.llm.words import Ragged, chunks, free_name, text_bytes
 from lanewise.operators.components import connected_components
+from lanewise.session import use_small_batches
 
 REGISTERS = 128
 ROWS = 4
@@ -229,6 +230,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     ``text_key`` is a 64-bit hash of the text; ``component`` names the group even if no id in it is
     set, and is null for an empty set.
     """
+    use_small_batches(docs.sparkSession)
     source = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"), text_bytes(text).alias("text"))
     signed = saved(source.select("doc_id", "text_key", _signed(width)("text").alias("s")).select("doc_id", "text_key", "s.*"), "signatures")
     classes = saved(

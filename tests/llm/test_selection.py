@@ -6,11 +6,14 @@ import gzip
 import re
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lanewise.llm import embedding_dedup, near_dedup, packing, quality_rules, toxicity, warc
@@ -116,6 +119,24 @@ def test_a_group_of_near_copies_is_not_listed_pair_by_pair(spark, monkeypatch):
     assert sum(compared) < 10 * len(copies), compared
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(columns):
+        for column in columns:
+            yield pa.array([column.nbytes] * len(column), pa.int64())
+
+    sizes.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    texts = spark.range(0, 3000, 1, 1).select("id", F.repeat(F.lit("word "), 1000).alias("text"))
+    spark.conf.unset(key)
+    near_dedup.near_duplicates(texts.limit(2), doc_id="id")
+    largest = texts.select(F.arrow_udf(sizes, "bigint")("text").alias("n")).agg(F.max("n")).head()[0]
+    assert largest < 6_000_000
+    spark.conf.set(key, "1m")
+    near_dedup.near_duplicates(texts.limit(2), doc_id="id")
+    assert spark.conf.get(key) == "1m"
+    spark.conf.unset(key)
+
+
 def test_one_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(80))
     rows = [(None, text, "a"), (7, text, "b"), (7, text, "c"), (9, text + " more", "d"), (None, None, "e"), (3, "other", "f"), (None, "lone", "g")]
