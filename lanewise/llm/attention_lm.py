@@ -50,6 +50,7 @@ START_BYTES = 2_000_000
 TASK_BYTES = 16_000_000
 EPOCHS = 4
 BATCH = 256
+BLOCK = 16
 START, STOP = 1, 2
 END = b""
 _CHUNK = 1_000_000
@@ -72,6 +73,49 @@ class AttentionModel:
 TABLES = {"query": KEY, "key": KEY, "value": STATES, "own": STATES}
 
 
+class Places:
+    """Where a batch has each id, to sum the rows of equal ids.
+
+    In the ids' order, each block of ``BLOCK`` rows is summed by a small matrix of marks, and
+    ids that go on into further blocks are put together afterwards.
+    """
+
+    def __init__(self, ids: np.ndarray):
+        ids = ids.ravel()
+        # Small integers are sorted by their digits, several times as fast.
+        small = ids.astype(np.min_scalar_type(int(ids.max())))
+        order = np.argsort(small, kind="stable")
+        small, rows = small[order], -(-len(ids) // BLOCK) * BLOCK
+        begins = np.ones(len(ids), bool)
+        np.not_equal(small[1:], small[:-1], out=begins[1:])
+        number = np.zeros(rows, np.int64)
+        np.cumsum(begins, out=number[: len(ids)])
+        number -= 1
+        blocks = number.reshape(-1, BLOCK)
+        within = (blocks - blocks[:, :1]).astype(np.int8)
+        within.reshape(-1)[len(ids) :] = BLOCK
+        self.marks = (within[:, None] == _BLOCK_ROWS).astype(np.float32)
+        self.order = np.zeros(rows, np.int64)
+        self.order[: len(ids)] = order
+        first = np.flatnonzero(begins)
+        self.ids = small[first].astype(np.int64)
+        self.at = first // BLOCK * BLOCK + within.ravel()[first]
+        self.further = np.flatnonzero(~begins[::BLOCK]) * BLOCK
+        of = number[self.further]
+        self.begins = np.flatnonzero(np.diff(of, prepend=-1))
+        self.of = of[self.begins]
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """The sum of the values of each of ``ids``."""
+        width = values.shape[-1]
+        parts = self.marks @ values.reshape(-1, width).take(self.order, 0).reshape(-1, BLOCK, width)
+        parts = parts.reshape(-1, width)
+        total = parts.take(self.at, 0)
+        if len(self.of):
+            total[self.of] += np.add.reduceat(parts.take(self.further, 0), self.begins)
+        return total
+
+
 class Training:
     """Gradient steps on a model's tables, with the expected uses of each id by state."""
 
@@ -80,35 +124,39 @@ class Training:
         self.seen = {n: seen[n].copy() if seen else np.full(len(model.key), 1e-6, np.float32) for n in TABLES}
         self.counts = np.zeros((len(model.key), STATES))
 
-    def _step(self, name: str, rows: np.ndarray, slope: np.ndarray) -> None:
+    def _step(self, name: str, ids: np.ndarray, slope: np.ndarray) -> None:
         """One Adagrad step on the rows that a batch used."""
-        rows, width = rows.ravel(), slope.shape[-1]
-        order = np.argsort(rows, kind="stable")
-        begins = np.flatnonzero(np.diff(rows[order], prepend=-1))
-        total = np.add.reduceat(slope.reshape(-1, width)[order], begins)
-        rows = rows[order][begins]
-        self.seen[name][rows] += (total**2).mean(1)
-        getattr(self.model, name)[rows] -= 0.3 * total / np.sqrt(self.seen[name][rows])[:, None]
+        table, seen = getattr(self.model, name), self.seen[name]
+        squares = seen[ids] + np.einsum("nw,nw->n", slope, slope) / slope.shape[1]
+        seen[ids] = squares
+        table[ids] = table.take(ids, 0) - slope * (0.3 / np.sqrt(squares))[:, None]
 
     def learn(self, xs: np.ndarray, ys: np.ndarray) -> None:
         """Learn from a batch of windows."""
-        model, last, real = self.model, xs[:, CONTEXT - 1 :], ys >= 0
-        weights, states = attend(model, xs)
-        cause = states * model.emits[ys]
-        cause /= cause.sum(-1, keepdims=True)
-        cause[~real] = 0
-        flat_y = ys[real]
-        by = np.argsort(flat_y, kind="stable")
-        begins = np.flatnonzero(np.diff(flat_y[by], prepend=-1))
-        self.counts[flat_y[by][begins]] += np.add.reduceat(cause[real][by], begins)
-        slope = (states - cause) * real[..., None]
-        toward = slope @ model.value[xs].transpose(0, 2, 1)
-        tilt = weights * (toward - (weights * toward).sum(-1, keepdims=True))
-        new_query, new_key = tilt @ model.key[xs], tilt.transpose(0, 2, 1) @ model.query[last]
-        self._step("value", xs, weights.transpose(0, 2, 1) @ slope)
-        self._step("own", last, slope)
-        self._step("query", last, new_query)
-        self._step("key", xs, new_key)
+        model, last, none = self.model, xs[:, CONTEXT - 1 :], ys < 0
+        weights, states, (query, key, value) = attend(model, xs)
+        cause = model.emits.take(ys, 0, mode="wrap")
+        cause *= states
+        cause /= _row_sums(cause)
+        slope = np.subtract(states, cause, out=states)
+        if none.any():
+            cause[none] = slope[none] = 0
+        emitted = Places(np.where(none, len(model.key) - 1, ys))
+        self.counts[emitted.ids] += emitted.sums(cause)
+        tilt = slope @ value.transpose(0, 2, 1)
+        tilt -= np.einsum("nij,nij->ni", weights, tilt)[..., None]
+        tilt *= weights
+        of_last = np.empty((*last.shape, STATES + KEY), np.float32)
+        of_last[..., :STATES] = slope
+        np.matmul(tilt, key, out=of_last[..., STATES:])
+        of_all = np.empty((*xs.shape, STATES + KEY), np.float32)
+        np.matmul(weights.transpose(0, 2, 1), slope, out=of_all[..., :STATES])
+        np.matmul(tilt.transpose(0, 2, 1), query, out=of_all[..., STATES:])
+        for ids, slopes, names in (xs, of_all, ("value", "key")), (last, of_last, ("own", "query")):
+            places = Places(ids)
+            total = places.sums(slopes)
+            self._step(names[0], places.ids, total[:, :STATES])
+            self._step(names[1], places.ids, total[:, STATES:])
 
 
 def _windows(texts: list[np.ndarray], nothing: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,24 +175,33 @@ def _windows(texts: list[np.ndarray], nothing: int) -> tuple[np.ndarray, np.ndar
     return np.concatenate(inputs), np.concatenate(targets), np.concatenate(places)
 
 
+_BLOCK_ROWS = np.arange(BLOCK, dtype=np.int8)[:, None]
 _GAP = np.arange(WINDOW)[:, None] + CONTEXT - 1 - np.arange(CONTEXT - 1 + WINDOW)
 _MASK = (_GAP >= 0) & (_GAP < CONTEXT)
 
 
+def _row_sums(x: np.ndarray) -> np.ndarray:
+    """Sums along the last axis, which is kept; a matrix product is much faster than ``sum`` on short rows."""
+    return (x.reshape(-1, x.shape[-1]) @ np.ones(x.shape[-1], x.dtype)).reshape(*x.shape[:-1], 1)
+
+
 def _softmax(x: np.ndarray) -> np.ndarray:
     np.exp(np.clip(x, -60, 60, out=x), out=x)
-    x /= x.sum(-1, keepdims=True)
+    x /= _row_sums(x)
     return x
 
 
-def attend(model: AttentionModel, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Attention weights and state weights of a batch of windows."""
+def attend(model: AttentionModel, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
+    """Attention weights and state weights of a batch of windows, and the queries, keys and values of its ids."""
     last = x[:, CONTEXT - 1 :]
-    score = model.query[last] @ model.key[x].transpose(0, 2, 1)
+    query, key, value = model.query.take(last, 0), model.key.take(x, 0), model.value.take(x, 0)
+    score = query @ np.ascontiguousarray(key.transpose(0, 2, 1))
     score += np.where(_MASK, model.distance[np.clip(_GAP, 0, CONTEXT - 1)], np.float32(-1e4))
-    score[np.broadcast_to((x == len(model.key) - 1)[:, None, :], score.shape)] = -1e4
+    score += np.where(x == len(model.key) - 1, np.float32(-1e4), np.float32(0))[:, None]
     weights = _softmax(score)
-    return weights, _softmax(weights @ model.value[x] + model.own[last])
+    states = weights @ value
+    states += model.own.take(last, 0)
+    return weights, _softmax(states), (query, key, value)
 
 
 def id_log_probs(model: AttentionModel, texts: list[np.ndarray], among: np.ndarray | None = None) -> np.ndarray:
@@ -156,12 +213,13 @@ def id_log_probs(model: AttentionModel, texts: list[np.ndarray], among: np.ndarr
     out = np.zeros((1 + (among is not None), sum(map(len, texts))))
     marked = None if among is None else model.emits[among].sum(0)
     for a in range(0, len(x), BATCH):
-        _, states = attend(model, x[a : a + BATCH])
+        states = attend(model, x[a : a + BATCH])[1]
         real = y[a : a + BATCH] >= 0
         at = places[a : a + BATCH][real]
-        out[0, at] = np.log10(np.einsum("nws,nws->nw", states, model.emits[y[a : a + BATCH]])[real])
+        emits = model.emits.take(y[a : a + BATCH], 0, mode="wrap")
+        out[0, at] = np.log10(np.einsum("nws,nws->nw", states, emits)[real])
         if marked is not None:
-            out[1, at] = np.log10((states @ marked)[real])
+            out[1, at] = np.log10((states.reshape(-1, STATES) @ marked).reshape(real.shape)[real])
     return out if among is not None else out[0]
 
 

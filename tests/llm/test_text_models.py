@@ -194,3 +194,16 @@ def test_scores_do_not_depend_on_how_texts_lie_in_files(spark, model, monkeypatc
     docs = spark.createDataFrame([(i, " ".join(f"word{k}" for k in rng.zipf(1.5, 20) % 50)) for i in range(300)], "doc_id bigint, text string")
     one, other = ({r.doc_id: r.score for r in attention_lm.text_scores(d, d, model).collect()} for d in (docs.coalesce(1), docs.orderBy(F.desc("doc_id")).repartition(5)))
     assert one == pytest.approx(other, rel=1e-6)
+
+
+def test_rows_of_equal_ids_are_summed_in_blocks():
+    rng = np.random.default_rng(5)
+    # Made-up ids: one fills many blocks, others come once; the last block is seldom full.
+    for size in (1, 15, 16, 17, 700, 5003):
+        ids = np.where(rng.random(size) < 0.4, 7, rng.integers(0, 70_000, size))
+        values = rng.standard_normal((size, 5)).astype(np.float32)
+        expected = np.zeros((70_000, 5))
+        np.add.at(expected, ids, values)
+        places = attention_lm.Places(ids)
+        assert places.ids.tolist() == sorted(set(ids.tolist()))
+        np.testing.assert_allclose(places.sums(values), expected[places.ids], atol=1e-3)
